@@ -7,13 +7,13 @@ code generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions import vocab
 
 _WS = r"(?U)\s+"
-_EXPANDING_CLASS = "[" + "".join(ch for ch, _ in vocab.FOLD_EXPANSIONS) + "]"
+_EXPANDING = "".join(ch for ch, _ in vocab.FOLD_EXPANSIONS)
 
 
 def _col(c) -> Column:
@@ -72,7 +72,8 @@ def fold_ascii(c) -> Column:
                                    F.lit([f for _, f in vocab.FOLD_EXPANSIONS]))
     expanded = F.array_join(F.transform(F.split(x, ""),
                                         lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)), "")
-    x = F.when(x.rlike(_EXPANDING_CLASS), expanded).otherwise(x)
+    has_expanding = F.length(F.translate(x, _EXPANDING, "")) != F.length(x)
+    x = F.when(has_expanding, expanded).otherwise(x)
     x = F.translate(x, vocab.FOLD_SOURCE, vocab.FOLD_TARGET)
     x = F.regexp_replace(x, r"[^\x20-\x7E]", "")
     return F.regexp_replace(x, r"[^A-Za-z0-9_]", " ")
@@ -109,28 +110,55 @@ def _is_number(s: Column) -> Column:
     return s.rlike(r"^[0-9]+$")
 
 
-def address_from_tokens(tokens, need_words: bool = True, need_numbers: bool = True) -> Column:
-    """Steps 8-10: distinct words sorted by code point, then the numbers
-    without leading zeros in their order; '' when words or numbers are
-    required and missing."""
+def address_numbers(tokens) -> Column:
+    """All-digit tokens without leading zeros, in order, empty ones dropped."""
     t = _col(tokens)
-    numbers = F.filter(F.transform(F.filter(t, _is_number), lambda s: F.regexp_replace(s, r"^0+", "")),
-                       lambda s: s != "")
-    words = F.array_sort(F.array_distinct(F.filter(t, lambda s: (s != "") & ~_is_number(s))))
+    return F.filter(F.transform(F.filter(t, _is_number), lambda s: F.regexp_replace(s, r"^0+", "")),
+                    lambda s: s != "")
+
+
+def address_words(tokens) -> Column:
+    """Other non-blank tokens, de-duplicated and sorted by code point."""
+    return F.array_sort(F.array_distinct(F.filter(_col(tokens), lambda s: (s != "") & ~_is_number(s))))
+
+
+def address_join(words, numbers, need_words: bool = True, need_numbers: bool = True) -> Column:
+    """Words then numbers joined by spaces; '' when a required part is empty."""
+    w, n = _col(words), _col(numbers)
     empty = F.lit(False)
     if need_numbers:
-        empty = empty | (F.size(numbers) == 0)
+        empty = empty | (F.size(n) == 0)
     if need_words:
-        empty = empty | (F.size(words) == 0)
-    return F.when(empty, F.lit("")).otherwise(F.array_join(F.concat(words, numbers), " "))
+        empty = empty | (F.size(w) == 0)
+    return F.when(empty, F.lit("")).otherwise(F.array_join(F.concat(w, n), " "))
+
+
+def address_from_tokens(tokens, need_words: bool = True, need_numbers: bool = True) -> Column:
+    """Steps 8-10: distinct words sorted by code point, then the numbers
+    without leading zeros in their order; '' when words or numbers are
+    required and missing."""
+    return address_join(address_words(tokens), address_numbers(tokens), need_words, need_numbers)
 
 
 def normalize_address(c, need_words: bool = True, need_numbers: bool = True) -> Column:
     """Canonical address text that ignores word order, case, accents and
-    street-type abbreviations."""
+    street-type abbreviations, as one expression. On whole tables prefer
+    `with_address`, which evaluates the token array once per row."""
     return address_from_tokens(address_tokens(c), need_words, need_numbers)
 
 
+def with_address(df: DataFrame, source: Column, out: str, need_words: bool = True,
+                 need_numbers: bool = True) -> DataFrame:
+    """`df` plus column `out`, the canonical address of `source`. The token
+    array and its two parts are separate projections, so the planner keeps
+    them as columns instead of inlining (and re-evaluating) them."""
+    return (df.withColumn("_addr_tokens", address_tokens(source))
+            .withColumn("_addr_words", address_words("_addr_tokens"))
+            .withColumn("_addr_numbers", address_numbers("_addr_tokens"))
+            .withColumn(out, address_join("_addr_words", "_addr_numbers", need_words, need_numbers))
+            .drop("_addr_tokens", "_addr_words", "_addr_numbers"))
+
+
 def street_text(prefix: str = "") -> Column:
     """logradouro || ' ' || numero || ' ' || complemento, NULL parts as ''."""
     return F.concat_ws(" ", *[F.coalesce(F.col(prefix + n), F.lit(""))

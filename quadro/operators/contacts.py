@@ -27,7 +27,7 @@ def _located_sites(reg: Registry) -> DataFrame:
     address keys use (both code tables are broadcast lookups)."""
     mun = reg.lookup("municipio").select(F.col("codigo").alias("_mun"), F.col("descricao").alias("_city"))
     pais = reg.lookup("pais").select(F.col("codigo").alias("_pais"), F.col("descricao").alias("_country"))
-    s = reg.sites().withColumn("_norm", T.normalize_address(T.street_text()))
+    s = T.with_address(reg.sites(), T.street_text(), "_norm")
     return (s.join(mun, s.municipio == mun._mun, "left")
             .join(pais, s.pais == pais._pais, "left"))
 

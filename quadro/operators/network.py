@@ -107,12 +107,11 @@ def expand(edges: DataFrame, seeds: DataFrame, depth: int = 3, fanout: int = 50)
                 .select("seed", "other", "origem", "destino", "tipo", "direcao", F.lit(r).alias("distance")))
         step = _cut(step, spark)
         candidates = step if candidates is None else candidates.unionByName(step)
-        if r == depth - 1:
-            break
         new = (step.select("seed", F.col("other").alias("id")).distinct()
                .join(visited.select("seed", "id"), ["seed", "id"], "left_anti")
                .withColumn("distance", F.lit(r + 1)))
-        new = _cut(new, spark)
+        if r < depth - 1:
+            new = _cut(new, spark)
         visited = visited.unionByName(new)
         frontier = new
     return visited, candidates

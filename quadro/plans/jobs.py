@@ -74,8 +74,9 @@ def clean_postal_codes(spark, root):
 
 
 def normalize_addresses(spark, root):
-    return _reg(spark, root).estabelecimentos.select(
-        T.site_id().alias("cnpj"), T.normalize_address(T.street_text()).alias("endereco"))
+    sites = _reg(spark, root).estabelecimentos.select(
+        T.site_id().alias("cnpj"), T.street_text().alias("_street"))
+    return T.with_address(sites, F.col("_street"), "endereco").select("cnpj", "endereco")
 
 
 def normalize_phones(spark, root):
