@@ -23,6 +23,15 @@ from quadro.sources.tables import Registry
 # act as wildcards and no input can make the pattern invalid.
 _NO_ESCAPE = "\u0001"
 
+# Most distinct typed values a LIKE match broadcasts; a substring match has
+# no equality key, so each text is tested against every broadcast value.
+LIKE_PROBES_MAX = 200_000
+
+
+def _checked_probes(probes: DataFrame) -> DataFrame:
+    """Broadcast the probe side of a LIKE match after counting it."""
+    return F.broadcast(probes) if probes.count() <= LIKE_PROBES_MAX else probes
+
 
 def _like(value: str, pattern: str) -> F.Column:
     return F.expr(f"{value} LIKE concat('%', {pattern}, '%') ESCAPE '{_NO_ESCAPE}'")
@@ -116,8 +125,8 @@ def _contains_matches(rows: DataFrame, probes: DataFrame, text: str = "cnae_fisc
     matched against the distinct pieces (bounded by the activity code
     space) and joined back on equality; other probes are matched against
     whole texts."""
-    plain = probes.filter(~F.col("cnae_probe").rlike("[,%_]"))
-    wild = probes.filter(F.col("cnae_probe").rlike("[,%_]"))
+    plain = _checked_probes(probes.filter(~F.col("cnae_probe").rlike("[,%_]")))
+    wild = _checked_probes(probes.filter(F.col("cnae_probe").rlike("[,%_]")))
     pieces = rows.withColumn("piece", F.explode(F.array_distinct(F.split(text, ","))))
     piece_hits = pieces.select("piece").distinct().join(plain, _like("piece", "cnae_probe"))
     a = pieces.join(piece_hits, "piece").drop("piece")

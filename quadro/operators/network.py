@@ -137,60 +137,82 @@ def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> Da
                        "origem", "destino", F.col("b.tipo").alias("tipo"), F.col("b.direcao").alias("direcao"))
 
 
-def _section(edges: DataFrame, seeds: DataFrame, incoming: bool, prefix: str, roles=None,
-             skip_branch: bool = True, cap: int = 100) -> DataFrame:
+# Section -> (direction seen from the seed, member prefix, skip branch edges, roles)
+SECTION_RULES = {
+    "empresas_controladas": ("saida", "PJ_", True, None),
+    "empresas_controladoras": ("entrada", "PJ_", True, None),
+    "socios_pf": ("entrada", "PF_", False, None),
+    "socios_pj": ("entrada", "PJ_", False, CORPORATE_ROLES),
+}
+
+
+def group_sections(edges: DataFrame, seeds: DataFrame, cap: int = 100, sections=tuple(SECTION_RULES)) -> DataFrame:
+    """(seed, secao, position, member, descricao): the one-hop ownership
+    sections of every seed, each capped at `cap` distinct (member,
+    descricao) pairs in that order.
+
+    One pass: every edge is seen from both ends (an array of two views,
+    exploded), joined once with the seeds, tagged with the sections it
+    belongs to, de-duplicated and numbered per (seed, section)."""
     s = _seed_ids(seeds)
-    mine, other = ("id2", "id1") if incoming else ("id1", "id2")
-    e = edges.filter(F.col(other).startswith(prefix))
-    if skip_branch:
-        e = e.filter(F.col("descricao") != "filial")
-    if roles is not None:
-        e = e.filter(F.col("descricao").isin(*roles))
-    pairs = (e.join(s, e[mine] == s.sid)
-             .select("seed", F.col(other).alias("member"), "descricao").distinct())
-    return _numbered(pairs, ["seed"], ["member", "descricao"], cap)
+    e = edges.filter(F.col("id1").isNotNull() & F.col("id2").isNotNull())
+    sides = e.select(F.explode(F.array(
+        F.struct(F.lit("saida").alias("dir"), F.col("id1").alias("sid"), F.col("id2").alias("member"),
+                 F.col("descricao")),
+        F.struct(F.lit("entrada").alias("dir"), F.col("id2").alias("sid"), F.col("id1").alias("member"),
+                 F.col("descricao")))).alias("x")).select("x.*")
+    tags = []
+    for name in sections:
+        direction, prefix, skip_branch, roles = SECTION_RULES[name]
+        cond = (F.col("dir") == direction) & F.col("member").startswith(prefix)
+        if skip_branch:
+            cond = cond & (F.col("descricao") != "filial")
+        if roles is not None:
+            cond = cond & F.col("descricao").isin(*roles)
+        tags.append(F.when(cond, F.lit(name)))
+    tagged = (sides.join(s, "sid")
+              .select("seed", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("secao"),
+                      "member", "descricao")
+              .distinct())
+    return _numbered(tagged, ["seed", "secao"], ["member", "descricao"], cap)
+
+
+def _section(edges: DataFrame, seeds: DataFrame, name: str, cap: int) -> DataFrame:
+    return group_sections(edges, seeds, cap, (name,))
 
 
 def held_companies(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> DataFrame:
-    return _section(edges, seeds, False, "PJ_", cap=cap).select(
+    return _section(edges, seeds, "empresas_controladas", cap).select(
         F.col("seed").alias("cnpj"), "position", T.strip_prefix("member").alias("empresa"), "descricao")
 
 
 def holding_companies(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> DataFrame:
-    return _section(edges, seeds, True, "PJ_", cap=cap).select(
+    return _section(edges, seeds, "empresas_controladoras", cap).select(
         F.col("seed").alias("cnpj"), "position", T.strip_prefix("member").alias("empresa"), "descricao")
 
 
 def person_partners(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> DataFrame:
-    return _section(edges, seeds, True, "PF_", skip_branch=False, cap=cap).select(
+    return _section(edges, seeds, "socios_pf", cap).select(
         F.col("seed").alias("cnpj"), "position", T.strip_prefix("member").alias("pessoa"), "descricao")
 
 
 def corporate_partners(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> DataFrame:
-    return _section(edges, seeds, True, "PJ_", roles=CORPORATE_ROLES, skip_branch=False, cap=cap).select(
+    return _section(edges, seeds, "socios_pj", cap).select(
         F.col("seed").alias("cnpj"), "position", T.strip_prefix("member").alias("empresa"), "descricao")
 
 
 def economic_group_members(edges: DataFrame, peers: DataFrame, seeds: DataFrame, cap: int = 100) -> DataFrame:
     """The seven member lists of each seed's one-hop group in one long
     table: (cnpj, secao, position, membro, detalhe)."""
-    def tag(df, secao, member):
-        return df.select("cnpj", F.lit(secao).alias("secao"), "position",
-                         F.col(member).alias("membro"), F.col("descricao").alias("detalhe"))
-    parts = [tag(held_companies(edges, seeds, cap), "empresas_controladas", "empresa"),
-             tag(holding_companies(edges, seeds, cap), "empresas_controladoras", "empresa"),
-             tag(person_partners(edges, seeds, cap), "socios_pf", "pessoa"),
-             tag(corporate_partners(edges, seeds, cap), "socios_pj", "empresa")]
+    ownership = group_sections(edges, seeds, cap).select(
+        F.col("seed").alias("cnpj"), "secao", "position", T.strip_prefix("member").alias("membro"),
+        F.col("descricao").alias("detalhe"))
     names = {"end": "enderecos_compartilhados", "tel": "telefones_compartilhados",
              "email": "emails_compartilhados"}
-    for kind, secao in names.items():
-        parts.append(peers.filter(F.col("descricao") == kind).select(
-            "cnpj", F.lit(secao).alias("secao"), "position", F.col("peer").alias("membro"),
-            F.col("valor_compartilhado").alias("detalhe")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    secao = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])[F.col("descricao")]
+    shared = peers.select("cnpj", secao.alias("secao"), "position", F.col("peer").alias("membro"),
+                          F.col("valor_compartilhado").alias("detalhe"))
+    return ownership.unionByName(shared)
 
 
 ECONOMIC_SECTIONS = ("empresas_controladas", "empresas_controladoras", "socios_pf", "socios_pj",
