@@ -137,7 +137,7 @@ def account_usage(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
         F.concat(F.lit("Desconhecido ("), F.coalesce(plan.cast("string"), F.lit("None")), F.lit(")")))
     used = F.coalesce(F.col("_last"), F.lit(0)).cast("bigint")
     return (a.select("id", "email", label.alias("plano"),
-                     (F.col("email_confirmed") == 1).alias("confirmado"),
+                     F.coalesce(F.col("email_confirmed") == 1, F.lit(False)).alias("confirmado"),
                      F.when(plan == 0, used).otherwise(F.lit(0)).cast("bigint").alias("uso_diario"),
                      F.when(plan.isin(1, 2), used).otherwise(F.lit(0)).cast("bigint").alias("uso_mensal"),
                      "created_at")
