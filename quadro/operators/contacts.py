@@ -27,7 +27,7 @@ def _located_sites(reg: Registry) -> DataFrame:
     address keys use (both code tables are broadcast lookups)."""
     mun = reg.lookup("municipio").select(F.col("codigo").alias("_mun"), F.col("descricao").alias("_city"))
     pais = reg.lookup("pais").select(F.col("codigo").alias("_pais"), F.col("descricao").alias("_country"))
-    s = T.with_address(reg.sites(), T.street_text(), "_norm")
+    s = T.with_address(reg.sites(spread_out=True), T.street_text(), "_norm")
     return (s.join(mun, s.municipio == mun._mun, "left")
             .join(pais, s.pais == pais._pais, "left"))
 
@@ -55,7 +55,7 @@ def _phones():
 
 def phone_keys(reg: Registry) -> DataFrame:
     """(cnpj, situacao_cadastral, telefone): each site row's distinct phones."""
-    return reg.sites().select("cnpj", "situacao_cadastral", F.explode(_phones()).alias("telefone"))
+    return reg.sites(spread_out=True).select("cnpj", "situacao_cadastral", F.explode(_phones()).alias("telefone"))
 
 
 def email_keys(reg: Registry) -> DataFrame:
@@ -74,7 +74,7 @@ def contact_keys(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
     one scan of the sites: each row yields an array of (kind, key) entries
     that is exploded, so the kinds share the read. Blank keys, and address
     keys that are NULL, are left out."""
-    base = _located_sites(reg) if "end" in kinds else reg.sites()
+    base = _located_sites(reg) if "end" in kinds else reg.sites(spread_out=True)
     entries = []
     if "end" in kinds:
         key = F.when(F.col("_norm") != "", _address_key())
@@ -105,8 +105,16 @@ def links_from_keys(keys: DataFrame) -> DataFrame:
 
 
 def contact_links(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
-    """The shared-contact edge table over the requested kinds."""
-    return links_from_keys(contact_keys(reg, kinds))
+    """The shared-contact edge table over the requested kinds.
+
+    The keys feed both the holder counts and the join back. They are
+    computed once and saved to the session's checkpoint folder (reliable
+    storage), so the normalisation is not evaluated twice and a lost
+    executor does not recompute it behind the skewed join."""
+    keys = contact_keys(reg, kinds)
+    if reg.spark.sparkContext.getCheckpointDir() is not None:
+        keys = keys.checkpoint(eager=True)
+    return links_from_keys(keys)
 
 
 def sharing(links: DataFrame, probes: DataFrame, kind: str, name: str) -> DataFrame:

@@ -71,9 +71,11 @@ class Registry:
     def acessos(self) -> DataFrame:
         return self.table("acessos")
 
-    def sites(self) -> DataFrame:
-        """Site rows with their derived 14-character id."""
-        return self.estabelecimentos.withColumn("cnpj", T.site_id())
+    def sites(self, spread_out: bool = False) -> DataFrame:
+        """Site rows with their derived 14-character id; `spread_out` for
+        CPU-heavy per-row work (see `spread`)."""
+        df = self.estabelecimentos
+        return (spread(df) if spread_out else df).withColumn("cnpj", T.site_id())
 
     @cached_property
     def codes_are_small(self) -> bool:
@@ -89,6 +91,15 @@ class Registry:
         return F.broadcast(df) if self.codes_are_small else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than the cluster
+    has cores (a small table stored as one row group), so expensive per-row
+    expressions run on every core. Large scans already have many splits
+    and are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def small(df: DataFrame, proven: bool) -> DataFrame:
     """Broadcast hint for a side whose size bound has been checked."""
     return F.broadcast(df) if proven else df
