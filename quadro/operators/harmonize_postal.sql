@@ -1,4 +1,5 @@
 -- Provider responses mapped to one record, with each provider's success rule.
+-- On success a missing key, a JSON null or the text 'none' gives ''.
 WITH r AS (
   SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j
   FROM cep_respostas),
@@ -10,12 +11,21 @@ s AS (
                                               AND CAST(json_extract(j, '$.status') AS DOUBLE) = 400, false)
       WHEN 'brasilapi' THEN http_status = 200 AND j IS NOT NULL
       ELSE false END, false) AS success
-  FROM r)
+  FROM r),
+v AS (
+  SELECT cep, provider, fetched_at, success,
+    json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.localidade' ELSE '$.city' END) AS cidade,
+    json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.uf' ELSE '$.state' END) AS uf,
+    json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.bairro' WHEN 'awesomeapi' THEN '$.district' ELSE '$.neighborhood' END) AS bairro,
+    json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.logradouro' WHEN 'awesomeapi' THEN '$.address' ELSE '$.street' END) AS logradouro,
+    CASE provider WHEN 'viacep' THEN json_extract_string(j, '$.complemento') ELSE '' END AS complemento,
+    CASE provider WHEN 'brasilapi' THEN '' ELSE json_extract_string(j, '$.ddd') END AS ddd
+  FROM s)
 SELECT cep, provider, fetched_at, success,
-  CASE WHEN success THEN coalesce(json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.localidade' ELSE '$.city' END), '') END AS cidade,
-  CASE WHEN success THEN coalesce(json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.uf' ELSE '$.state' END), '') END AS uf,
-  CASE WHEN success THEN coalesce(json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.bairro' WHEN 'awesomeapi' THEN '$.district' ELSE '$.neighborhood' END), '') END AS bairro,
-  CASE WHEN success THEN coalesce(json_extract_string(j, CASE provider WHEN 'viacep' THEN '$.logradouro' WHEN 'awesomeapi' THEN '$.address' ELSE '$.street' END), '') END AS logradouro,
-  CASE WHEN success THEN CASE provider WHEN 'viacep' THEN coalesce(json_extract_string(j, '$.complemento'), '') ELSE '' END END AS complemento,
-  CASE WHEN success THEN CASE provider WHEN 'brasilapi' THEN '' ELSE coalesce(json_extract_string(j, '$.ddd'), '') END END AS ddd
-FROM s
+  CASE WHEN success THEN CASE WHEN cidade IS NULL OR lower(cidade) = 'none' THEN '' ELSE cidade END END AS cidade,
+  CASE WHEN success THEN CASE WHEN uf IS NULL OR lower(uf) = 'none' THEN '' ELSE uf END END AS uf,
+  CASE WHEN success THEN CASE WHEN bairro IS NULL OR lower(bairro) = 'none' THEN '' ELSE bairro END END AS bairro,
+  CASE WHEN success THEN CASE WHEN logradouro IS NULL OR lower(logradouro) = 'none' THEN '' ELSE logradouro END END AS logradouro,
+  CASE WHEN success THEN CASE WHEN complemento IS NULL OR lower(complemento) = 'none' THEN '' ELSE complemento END END AS complemento,
+  CASE WHEN success THEN CASE WHEN ddd IS NULL OR lower(ddd) = 'none' THEN '' ELSE ddd END END AS ddd
+FROM v

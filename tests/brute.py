@@ -277,7 +277,7 @@ def harmonize(responses: pd.DataFrame) -> list[dict]:
             key = PROVIDER_KEYS[r.provider][i]
             if not ok:
                 rec[f] = None
-            elif key is None or data.get(key) is None:
+            elif key is None or data.get(key) is None or str(data.get(key)).lower() == "none":
                 rec[f] = ""
             else:
                 v = data[key]
