@@ -137,6 +137,20 @@ def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> Da
                        "origem", "destino", F.col("b.tipo").alias("tipo"), F.col("b.direcao").alias("direcao"))
 
 
+def network_totals(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
+    """(seed, nivel, total_nos, total_arestas): node and distinct-edge
+    totals of each network request, from one expansion."""
+    nodes, cand = expand(edges, requests.select("seed").distinct(), 3, fanout)
+    n = (requests.join(nodes, "seed").filter(F.col("distance") <= F.col("nivel"))
+         .groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_nos")))
+    e = (requests.join(cand, "seed").filter(F.col("distance") < F.col("nivel"))
+         .select("seed", "nivel", "origem", "destino").distinct()
+         .groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_arestas")))
+    return (n.join(e, ["seed", "nivel"], "left")
+            .select("seed", F.col("nivel").cast("int"), F.col("total_nos").cast("bigint"),
+                    F.coalesce("total_arestas", F.lit(0)).cast("bigint").alias("total_arestas")))
+
+
 # Section -> (direction seen from the seed, member prefix, skip branch edges, roles)
 SECTION_RULES = {
     "empresas_controladas": ("saida", "PJ_", True, None),

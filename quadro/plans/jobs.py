@@ -203,6 +203,12 @@ def by_municipality_secondary(spark, root):
     return listing.by_municipality_secondary(_reg(spark, root))
 
 
+def municipality_codes(spark, root):
+    """(probe, codigo): the municipality codes each logged name matched."""
+    reg = _reg(spark, root)
+    return listing.municipality_codes(reg, listing.name_probes(reg))
+
+
 def paginate_listing(spark, root):
     return listing.paginate(listing.by_state(_reg(spark, root)))
 
@@ -286,6 +292,12 @@ def network_edges(spark, root):
     return network.network_edges(ownership.ownership_edges(reg), network_requests(reg))
 
 
+def network_totals(spark, root):
+    """(seed, nivel, total_nos, total_arestas) per network request."""
+    reg = _reg(spark, root)
+    return network.network_totals(ownership.ownership_edges(reg), network_requests(reg))
+
+
 def _group_seeds(reg):
     return R.seeds(reg.acessos, R.ECONOMIC_GROUP)
 

@@ -161,3 +161,12 @@ def test_search(spark, root):
                 scored.append((-s, t))
         tri += [(p, t, -s, i) for i, (s, t) in enumerate(sorted(scored)[:10], 1)]
     check(tri, jobs.search_entities_trigram(spark, root))
+
+
+def test_network_totals(spark, root):
+    edges = brute.ownership_edges(root)
+    expected = []
+    for seed, nivel in _network_requests(root):
+        dist, cand = brute.network(edges, seed, nivel)
+        expected.append((seed, nivel, len(dist), len(cand)))
+    check(expected, jobs.network_totals(spark, root))
