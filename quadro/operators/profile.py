@@ -127,13 +127,19 @@ def company_profile(reg: Registry, seeds: DataFrame | None = None) -> DataFrame:
     p = label_codes(p, reg, {"municipio": "municipio", "natureza_juridica": "natureza_juridica",
                              "motivo_situacao_cadastral": "motivo", "cnae_fiscal": "cnae",
                              "qualificacao_responsavel": "qualificacao_socio"})
-    p = label_code_list(p, reg)
-    roster = (partner_roster(reg)
-              .groupBy("cnpj")
-              .agg(F.sort_array(F.collect_list(F.struct(*PARTNER_FIELDS))).alias("socios")))
+    # Partners attach to one head office per root, so the roster is keyed
+    # by root: it joins on the partitioning the company join already made,
+    # and only the attached head office keeps the list.
+    roster = (partner_roster(reg).withColumn("cnpj_basico", F.substring("cnpj", 1, 8))
+              .groupBy("cnpj_basico")
+              .agg(F.first("cnpj").alias("_hq"),
+                   F.sort_array(F.collect_list(F.struct(*PARTNER_FIELDS))).alias("_socios")))
     if seeds is not None:
-        roster = roster.join(seeds.select(F.col("seed").alias("cnpj")).distinct(), "cnpj", "left_semi")
-    p = p.join(roster, "cnpj", "left")
+        roster = roster.join(sites.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
+    p = (p.join(roster, "cnpj_basico", "left")
+         .withColumn("socios", F.when(F.col("cnpj") == F.col("_hq"), F.col("_socios")))
+         .drop("_hq", "_socios"))
+    p = label_code_list(p, reg)
     fields = []
     for c in SITE_FIELDS + COMPANY_FIELDS + TAX_FIELDS:
         v = F.col(c)
@@ -152,7 +158,7 @@ def company_profile(reg: Registry, seeds: DataFrame | None = None) -> DataFrame:
         fields.append(v.alias(c))
     return p.select("cnpj", F.struct(*fields).alias("empresa"),
                     F.coalesce(F.col("socios"), F.array().cast(
-                        roster.schema["socios"].dataType.simpleString())).alias("socios"))
+                        roster.schema["_socios"].dataType.simpleString())).alias("socios"))
 
 
 def flat_profiles(profiles: DataFrame) -> DataFrame:

@@ -255,3 +255,62 @@ def test_loads(spark, root):
     again = jobs.registry_build(spark, root).collect()[0]
     assert built == again
     assert built.estabelecimentos == counts["estabelecimentos"]
+
+
+def _label(c, table):
+    return None if not c else (f"{c} - {table[c]}" if c in table else c)
+
+
+def _enum(c, labels):
+    return f"{c} - {labels[c]}" if c in labels else c
+
+
+def _capital(text):
+    t = text.replace(",", ".").strip()
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return None
+    return float(round(float(t), 2)) if abs(float(t)) < 1e16 else None
+
+
+def test_company_profile(spark, root):
+    e = brute.sites(root)
+    emp = brute.read(root, "empresas")
+    simp = brute.read(root, "simples")
+    first_company = {k: min(map(tuple, g.drop(columns="cnpj_basico").values.tolist()))
+                     for k, g in emp.groupby("cnpj_basico")}
+    first_tax = {k: min(map(tuple, g.drop(columns="cnpj_basico").values.tolist()))
+                 for k, g in simp.groupby("cnpj_basico")}
+    mun, nat, mot = brute.lookup(root, "municipio"), brute.lookup(root, "natureza_juridica"), brute.lookup(root, "motivo")
+    cnae, q, pais = brute.lookup(root, "cnae"), brute.lookup(root, "qualificacao_socio"), brute.lookup(root, "pais")
+    hq = e[e.matriz_filial == "1"].groupby("cnpj_basico").cnpj.min().to_dict()
+
+    def mask(x):
+        return f"***{x[3:9]}**" if len(x) == 11 else f"***{x[6:9]}**" if len(x) == 14 else x
+    partners = {}
+    for r in brute.read(root, "socios").itertuples():
+        if r.cnpj_basico in hq:
+            partners.setdefault(hq[r.cnpj_basico], []).append((
+                _enum(r.identificador_de_socio, vocab.PARTNER_TYPE), r.nome_socio, mask(r.cnpj_cpf_socio),
+                _label(r.qualificacao_socio, q), r.data_entrada_sociedade, _label(r.pais, pais),
+                mask(r.representante_legal), r.nome_representante, _label(r.qualificacao_representante_legal, q),
+                _enum(r.faixa_etaria, vocab.AGE_BAND)))
+    expected = []
+    for r in e.itertuples():
+        c = first_company.get(r.cnpj_basico)
+        t = first_tax.get(r.cnpj_basico)
+        # company: razao_social, natureza_juridica, qualificacao_responsavel, capital, porte, ente
+        company = (None,) * 6 if c is None else (
+            c[0], _label(c[1], nat), _label(c[2], q), _capital(c[3]), _enum(c[4], vocab.COMPANY_SIZE), c[5])
+        company = company[:3] + (company[3] if company[3] is not None else 0.0,) + company[4:]
+        tax = (None,) * 6 if t is None else t
+        tax = ("SIM" if tax[0] == "S" else "NÃO",) + tuple(tax[1:3]) + ("SIM" if tax[3] == "S" else "NÃO",) + tuple(tax[4:6])
+        site = (r.cnpj, r.cnpj_basico, r.cnpj_ordem, r.cnpj_dv, _enum(r.matriz_filial, vocab.HQ_FLAG), r.nome_fantasia,
+                _enum(r.situacao_cadastral, vocab.REGISTRY_STATUS), r.data_situacao_cadastral,
+                _label(r.motivo_situacao_cadastral, mot), r.nome_cidade_exterior, r.pais, r.data_inicio_atividades,
+                _label(r.cnae_fiscal, cnae),
+                tuple(_label(x.strip(), cnae) for x in r.cnae_fiscal_secundaria.split(",") if x.strip()),
+                r.tipo_logradouro, r.logradouro, r.numero, " ".join(r.complemento.split()), r.bairro, r.cep, r.uf,
+                _label(r.municipio, mun), r.ddd1, r.telefone1, r.ddd2, r.telefone2, r.ddd_fax, r.fax,
+                r.correio_eletronico, r.situacao_especial, r.data_situacao_especial)
+        expected.append((r.cnpj, site + company + tax, tuple(sorted(partners.get(r.cnpj, [])))))
+    check(expected, jobs.company_profile(spark, root))
