@@ -173,15 +173,17 @@ def contact_peers(links: DataFrame, seeds: DataFrame | None = None, cap: int = 5
                     T.strip_prefix("id2").alias("valor_compartilhado")))
 
 
-def top_shared(links: DataFrame, kind: str, name: str, minimum: int = 2, limit: int = 100) -> DataFrame:
+def top_shared(links: DataFrame, kind: str, name: str, minimum: int = 2, limit: int = 100,
+               distinct: bool = True) -> DataFrame:
     """The `limit` keys of `kind` with the most active holders (at least
-    `minimum`), one row per key, ranked by count then key."""
+    `minimum`), ranked by count then key. With `distinct=False` link rows
+    are ranked as they are, so a key repeats once per holder."""
     minimum = max(int(minimum), 2)
     limit = min(max(int(limit), 1), 1000)
-    ranked = (links.filter((F.col("descricao") == kind) & (F.col("valor") >= minimum))
-              .groupBy("id2").agg(F.max("valor").alias("valor"))
-              .orderBy(F.desc("valor"), F.asc("id2"))
-              .limit(limit))
+    rows = links.filter((F.col("descricao") == kind) & (F.col("valor") >= minimum))
+    if distinct:
+        rows = rows.groupBy("id2").agg(F.max("valor").alias("valor"))
+    ranked = rows.select("id2", "valor").orderBy(F.desc("valor"), F.asc("id2")).limit(limit)
     # At most 1000 rows remain, so numbering them in one partition is bounded.
     return ranked.select(F.row_number().over(Window.orderBy(F.desc("valor"), F.asc("id2"))).cast("int").alias("rank"),
                          T.strip_prefix("id2").alias(name),

@@ -145,6 +145,16 @@ def by_municipality_secondary(reg: Registry) -> DataFrame:
             .select("nome_probe", "cnae_probe", "cnpj").distinct())
 
 
+def cap_per_key(df: DataFrame, keys: list[str], order: list, n: int, position: str | None = None) -> DataFrame:
+    """At most `n` rows per key in `order` (n=1 is a first-row lookup). A
+    partitioned row number with a limit filter, which Spark plans as a
+    group limit applied before and after the shuffle. `position` keeps the
+    1-based place as a column."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= n)
+    return out.withColumnRenamed("_n", position) if position else out.drop("_n")
+
+
 def paginate(listing: DataFrame, key: str = "probe", order: str = "cnpj", page: int = 1,
              size: int = 50) -> DataFrame:
     """Page `page` of each key's listing ordered by `order`, with a 1-based

@@ -126,3 +126,16 @@ def test_no_python_udf_in_cleaning(spark, fn):
     df = spark.createDataFrame([("x",)], "a string").select(fn(F.col("a")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cap_per_key_and_top_list_repeats(spark):
+    from quadro.operators import contacts, listing
+    # Made-up link rows: key X held by three sites, key Y by two.
+    links = spark.createDataFrame(
+        [("PJ_1", "EN_X", "end", 2), ("PJ_2", "EN_X", "end", 2), ("PJ_3", "EN_X", "end", 2),
+         ("PJ_4", "EN_Y", "end", 2), ("PJ_5", "EN_Y", "end", 2)],
+        "id1 string, id2 string, descricao string, valor bigint")
+    assert [tuple(r) for r in contacts.top_shared(links, "end", "endereco").collect()] == [(1, "X", 2), (2, "Y", 2)]
+    assert len(contacts.top_shared(links, "end", "endereco", distinct=False).collect()) == 5
+    first = listing.cap_per_key(links, ["id2"], ["id1"], 1).select("id2", "id1").collect()
+    assert sorted(tuple(r) for r in first) == [("EN_X", "PJ_1"), ("EN_Y", "PJ_4")]
