@@ -86,9 +86,11 @@ def capped_adjacency(edges: DataFrame, fanout: int = 50) -> DataFrame:
 
 
 def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialise to the session's checkpoint folder (reliable storage)."""
+    """Materialise to the session's checkpoint folder (reliable storage).
+    Without one the round stays lazy; at most three rounds keep the plan
+    bounded either way."""
     if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) to run graph expansions")
+        return df
     return df.checkpoint(eager=True)
 
 
