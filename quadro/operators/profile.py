@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadro.functions import text as T
 from quadro.functions import vocab
 from quadro.operators.ownership import attach_headquarters
+from quadro.sources.files import write_table
 from quadro.sources.tables import Registry
 
 
@@ -190,3 +191,22 @@ def split_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     s = profiles.select("cnpj", F.inline("socios"))
     s = s.select(*[(_format_present(F.col(c)) if "data_" in c else F.col(c)).alias(c) for c in s.columns])
     return e, s
+
+
+def export_profile_json(profiles: DataFrame, base: str, name: str = "profile_json") -> str:
+    """One nested JSON document per profile, null fields kept; returns the
+    written version's path."""
+    docs = profiles.select("cnpj", F.to_json(F.struct("empresa", "socios"),
+                                             {"ignoreNullFields": "false"}).alias("documento"))
+    return write_table(docs, base, name, fmt="json")
+
+
+def export_profile_flat(profiles: DataFrame, base: str, name: str = "profile_flat", fmt: str = "parquet") -> str:
+    """One wide row per profile (see `flat_profiles`); returns the path."""
+    return write_table(flat_profiles(profiles), base, name, fmt=fmt)
+
+
+def export_profile_split(profiles: DataFrame, base: str) -> tuple[str, str]:
+    """Company and partner tables (see `split_profiles`); returns both paths."""
+    companies, partners = split_profiles(profiles)
+    return write_table(companies, base, "profile_companies"), write_table(partners, base, "profile_partners")

@@ -369,26 +369,19 @@ def requested_profiles(spark, root):
 def profile_export_json(spark, root):
     """Writes every profile as one JSON document (nulls kept) and returns
     the written documents."""
-    profiles = profile.company_profile(_reg(spark, root))
-    docs = profiles.select("cnpj", F.to_json(F.struct("empresa", "socios"),
-                                             {"ignoreNullFields": "false"}).alias("documento"))
-    path = write_table(docs, output_root(spark), "profile_json", fmt="json")
+    path = profile.export_profile_json(profile.company_profile(_reg(spark, root)), output_root(spark))
     return spark.read.schema("cnpj string, documento string").json(path)
 
 
 def profile_export_flat(spark, root):
-    flat = profile.flat_profiles(profile.company_profile(_reg(spark, root)))
-    path = write_table(flat, output_root(spark), "profile_flat", fmt="parquet")
+    path = profile.export_profile_flat(profile.company_profile(_reg(spark, root)), output_root(spark))
     return spark.read.parquet(path)
 
 
 def profile_export_split(spark, root):
-    """Writes the company and partner tables; returns the partner rows
-    with the written company table's row count per site."""
-    companies, partners = profile.split_profiles(profile.company_profile(_reg(spark, root)))
-    out = output_root(spark)
-    cpath = write_table(companies, out, "profile_companies")
-    ppath = write_table(partners, out, "profile_partners")
+    """Writes the company and partner tables; returns one row per written
+    row, tagged with its table."""
+    cpath, ppath = profile.export_profile_split(profile.company_profile(_reg(spark, root)), output_root(spark))
     c = spark.read.parquet(cpath)
     p = spark.read.parquet(ppath)
     return (c.select("cnpj", F.lit("empresa").alias("tabela"))

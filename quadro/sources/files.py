@@ -126,6 +126,13 @@ def latest_snapshot(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{best['f']}"
 
 
+def scan_latest_snapshot(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    """One extract of the latest dated snapshot under `root` (only that
+    folder is listed and read)."""
+    pattern = FILE_PATTERNS.get(layout)
+    return scan_registry_csv(spark, latest_snapshot(spark, root), layout, pattern)
+
+
 def new_version(base: str, name: str) -> str:
     """A fresh folder for one write of table `name`: base/name/v=<time>-<id>."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
