@@ -59,8 +59,13 @@ def test_caps_are_partitioned_windows(spark, sf001, name):
 @pytest.mark.parametrize("name", ["by_state", "by_municipality", "by_municipality_secondary", "by_state_primary",
                                   "economic_group", "company_profile", "search_entities_substring",
                                   "registry_stats", "sharing_phone"])
-def test_no_cartesian_products(spark, sf001, name):
-    plan = plan_of(getattr(jobs, name)(spark, sf001))
+@pytest.mark.parametrize("auto_broadcast", ["10485760", "-1"], ids=["small", "no-auto-broadcast"])
+def test_no_cartesian_products(spark, sf001, name, auto_broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto_broadcast)
+    try:
+        plan = plan_of(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "CartesianProduct" not in plan
 
 
