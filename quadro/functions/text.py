@@ -98,10 +98,12 @@ def address_tokens(c) -> Column:
     x = F.replace(F.concat(F.lit(" "), fold_ascii(x), F.lit(" ")), F.lit(" S N "), F.lit(" "))
     tokens = F.filter(F.split(x, " "), lambda t: t != "")
     abbrev = _abbreviation_map()
+    known = list(vocab.STREET_ABBREVIATIONS)
+    # The hashed membership test skips the map lookup for ordinary words.
     return F.transform(
         tokens,
         lambda t, i: F.when((i == 0) & (t == "LOC"), F.lit(""))
-        .when((F.length(t) > 1) | (i <= 1), F.coalesce(F.try_element_at(abbrev, t), t))
+        .when(t.isin(*known) & ((F.length(t) > 1) | (i <= 1)), F.try_element_at(abbrev, t))
         .otherwise(t),
     )
 
