@@ -17,7 +17,10 @@ later row may still precede them in time) and decides the rest in time
 order. Decisions, and at each step the account's pending rows and quota
 state, go to an append-only Parquet sink whose checkpoint makes restarts
 exactly-once; `final_decisions` reads it back and settles the pending
-rows of the latest step with the same fold.
+rows of the latest step with the same fold. Lateness is judged per
+account (against that account's newest earlier request), so Spark's
+global event-time watermark, which would drop rows by the newest request
+of any account, is not used.
 """
 
 from __future__ import annotations
@@ -97,8 +100,7 @@ def _fold_partitions():
 def _fold(rows: DataFrame) -> DataFrame:
     """Run the fold on rows with (request_id, user_email, periodo, cost,
     lim, allowed, start, ts); partitioned by (account, period)."""
-    n = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    prepared = (rows.repartition(int(n), "user_email", "periodo")
+    prepared = (rows.repartition("user_email", "periodo")
                 .sortWithinPartitions("user_email", "periodo", "ts", "request_id")
                 .select("request_id", "user_email", "periodo", "cost", "lim", "allowed", "start", "ts"))
     return prepared.mapInPandas(_fold_partitions(), DECISION_SCHEMA + ", ts timestamp_ntz")
