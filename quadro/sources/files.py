@@ -151,12 +151,13 @@ def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | N
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: the session's checkpoint folder (the
-    cluster's shared storage), unless `quadro.output.dir` names another."""
+    """Where jobs write their tables: `quadro.output.dir` if set, else the
+    session's checkpoint folder (the cluster's shared storage), else the
+    session's table warehouse."""
     out = spark.conf.get("quadro.output.dir", None)
     if out:
         return out
     cp = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not cp:
-        raise RuntimeError("set spark.checkpoint.dir or quadro.output.dir to a shared folder")
-    return cp.rstrip("/") + "/quadro"
+    if cp:
+        return cp.rstrip("/") + "/quadro"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quadro"
