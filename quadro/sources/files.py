@@ -127,10 +127,9 @@ def latest_snapshot(spark: SparkSession, root: str) -> str:
 
 
 def scan_latest_snapshot(spark: SparkSession, root: str, layout: str) -> DataFrame:
-    """One extract of the latest dated snapshot under `root` (only that
-    folder is listed and read)."""
-    pattern = FILE_PATTERNS.get(layout)
-    return scan_registry_csv(spark, latest_snapshot(spark, root), layout, pattern)
+    """One registry extract (a layout of LAYOUTS other than 'codes') of the
+    latest dated snapshot under `root`; only that folder is read."""
+    return scan_registry_csv(spark, latest_snapshot(spark, root), layout, FILE_PATTERNS[layout])
 
 
 def new_version(base: str, name: str) -> str:

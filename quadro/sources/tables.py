@@ -98,8 +98,3 @@ def spread(df: DataFrame) -> DataFrame:
     and are returned unchanged, without a shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def small(df: DataFrame, proven: bool) -> DataFrame:
-    """Broadcast hint for a side whose size bound has been checked."""
-    return F.broadcast(df) if proven else df

@@ -63,3 +63,16 @@ def test_writes_are_new_versions(spark, scratch):
     p2 = S.write_table(df, scratch, "t")
     assert p1 != p2
     assert spark.read.parquet(p1).count() == 1 and spark.read.parquet(p2).count() == 1
+
+
+def test_code_table_and_latest_snapshot_scan(spark, scratch):
+    for name in ("2024-05", "2024-06"):
+        os.makedirs(f"{scratch}/{name}/shard0")
+        with open(f"{scratch}/{name}/shard0/F.K03200$W.SIMPLES.CSV.D40608", "w", encoding="ISO-8859-1") as f:
+            f.write(_csv_text([[name[-2:] + "000000", "S", "", "", "N", "", ""]]))
+        with open(f"{scratch}/{name}/shard0/F.K03200$W.K3241.D40608.MUNICCSV", "w", encoding="ISO-8859-1") as f:
+            f.write(_csv_text([["0001", "SÃO PAULO"], ["0002", ""]]))
+    rows = S.scan_latest_snapshot(spark, scratch, "simples").collect()
+    assert [r.cnpj_basico for r in rows] == ["06000000"]
+    codes = S.scan_code_table(spark, f"{scratch}/2024-06", "municipio").orderBy("codigo").collect()
+    assert [tuple(r) for r in codes] == [("0001", "SÃO PAULO"), ("0002", "")]
