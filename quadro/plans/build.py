@@ -37,7 +37,7 @@ def loaded_frames(reg: Registry) -> dict[str, DataFrame]:
     partners' head-office ids derived; no row added or dropped."""
     empresas = (reg.empresas.withColumn("capital_social", T.parse_capital("capital_social_str"))
                 .drop("capital_social_str"))
-    sites = reg.sites()
+    sites = reg.sites(spread_out=True)
     socios = ownership.attach_headquarters(reg)
     return {"empresas": empresas, "estabelecimentos": sites, "socios": socios, "simples": reg.simples}
 
