@@ -4,8 +4,9 @@ a whole table of seed sites at once.
 Per-seed caps are `row_number` windows partitioned by seed (Spark plans
 them as a group limit that is also applied before the shuffle). The
 network expansion is a breadth-first frontier loop of at most three
-rounds; each round's frontier is checkpointed to the session's checkpoint
-folder so the plan never grows with the depth.
+rounds; the capped adjacency and each round's new frontier are
+checkpointed to the session's checkpoint folder, so the plan never grows
+with the depth.
 """
 
 from __future__ import annotations
@@ -105,9 +106,10 @@ def expand(edges: DataFrame, seeds: DataFrame, depth: int = 3, fanout: int = 50)
     frontier = visited
     candidates = None
     for r in range(depth):
+        # A round's edge rows read only checkpointed data (frontier and
+        # adjacency), so their lineage stays short without a cut of their own.
         step = (frontier.join(adj, frontier.id == adj.node)
                 .select("seed", "other", "origem", "destino", "tipo", "direcao", F.lit(r).alias("distance")))
-        step = _cut(step, spark)
         candidates = step if candidates is None else candidates.unionByName(step)
         new = (step.select("seed", F.col("other").alias("id")).distinct()
                .join(visited.select("seed", "id"), ["seed", "id"], "left_anti")
