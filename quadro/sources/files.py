@@ -103,7 +103,9 @@ def scan_zip_csv(spark: SparkSession, path: str, layout: str, member_glob: str |
         warnings.warn(f"found {n} archives under {path}, expected {expected_archives}")
     cols = LAYOUTS[layout]
     schema = ", ".join(f"{c} string" for c in cols)
-    return (listing.repartition(max(n, 1), "path")
+    # Round-robin gives each task exactly one archive (hashing paths could
+    # put two in one task and leave another idle).
+    return (listing.repartition(max(n, 1))
             .mapInPandas(_archive_member_reader(cols, member_glob), schema))
 
 
