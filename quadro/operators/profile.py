@@ -44,7 +44,7 @@ def label_code_list(df: DataFrame, reg: Registry, col: str = "cnae_fiscal_secund
     from the activity table. Labels are computed once per distinct list
     text (a broadcast join after exploding, gathered back in list order)
     and joined back on the text, so equal lists share the work; a list
-    without codes gives [] without any join."""
+    without codes gives []. `df` must carry the site id `cnpj`."""
     codes = F.filter(F.transform(F.split(F.col(col), ","), T.trim_ws), lambda x: x != "")
     texts = df.select(F.col(col).alias("_text")).distinct().filter(
         F.size(F.filter(F.transform(F.split("_text", ","), T.trim_ws), lambda x: x != "")) > 0)
@@ -54,8 +54,13 @@ def label_code_list(df: DataFrame, reg: Registry, col: str = "cnae_fiscal_secund
     labelled = (exploded.join(lk, "_code", "left")
                 .select("_text", F.struct("_pos", code_label(F.col("_code"), F.col("_d")).alias("label")).alias("_e"))
                 .groupBy("_text").agg(F.array_sort(F.collect_list("_e")).alias("_es")))
+    # Rows without codes (most of a registry) would all share the join key
+    # '' and land in one partition; they get a unique key that matches
+    # nothing instead, so they spread evenly.
     out = df.withColumn("_has", F.size(codes) > 0)
-    out = out.join(labelled, out[col] == labelled["_text"], "left")
+    out = out.withColumn("_key", F.when(F.col("_has"), F.col(col))
+                         .otherwise(F.concat(F.lit("\u0000"), F.col("cnpj"))))
+    out = out.join(labelled, out["_key"] == labelled["_text"], "left").drop("_key")
     empty = F.array().cast("array<string>")
     return (out.withColumn(col, F.when(F.col("_has"), F.transform("_es", lambda e: e["label"])).otherwise(empty))
             .drop("_es", "_text", "_has"))
