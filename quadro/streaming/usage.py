@@ -49,9 +49,12 @@ def metered_requests(acessos: DataFrame) -> DataFrame:
 
 
 def _with_plan(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    acc = accounts.select(F.col("email").alias("user_email"), F.col("is_active").alias("plan"),
-                          F.lit(True).alias("_known"))
-    return requests.join(acc, "user_email", "left")
+    """Requests with their account's plan (NULL without an account).
+    Anonymous requests get a unique join key that matches nothing, so they
+    do not all land in the partition of the NULL key."""
+    acc = accounts.select(F.col("email").alias("_key"), F.col("is_active").alias("plan"))
+    key = F.coalesce(F.col("user_email"), F.concat(F.lit("\u0000"), F.col("request_id").cast("string")))
+    return requests.withColumn("_key", key).join(acc, "_key", "left").drop("_key")
 
 
 def _period(plan, ts):
