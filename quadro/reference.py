@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each `.sql` file beside an operator or streaming module is named after
+Each `.sql` file beside an operator, streaming or plan module is named after
 the job it states and reads the landed tables as views of the same
 names. Tests run it in DuckDB and compare with the Spark job.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-PACKAGES = ("quadro.operators", "quadro.streaming")
+PACKAGES = ("quadro.operators", "quadro.streaming", "quadro.plans")
 
 
 def reference_sql() -> dict[str, str]:
