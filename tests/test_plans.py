@@ -73,3 +73,12 @@ def test_like_matches_broadcast_the_bounded_side(spark, sf001):
     plan = plan_of(jobs.by_municipality_secondary(spark, sf001))
     for join in re.findall(r"BroadcastNestedLoopJoin[^\n]*", plan):
         assert "BuildRight" in join or "BuildLeft" in join
+
+
+def test_spread_only_touches_scans_with_few_splits(spark):
+    from quadro.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
