@@ -167,10 +167,32 @@ def street_text(prefix: str = "") -> Column:
                              for n in ("logradouro", "numero", "complemento")])
 
 
+def _collapsed(raw: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(raw, _WS, " "), r"^ | $", "")
+
+
 def normalize_phone_text(c) -> Column:
     """Canonical 'area number' from the text 'ddd number', or '' for junk."""
     raw = F.coalesce(_col(c), F.lit(""))
-    q = F.regexp_replace(F.regexp_replace(raw, _WS, " "), r"^ | $", "")
+    return _phone_from(raw, _collapsed(raw))
+
+
+def with_phones(df: DataFrame, pairs: list[tuple[str, str]], outs: list[str]) -> DataFrame:
+    """`df` plus one canonical phone column per (ddd, number) pair (an
+    output may replace an input column: all inputs are read first). The
+    collapsed texts are their own projection, so the rule reads them as
+    columns instead of re-evaluating the regular expressions per branch."""
+    tmp = []
+    for i, (ddd, number) in enumerate(pairs):
+        raw = F.concat(F.coalesce(F.col(ddd), F.lit("")), F.lit(" "), F.coalesce(F.col(number), F.lit("")))
+        df = df.withColumn(f"_phone_raw{i}", raw).withColumn(f"_phone_q{i}", _collapsed(F.col(f"_phone_raw{i}")))
+        tmp += [f"_phone_raw{i}", f"_phone_q{i}"]
+    for i, out in enumerate(outs):
+        df = df.withColumn(out, _phone_from(F.col(f"_phone_raw{i}"), F.col(f"_phone_q{i}")))
+    return df.drop(*tmp)
+
+
+def _phone_from(raw: Column, q: Column) -> Column:
     pos = F.instr(q, " ")
     area = F.right(F.substring(q, 1, pos - 1), F.lit(2))
     number = F.replace(F.substring(q, pos + 1, 1 << 30), F.lit(" "), F.lit(""))

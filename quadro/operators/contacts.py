@@ -46,16 +46,19 @@ def address_keys(reg: Registry) -> DataFrame:
             .select("cnpj", "situacao_cadastral", _address_key().alias("endereco")))
 
 
+PHONE_PAIRS = [("ddd1", "telefone1"), ("ddd2", "telefone2"), ("ddd_fax", "fax")]
+PHONE_COLUMNS = ["_tel1", "_tel2", "_tel3"]
+
+
 def _phones():
-    return F.array_distinct(F.filter(F.array(
-        T.normalize_phone("ddd1", "telefone1"),
-        T.normalize_phone("ddd2", "telefone2"),
-        T.normalize_phone("ddd_fax", "fax")), lambda x: x != ""))
+    """Distinct non-blank phones of a row carrying PHONE_COLUMNS."""
+    return F.array_distinct(F.filter(F.array(*[F.col(c) for c in PHONE_COLUMNS]), lambda x: x != ""))
 
 
 def phone_keys(reg: Registry) -> DataFrame:
     """(cnpj, situacao_cadastral, telefone): each site row's distinct phones."""
-    return reg.sites(spread_out=True).select("cnpj", "situacao_cadastral", F.explode(_phones()).alias("telefone"))
+    sites = T.with_phones(reg.sites(spread_out=True), PHONE_PAIRS, PHONE_COLUMNS)
+    return sites.select("cnpj", "situacao_cadastral", F.explode(_phones()).alias("telefone"))
 
 
 def email_keys(reg: Registry) -> DataFrame:
@@ -80,6 +83,7 @@ def contact_keys(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
         key = F.when(F.col("_norm") != "", _address_key())
         entries.append(F.filter(F.array(_entry("end", key)), lambda x: x["key"].isNotNull()))
     if "tel" in kinds:
+        base = T.with_phones(base, PHONE_PAIRS, PHONE_COLUMNS)
         entries.append(F.transform(_phones(), lambda x: _entry("tel", x)))
     if "email" in kinds:
         mail = T.normalize_email("correio_eletronico")

@@ -80,11 +80,10 @@ def normalize_addresses(spark, root):
 
 
 def normalize_phones(spark, root):
-    return _reg(spark, root).estabelecimentos.select(
-        T.site_id().alias("cnpj"),
-        T.normalize_phone("ddd1", "telefone1").alias("telefone1"),
-        T.normalize_phone("ddd2", "telefone2").alias("telefone2"),
-        T.normalize_phone("ddd_fax", "fax").alias("fax"))
+    sites = _reg(spark, root).estabelecimentos.select(
+        T.site_id().alias("cnpj"), *[c for pair in contacts.PHONE_PAIRS for c in pair])
+    out = ["telefone1", "telefone2", "fax"]
+    return T.with_phones(sites, contacts.PHONE_PAIRS, out).select("cnpj", *out)
 
 
 def normalize_emails(spark, root):
