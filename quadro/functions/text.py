@@ -209,13 +209,27 @@ def normalize_phone(ddd, number) -> Column:
                                          F.coalesce(_col(number), F.lit(""))))
 
 
-def normalize_email(c) -> Column:
-    """Trim, drop one leading and one trailing quote, lower-case; '' without '@'."""
+def _unquoted(c) -> Column:
     x = trim_ws(F.coalesce(_col(c), F.lit("")))
-    x = F.regexp_replace(F.regexp_replace(x, r"^'", ""), r"'$", "")
+    return F.regexp_replace(F.regexp_replace(x, r"^'", ""), r"'$", "")
+
+
+def _email_from(x: Column) -> Column:
     return F.when(x.contains("@"), F.lower(x)).otherwise(F.lit(""))
 
 
+def normalize_email(c) -> Column:
+    """Trim, drop one leading and one trailing quote, lower-case; '' without '@'."""
+    return _email_from(_unquoted(c))
+
+
+def with_email(df: DataFrame, source: Column, out: str) -> DataFrame:
+    """`df` plus column `out`, the canonical e-mail of `source`; the trimmed
+    text is its own projection, so it is evaluated once per row."""
+    return (df.withColumn("_email_text", _unquoted(source))
+            .withColumn(out, _email_from(F.col("_email_text"))).drop("_email_text"))
+
+
 def clean_activity(c) -> Column:
     """A typed activity code: with a '-', its first space-delimited token
     without hyphens; otherwise the trimmed text."""

@@ -63,9 +63,8 @@ def phone_keys(reg: Registry) -> DataFrame:
 
 def email_keys(reg: Registry) -> DataFrame:
     """(cnpj, situacao_cadastral, email) for sites with a usable e-mail."""
-    return (reg.sites().select("cnpj", "situacao_cadastral",
-                               T.normalize_email("correio_eletronico").alias("email"))
-            .filter(F.col("email") != ""))
+    sites = T.with_email(reg.sites(), F.col("correio_eletronico"), "email")
+    return sites.select("cnpj", "situacao_cadastral", "email").filter(F.col("email") != "")
 
 
 def _entry(kind: str, key):
@@ -86,8 +85,8 @@ def contact_keys(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
         base = T.with_phones(base, PHONE_PAIRS, PHONE_COLUMNS)
         entries.append(F.transform(_phones(), lambda x: _entry("tel", x)))
     if "email" in kinds:
-        mail = T.normalize_email("correio_eletronico")
-        entries.append(F.filter(F.array(_entry("email", mail)), lambda x: x["key"] != ""))
+        base = T.with_email(base, F.col("correio_eletronico"), "_mail")
+        entries.append(F.filter(F.array(_entry("email", F.col("_mail"))), lambda x: x["key"] != ""))
     all_entries = F.concat(*entries) if len(entries) > 1 else entries[0]
     return (base.select("cnpj", "situacao_cadastral", F.explode(all_entries).alias("e"))
             .select("cnpj", "situacao_cadastral", "e.kind", "e.key"))
