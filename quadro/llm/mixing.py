@@ -151,3 +151,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     sized = documents.select("doc_id", "source", count_words().alias("size"))
     return mix_sources(sized).select("doc_id", "size", "source_size", "target",
                                      (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """`documents` as the mix takes them: each row as often as decided."""
+    choice = (mix_sources(documents.select("doc_id", "source", count_words().alias("size"))).filter("copies > 0")
+              .select(F.col("doc_id").alias("chosen"), F.col("source").alias("of"), "copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("chosen")) & F.col("source").eqNullSafe(F.col("of"))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source").join(save(choice, "choice"), same)
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -165,6 +165,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one document of each group of near copies; documents
+    without words all stay, and so do repeated rows of a document that stays."""
+    groups = near_duplicates(docs, shingle_words, percent)
+    copies = save(groups.filter(~F.col("kept")).select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _components(docs: DataFrame, distinct: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the linked documents among those in `distinct`."""
     entries = distinct.select(F.explode("bands").alias("key"), "doc_id", "n_shingles")

@@ -20,8 +20,8 @@ _rng = np.random.default_rng(20240607)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_FOLDED = _BYTE.copy()
 _BYTE_FOLDED[65:91] = _BYTE[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -90,7 +90,7 @@ def split(texts: pa.Array, fold_case: bool) -> Words:
     raw = col.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw else np.zeros(0, np.uint8)
     at = offsets - offsets[0]
-    word = ~_SPACE[data]
+    word = ~SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     starts, ends = word.copy(), word.copy()
