@@ -64,8 +64,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, out, text in zip(*(c.to_pylist() for c in batch.columns)):
             words = (text or "").encode().lower().split()
-            for w in set(words) - index.keys():
-                index[w] = len(index)
+            for w in set(words):
+                index.setdefault(w, len(index))
             codes.append(np.fromiter(map(index.__getitem__, words + [END.encode()]), np.int32, len(words) + 1))
             ids.append(doc_id)
             held.append(out)

@@ -66,9 +66,9 @@ class Encoder:
             split.append([x.split(" ") for x in lines] if plain else None)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {w for lines in split if lines for line in lines for w in line[1:]} - self.known.keys()
-        if new:
-            self._learn(list(new))
+        words = {w for lines in split if lines for line in lines for w in line[1:]}
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
         # The first words of lines have no space before them.
         heads = [line[0] for lines in split if lines for line in lines]
         first = iter(self._heads(heads))
