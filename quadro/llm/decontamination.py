@@ -55,7 +55,7 @@ def _windows(texts: DataFrame, keys: list[str], stride: int) -> DataFrame:
     at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
     window = F.transform(at, lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.slice("template", i + 1, WINDOW)).alias("hash"),
-        F.slice("raw", i + 1, WINDOW).alias("values")))
+        F.slice("raw", i + 1, WINDOW).alias("values"), F.slice("template", i + 1, WINDOW).alias("tokens")))
     return texts.select(*keys, F.explode(window).alias("w")).select(*keys, "w.*")
 
 
@@ -69,22 +69,24 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     once. Other columns are ignored."""
     items = with_templates(benchmark.select("item_id", "text").distinct())
     index = save(_windows(items, ["item_id"], 1)
-                 .select("item_id", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"))
+                 .select("item_id", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"),
+                         F.transform("tokens", lambda t: t.rlike("[\u0001-\u0003]")).alias("slot"))
                  .withColumn("windows", F.count("*").over(Window.partitionBy("item_id"))), "benchmark_windows")
     small = index.count() <= BROADCAST_WINDOWS
     found = _windows(with_templates(documents.select("doc_id", "text")), ["doc_id"], STRIDE)
     hits = found.join(F.broadcast(index) if small else index, "hash")
 
-    # A slot is a pair of values at the same place; equal words are no slot.
-    pairs = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != p["values"])
+    pairs = F.transform(F.filter(F.arrays_zip("slot", "item_values", "values"), lambda p: p["slot"]),
+                        lambda p: F.struct(p["item_values"].alias("theirs"), p["values"].alias("ours")))
     passages = (hits.withColumn("slots", pairs)
                 .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
                 .agg(F.count_distinct("at").alias("found"), F.first("windows").alias("windows"),
                      F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item_values"])))
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
+    same = F.forall("slots", lambda p: p["theirs"] == p["ours"])
     share = F.least(F.lit(1.0), F.col("found") * STRIDE / F.col("windows"))
     return (passages.filter(consistent & (share >= MIN_SHARE))
-            .groupBy("doc_id", "item_id").agg(F.max(share).alias("share"), F.max(F.size("slots") == 0).alias("exact")))
+            .groupBy("doc_id", "item_id").agg(F.max(share).alias("share"), F.max(same).alias("exact")))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadro.llm.words import mix
+from quadro.llm.words import mix, slices
 from quadro.sources.scratch import save
 
 BLOCK_BYTES = 12 << 20     # of text, about
@@ -54,15 +54,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([TaskContext.get().partitionId() << 32 | number]), pa.array([ids]), pa.array([held]), pa.array([ends.tolist()]),
             pa.array([code.astype("<i4").tobytes()]), pa.array([np.packbits(opening).tobytes()]),
             pa.array([[w.decode("utf-8", "replace") for w in words]]),
-            *[pa.array([c.tolist()]) for c in counts]],
+            *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in counts]],
             ["block", "ids", "held", "ends", "codes", "opening", "words", "open_counts", "inner_counts"])
         number, size = number + 1, 0
         index.clear(), ids.clear(), held.clear(), codes.clear()
         index[END.encode()] = 0
         return row
 
-    for batch in batches:
-        for doc_id, out, text in zip(*(c.to_pylist() for c in batch.columns)):
+    for part in (b.slice(lo, hi - lo) for b in batches for lo, hi in slices(b.column(2))):
+        for doc_id, out, text in zip(*(c.to_pylist() for c in part.columns)):
             words = (text or "").encode().lower().split()
             for w in set(words):
                 index.setdefault(w, len(index))

@@ -11,6 +11,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from quadro.sources.scratch import fresh_path, save
 
 END_ID = 2
 FILE_TOKENS = 8_000_000    # a file is closed at the first document that reaches this
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -90,6 +91,12 @@ class Encoder:
         return [data[4 * (a + 1):4 * b] for a, b in zip([-1, *ends], ends)]
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, so that tasks share its words."""
+    return Encoder(path)
+
+
 def _write(uri: str, data: bytes) -> None:
     """Write a file so that it appears whole or not at all."""
     files, path = fs.FileSystem.from_uri(uri)
@@ -107,7 +114,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     the order of their contents. NULL texts count as empty; rows without
     doc_id are left out. Other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         ids: list[int] = []
         ends: list[int] = []
@@ -125,7 +132,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
         for batch in batches:
             for lo, hi in slices(batch.column(1)):
                 piece = batch.slice(lo, hi - lo)
-                for doc_id, encoded in zip(piece.column(0).to_pylist(), encoder.ids(piece.column(1).to_pylist())):
+                for doc_id, encoded in zip(piece.column(0).to_pylist(), encoder(tokenizer).ids(piece.column(1).to_pylist())):
                     tokens += encoded + end
                     ids.append(doc_id)
                     ends.append(len(tokens) // 4)

@@ -22,7 +22,7 @@ BLOCK_BITS = 512
 
 
 def _smallest(bits: int) -> type:
-    return np.uint16 if bits <= 16 else np.uint32
+    return np.uint8 if bits <= 8 else np.uint16 if bits <= 16 else np.uint32
 
 
 @dataclass
@@ -62,9 +62,13 @@ class WaveletMatrix:
             padded = np.zeros(-(-(len(values) + 1) // BLOCK_BITS) * BLOCK_BITS // 8, np.uint8)
             padded[:len(bits)] = bits
             per_block = np.bitwise_count(padded).reshape(-1, BLOCK_BITS // 8).sum(axis=1, dtype=np.uint32)
-            planes.append(Plane(int(len(one) - one.sum()), (np.cumsum(per_block) - per_block).astype(np.uint32), padded))
-            values = np.concatenate([values[~one], values[one]])
-        return cls(len(values), planes)
+            zeros = len(one) - int(np.count_nonzero(one))
+            planes.append(Plane(zeros, (np.cumsum(per_block) - per_block).astype(np.uint32), padded))
+            if bit:
+                # Planes below need only the lower bits.
+                values = values.astype(_smallest(bit), copy=False)
+                values = np.concatenate([values[~one], values[one]])
+        return cls(len(one), planes)
 
     def access(self, at: int) -> int:
         """The value at one position."""
@@ -105,8 +109,9 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane upwards."""
-        out = np.zeros(self.length, _smallest(len(self.planes)))
+        out = np.zeros(self.length, np.uint8)
         for shift, plane in enumerate(reversed(self.planes)):
+            out = out.astype(_smallest(shift + 1), copy=False)
             one = np.unpackbits(plane.bits, count=self.length, bitorder="little").view(bool)
             above = np.empty_like(out)
             above[~one] = out[:plane.zeros]
