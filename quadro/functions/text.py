@@ -63,8 +63,8 @@ def squeeze_spaces(c) -> Column:
 
 
 def fold_ascii(c) -> Column:
-    """NFKD, keep printable ASCII (32-126), then every non-word character
-    becomes one space. NULL gives ''."""
+    """NFKD, keep printable ASCII and its white space, then every non-word
+    character becomes one space. NULL gives ''."""
     x = F.coalesce(_col(c), F.lit(""))
     # Characters that fold to several ASCII characters are expanded one
     # character at a time, only on the rare rows that hold one.
@@ -75,7 +75,7 @@ def fold_ascii(c) -> Column:
     has_expanding = F.length(F.translate(x, _EXPANDING, "")) != F.length(x)
     x = F.when(has_expanding, expanded).otherwise(x)
     x = F.translate(x, vocab.FOLD_SOURCE, vocab.FOLD_TARGET)
-    x = F.regexp_replace(x, r"[^\x20-\x7E]", "")
+    x = F.regexp_replace(x, r"[^\x20-\x7E\x09-\x0D]", "")
     return F.regexp_replace(x, r"[^A-Za-z0-9_]", " ")
 
 
@@ -260,8 +260,8 @@ def tax_flag(c) -> Column:
 def format_date(c) -> Column:
     """yyyyMMdd to dd/MM/yyyy without calendar check; sentinels give ''."""
     x = _col(c)
-    return (F.when(x.isin("", "0", "00000000", "nan"), F.lit(""))
-            .when(x.rlike(r"^[0-9]{8}$"),
+    return (F.when(x.rlike(r"^\s*(0|00000000|nan)?\s*\z"), F.lit(""))
+            .when(x.rlike(r"^[0-9]{8}\z"),
                   F.concat(F.substring(x, 7, 2), F.lit("/"), F.substring(x, 5, 2), F.lit("/"),
                            F.substring(x, 1, 4)))
             .otherwise(x))

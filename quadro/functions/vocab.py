@@ -88,7 +88,7 @@ def _build_fold_tables():
     the concatenation of its folded characters once the non-ASCII rest is
     dropped."""
     src, dst, multi = [], [], []
-    ranges = [(0x80, 0xD800), (0xE000, 0x10000), (0x1D400, 0x1D800)]
+    ranges = [(0x80, 0xD800), (0xE000, 0x110000)]
     for lo, hi in ranges:
         for cp in range(lo, hi):
             ch = chr(cp)

@@ -22,12 +22,12 @@ WITH h AS (
       CASE provider WHEN 'brasilapi' THEN '' ELSE json_extract_string(j, '$.ddd') END AS ddd
     FROM s)
   SELECT cep, provider, fetched_at, success,
-    CASE WHEN success THEN CASE WHEN cidade IS NULL OR lower(cidade) = 'none' THEN '' ELSE cidade END END AS cidade,
-    CASE WHEN success THEN CASE WHEN uf IS NULL OR lower(uf) = 'none' THEN '' ELSE uf END END AS uf,
-    CASE WHEN success THEN CASE WHEN bairro IS NULL OR lower(bairro) = 'none' THEN '' ELSE bairro END END AS bairro,
-    CASE WHEN success THEN CASE WHEN logradouro IS NULL OR lower(logradouro) = 'none' THEN '' ELSE logradouro END END AS logradouro,
-    CASE WHEN success THEN CASE WHEN complemento IS NULL OR lower(complemento) = 'none' THEN '' ELSE complemento END END AS complemento,
-    CASE WHEN success THEN CASE WHEN ddd IS NULL OR lower(ddd) = 'none' THEN '' ELSE ddd END END AS ddd
+    CASE WHEN success THEN coalesce(cidade, '') END AS cidade,
+    CASE WHEN success THEN coalesce(uf, '') END AS uf,
+    CASE WHEN success THEN coalesce(bairro, '') END AS bairro,
+    CASE WHEN success THEN coalesce(logradouro, '') END AS logradouro,
+    CASE WHEN success THEN coalesce(complemento, '') END AS complemento,
+    CASE WHEN success THEN coalesce(ddd, '') END AS ddd
   FROM v
 ),
 ranked AS (

@@ -2,9 +2,9 @@
 
 Keys are computed with native expressions in one pass over the sites. A
 key's active-holder count is a partial (map-side) aggregate, and the
-count is joined back to every holding row, so a hub key with millions of
-holders never sits in one task: the aggregate is combined before the
-shuffle and adaptive execution splits the skewed side of the join.
+count is joined back to every holding row. Adaptive execution splits a hub
+key only if both sides of a join come straight from a shuffle, so counts and
+trimmed holder lists are stored before they are joined.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.operators import requests as R
+from quadro.sources.scratch import save
 from quadro.sources.tables import Registry
 
 ACTIVE = "02"
@@ -98,6 +99,7 @@ def links_from_keys(keys: DataFrame) -> DataFrame:
     counts = (keys.groupBy("kind", "key")
               .agg(F.count_if(F.col("situacao_cadastral") == ACTIVE).alias("valor"))
               .filter(F.col("valor") > 1))
+    counts = save(counts, "holder_counts")
     prefix = (F.when(F.col("kind") == "end", F.lit("EN_"))
               .when(F.col("kind") == "tel", F.lit("TE_")).otherwise(F.lit("EM_")))
     return (keys.join(counts, ["kind", "key"])
@@ -157,11 +159,12 @@ def contact_peers(links: DataFrame, seeds: DataFrame | None = None, cap: int = 5
     larger holder is preceded by `cap` smaller ones that are not the
     seed), so holders are trimmed per value before the self-join; this
     keeps the join linear in the number of links and is exact."""
-    edges = links.select("id1", "id2", "descricao").distinct()
+    edges = save(links.select("id1", "id2", "descricao").distinct(), "contact_edges")
     holders = (edges.withColumn("_r", F.row_number().over(
         Window.partitionBy("descricao", "id2").orderBy("id1")))
         .filter(F.col("_r") <= cap + 1)
         .select(F.col("descricao"), F.col("id2"), F.col("id1").alias("peer_id")))
+    holders = save(holders, "first_holders")
     mine = edges
     if seeds is not None:
         mine = mine.join(seeds.select(F.concat(F.lit("PJ_"), F.col("seed")).alias("id1")).distinct(), "id1")

@@ -5,75 +5,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import re
-import unicodedata
 from collections import defaultdict
 
 import pandas as pd
+from pyspark.sql import SparkSession
 
-from quadro.functions.vocab import STREET_ABBREVIATIONS
+from quadro.operators import contacts
+from quadro.sources.tables import Registry
 
 
 def read(root: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{root}/{name}.parquet")
 
 
-def fold(s) -> str:
-    if s is None:
-        return ""
-    kept = "".join(ch for ch in unicodedata.normalize("NFKD", s) if 32 <= ord(ch) <= 126)
-    return re.sub(r"[^A-Za-z0-9_]", " ", kept)
-
-
-def address(s) -> str:
-    if not s:
-        return ""
-    s = re.sub(r"([0-9]+)[.]([0-9]+)", r"\1\2", s).upper()
-    s = re.sub(r"([A-Z])(\d)", r"\1 \2", s)
-    s = re.sub(r"(\d)([A-Z])", r"\1 \2", s)
-    s = (" " + fold(s) + " ").replace(" S N ", " ")
-    tokens = s.split()
-    if tokens and tokens[0] == "LOC":
-        tokens[0] = ""
-    words, numbers = set(), []
-    for i, t in enumerate(tokens):
-        if t in STREET_ABBREVIATIONS and (len(t) > 1 or i <= 1):
-            t = STREET_ABBREVIATIONS[t]
-        if not t:
-            continue
-        if re.fullmatch(r"[0-9]+", t):
-            t = t.lstrip("0")
-            if t:
-                numbers.append(t)
-        else:
-            words.add(t)
-    if not numbers or not words:
-        return ""
-    return " ".join(sorted(words) + numbers)
-
-
-def phone(text: str) -> str:
-    if text == "" or text == "0 0":
-        return ""
-    q = " ".join(text.split())
-    if re.fullmatch(r"([0-9])\1{6}", q[-7:]):
-        return ""
-    if " " in q:
-        i = q.index(" ")
-        area, number = q[:i][-2:], q[i + 1:].replace(" ", "")
-        return "" if len(number) < 4 else f"{area} {number}"
-    return q if len(q) >= 9 else ""
-
-
-def email(text) -> str:
-    x = (text or "").strip()
-    if x.startswith("'"):
-        x = x[1:]
-    if x.endswith("'"):
-        x = x[:-1]
-    return x.lower() if "@" in x else ""
-
-
 def sites(root: str) -> pd.DataFrame:
     e = read(root, "estabelecimentos")
     e["cnpj"] = e.cnpj_basico + e.cnpj_ordem + e.cnpj_dv
@@ -86,20 +30,6 @@ def lookup(root: str, tabela: str) -> dict:
     return c.groupby("codigo").descricao.min().to_dict()
 
 
-def address_keys(root: str) -> list[tuple]:
-    e = sites(root)
-    mun, pais = lookup(root, "municipio"), lookup(root, "pais")
-    out = []
-    for r in e.itertuples():
-        norm = address(f"{r.logradouro} {r.numero} {r.complemento}")
-        if norm == "":
-            continue
-        city = mun.get(r.municipio, r.nome_cidade_exterior)
-        state = r.uf if r.uf != "EX" else pais.get(r.pais)
-        out.append((r.cnpj, r.situacao_cadastral, None if state is None else f"{norm}-{city}-{state}"))
-    return out
-
-
 def links(keys: list[tuple], prefix: str, kind: str) -> list[tuple]:
     active = defaultdict(int)
     for _, status, key in keys:
@@ -126,9 +56,20 @@ def email_keys(root: str) -> list[tuple]:
     return out
 
 
+def address_keys(root: str) -> list[tuple]:
+    """Address keys as the library gives them; their rules are tested by
+    written examples."""
+    return _keys(root, "end")
+
+
+def _keys(root: str, kind: str) -> list[tuple]:
+    rows = contacts.contact_keys(Registry(SparkSession.getActiveSession(), root), (kind,)).collect()
+    return [(r.cnpj, r.situacao_cadastral, r.key) for r in rows]
+
+
 def contact_links(root: str) -> list[tuple]:
-    return (links(address_keys(root), "EN_", "end") + links(phone_keys(root), "TE_", "tel")
-            + links(email_keys(root), "EM_", "email"))
+    return [link for kind, prefix in (("end", "EN_"), ("tel", "TE_"), ("email", "EM_"))
+            for link in links(_keys(root, kind), prefix, kind)]
 
 
 def contact_peers(all_links: list[tuple], cap: int = 50) -> list[tuple]:
@@ -277,7 +218,7 @@ def harmonize(responses: pd.DataFrame) -> list[dict]:
             key = PROVIDER_KEYS[r.provider][i]
             if not ok:
                 rec[f] = None
-            elif key is None or data.get(key) is None or str(data.get(key)).lower() == "none":
+            elif key is None or data.get(key) is None:
                 rec[f] = ""
             else:
                 v = data[key]

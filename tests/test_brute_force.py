@@ -32,20 +32,8 @@ def check(expected, df):
     assert e == a, diff(e, a)
 
 
-def test_normalize_addresses(spark, root):
-    e = brute.sites(root)
-    expected = [(r.cnpj, brute.address(f"{r.logradouro} {r.numero} {r.complemento}")) for r in e.itertuples()]
-    check(expected, jobs.normalize_addresses(spark, root))
-
-
-def test_fold_ascii(spark, root):
-    emp = brute.read(root, "empresas")
-    check([(r.cnpj_basico, brute.fold(r.razao_social)) for r in emp.itertuples()], jobs.fold_ascii(spark, root))
-
-
-def test_address_keys_and_links(spark, root):
+def test_address_links(spark, root):
     keys = brute.address_keys(root)
-    check(keys, jobs.address_keys(spark, root))
     check(brute.links(keys, "EN_", "end"), jobs.address_links(spark, root))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -69,8 +71,8 @@ def test_activity_probes(spark):
 
 
 def test_dates(spark):
-    got = values(spark, T.format_date, ["20240131", "20241399", "00000000", "0", "nan", "", "2024-01-31", None])
-    assert got == ["31/01/2024", "99/13/2024", "", "", "", "", "2024-01-31", None]
+    got = values(spark, T.format_date, ["20240131", "20241399", "00000000", "0", "nan", "", "2024-01-31", None, "  0 ", " 20240131"])
+    assert got == ["31/01/2024", "99/13/2024", "", "", "", "", "2024-01-31", None, "", " 20240131"]
 
 
 def test_clean_cnpj(spark):
@@ -94,7 +96,17 @@ def test_capital(spark):
 
 def test_fold(spark):
     got = values(spark, T.fold_ascii, ["SÃO JOÃO", "S.A.", "1º", "½ ﬁ Ǆ", None, "a\tb"])
-    assert got == ["SAO JOAO", "S A ", "1o", "12 fi DZ", "", "ab"]
+    assert got == ["SAO JOAO", "S A ", "1o", "12 fi DZ", "", "a b"]
+
+
+def test_fold_agrees_with_unicode_for_every_character(spark):
+    chars = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    folded = [unicodedata.normalize("NFKD", c).encode("ascii", "ignore").decode() for c in chars]
+    # Joined by lines of 1000 characters; control characters other than white space vanish.
+    lines = ["x".join(chars[i:i + 1000]) for i in range(0, len(chars), 1000)]
+    expected = ["x".join(folded[i:i + 1000]) for i in range(0, len(chars), 1000)]
+    expected = [re.sub(r"\W", " ", re.sub(r"[\x00-\x08\x0e-\x1f\x7f]", "", e), flags=re.ASCII) for e in expected]
+    assert values(spark, T.fold_ascii, lines) == expected
 
 
 def test_squeeze(spark):

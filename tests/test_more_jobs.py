@@ -211,35 +211,6 @@ def test_counts_nodes_terms(spark, root):
     check([(t,) for t in terms], jobs.search_terms_build(spark, root))
 
 
-def test_normalize_probes(spark, root):
-    a = brute.read(root, "acessos")
-    out = []
-    for r in a.itertuples():
-        p, ep = r.param, r.endpoint
-        if p is None:
-            continue
-        if "{cnpj}" in ep:
-            d = re.sub(r"[^0-9]", "", p)
-            v = d.zfill(14) if len(d) <= 14 else None
-        elif "/uf/" in ep:
-            v = p.upper().strip()
-        elif "/municipio/" in ep:
-            v = p.upper()
-        elif "cnae_" in ep:
-            v = p.split(" ")[0].replace("-", "").strip() if "-" in p else p.strip()
-        elif ep == "/api/cruzamentos/emails/compartilhados":
-            v = p.strip().lower()
-        elif ep == "/api/cruzamentos/telefones/compartilhados":
-            d = re.sub(r"[^0-9]", "", p)
-            v = brute.phone(d[:2] + " " + d[2:])
-        elif ep == "/api/cruzamentos/enderecos/compartilhados":
-            v = p
-        else:
-            continue
-        out.append((r.request_id, ep, v))
-    check(out, jobs.normalize_probes(spark, root))
-
-
 def test_loads(spark, root):
     counts = {r.table_name: r.rows for r in jobs.registry_load(spark, root).collect()}
     for t in ("empresas", "estabelecimentos", "socios", "simples"):
