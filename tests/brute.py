@@ -39,23 +39,6 @@ def links(keys: list[tuple], prefix: str, kind: str) -> list[tuple]:
             if k is not None and active[k] > 1]
 
 
-def phone_keys(root: str) -> list[tuple]:
-    out = []
-    for r in sites(root).itertuples():
-        vals = {phone(f"{r.ddd1} {r.telefone1}"), phone(f"{r.ddd2} {r.telefone2}"), phone(f"{r.ddd_fax} {r.fax}")}
-        out += [(r.cnpj, r.situacao_cadastral, v) for v in vals if v]
-    return out
-
-
-def email_keys(root: str) -> list[tuple]:
-    out = []
-    for r in sites(root).itertuples():
-        v = email(r.correio_eletronico)
-        if v:
-            out.append((r.cnpj, r.situacao_cadastral, v))
-    return out
-
-
 def address_keys(root: str) -> list[tuple]:
     """Address keys as the library gives them; their rules are tested by
     written examples."""
