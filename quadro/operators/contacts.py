@@ -72,16 +72,17 @@ def _entry(kind: str, key):
     return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
 
 
-def contact_keys(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
+def contact_keys(reg: Registry, kinds=("end", "tel", "email"), unknown_country: bool = False) -> DataFrame:
     """(cnpj, situacao_cadastral, kind, key) for the requested kinds, from
     one scan of the sites: each row yields an array of (kind, key) entries
-    that is exploded, so the kinds share the read. Blank keys, and address
-    keys that are NULL, are left out."""
+    that is exploded, so the kinds share the read. Blank keys are left
+    out, and so are addresses in an unknown country, whose key is NULL, unless
+    `unknown_country` is set."""
     base = _located_sites(reg) if "end" in kinds else reg.sites(spread_out=True)
     entries = []
     if "end" in kinds:
-        key = F.when(F.col("_norm") != "", _address_key())
-        entries.append(F.filter(F.array(_entry("end", key)), lambda x: x["key"].isNotNull()))
+        kept = F.col("_norm") != "" if unknown_country else (F.col("_norm") != "") & _address_key().isNotNull()
+        entries.append(F.filter(F.array(_entry("end", _address_key())), lambda x: kept))
     if "tel" in kinds:
         base = T.with_phones(base, PHONE_PAIRS, PHONE_COLUMNS)
         entries.append(F.transform(_phones(), lambda x: _entry("tel", x)))
@@ -93,6 +94,21 @@ def contact_keys(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
             .select("cnpj", "situacao_cadastral", "e.kind", "e.key"))
 
 
+def _prefixed_key():
+    return F.concat(F.when(F.col("kind") == "end", F.lit("EN_"))
+                    .when(F.col("kind") == "tel", F.lit("TE_")).otherwise(F.lit("EM_")), F.col("key"))
+
+
+def shared_contacts(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
+    """(id2, descricao, valor, linhas) for each key that more than one active
+    site row holds: its active rows and all its rows. Rankings and totals need
+    only these counts, so no holder is joined back."""
+    return (contact_keys(reg, kinds).groupBy("kind", "key")
+            .agg(F.count_if(F.col("situacao_cadastral") == ACTIVE).alias("valor"), F.count(F.lit(1)).alias("linhas"))
+            .filter(F.col("valor") > 1)
+            .select(_prefixed_key().alias("id2"), F.col("kind").alias("descricao"), "valor", "linhas"))
+
+
 def links_from_keys(keys: DataFrame) -> DataFrame:
     """Contact edges (id1, id2, descricao, valor) from keyed rows: keys held
     by more than one active row, linked to every holding row."""
@@ -100,25 +116,25 @@ def links_from_keys(keys: DataFrame) -> DataFrame:
               .agg(F.count_if(F.col("situacao_cadastral") == ACTIVE).alias("valor"))
               .filter(F.col("valor") > 1))
     counts = save(counts, "holder_counts")
-    prefix = (F.when(F.col("kind") == "end", F.lit("EN_"))
-              .when(F.col("kind") == "tel", F.lit("TE_")).otherwise(F.lit("EM_")))
     return (keys.join(counts, ["kind", "key"])
             .select(F.concat(F.lit("PJ_"), F.col("cnpj")).alias("id1"),
-                    F.concat(prefix, F.col("key")).alias("id2"),
+                    _prefixed_key().alias("id2"),
                     F.col("kind").alias("descricao"),
                     F.col("valor").cast("bigint").alias("valor")))
 
 
-def contact_links(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
-    """The shared-contact edge table over the requested kinds.
+def contact_links(reg: Registry, kinds=("end", "tel", "email"), seeds: DataFrame | None = None) -> DataFrame:
+    """The shared-contact edge table over the requested kinds. With `seeds`
+    (column `seed`, site ids), only the edges to keys that a seed holds.
 
     The keys feed both the holder counts and the join back. They are
-    computed once and saved to the session's checkpoint folder (reliable
-    storage), so the normalisation is not evaluated twice and a lost
-    executor does not recompute it behind the skewed join."""
-    keys = contact_keys(reg, kinds)
-    if reg.spark.sparkContext.getCheckpointDir() is not None:
-        keys = keys.checkpoint(eager=True)
+    computed once and saved to shared storage, so the normalisation is not
+    evaluated twice and a lost executor does not recompute it behind the
+    skewed join."""
+    keys = save(contact_keys(reg, kinds), "contact_keys")
+    if seeds is not None:
+        held = keys.join(seeds.select(F.col("seed").alias("cnpj")), "cnpj", "left_semi").select("kind", "key").distinct()
+        keys = save(keys.join(save(held, "seed_keys"), ["kind", "key"], "left_semi"), "holders")
     return links_from_keys(keys)
 
 
@@ -135,19 +151,26 @@ def sharing(links: DataFrame, probes: DataFrame, kind: str, name: str) -> DataFr
                  F.sort_array(F.collect_list("holder")).alias("cnpjs")))
 
 
+def _asked(reg: Registry, links: DataFrame | None, endpoint: str, kind: str, name: str) -> DataFrame:
+    """`sharing` for the values typed on one route. Only their keys are
+    counted and joined, unless links are given."""
+    probes = save(R.probes(reg.acessos, endpoint), "probes")
+    if links is None:
+        keys = contact_keys(reg, (kind,)).join(probes.select(F.col("probe").alias("key")), "key", "left_semi")
+        links = links_from_keys(save(keys, "asked_keys"))
+    return sharing(links, probes, kind, name)
+
+
 def sharing_address(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    links = links if links is not None else contact_links(reg, ("end",))
-    return sharing(links, R.probes(reg.acessos, R.SHARED_ADDRESS), "end", "endereco")
+    return _asked(reg, links, R.SHARED_ADDRESS, "end", "endereco")
 
 
 def sharing_email(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    links = links if links is not None else contact_links(reg, ("email",))
-    return sharing(links, R.probes(reg.acessos, R.SHARED_EMAIL), "email", "email")
+    return _asked(reg, links, R.SHARED_EMAIL, "email", "email")
 
 
 def sharing_phone(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    links = links if links is not None else contact_links(reg, ("tel",))
-    return sharing(links, R.probes(reg.acessos, R.SHARED_PHONE), "tel", "telefone")
+    return _asked(reg, links, R.SHARED_PHONE, "tel", "telefone")
 
 
 def contact_peers(links: DataFrame, seeds: DataFrame | None = None, cap: int = 50) -> DataFrame:
@@ -182,7 +205,8 @@ def contact_peers(links: DataFrame, seeds: DataFrame | None = None, cap: int = 5
 def top_shared(links: DataFrame, kind: str, name: str, minimum: int = 2, limit: int = 100,
                distinct: bool = True) -> DataFrame:
     """The `limit` keys of `kind` with the most active holders (at least
-    `minimum`), ranked by count then key. With `distinct=False` link rows
+    `minimum`), ranked by count then key. `links` are contact links or the
+    counts of `shared_contacts`. With `distinct=False` link rows
     are ranked as they are, so a key repeats once per holder."""
     minimum = max(int(minimum), 2)
     limit = min(max(int(limit), 1), 1000)

@@ -73,7 +73,7 @@ def one_per_root(df: DataFrame, key: str = "cnpj_basico") -> DataFrame:
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in others]))
 
 
-PARTNER_FIELDS = ["identificador_de_socio", "nome_socio", "cnpj_cpf_socio", "qualificacao_socio",
+PARTNER_FIELDS = ["cnpj", "identificador_de_socio", "nome_socio", "cnpj_cpf_socio", "qualificacao_socio",
                   "data_entrada_sociedade", "pais", "representante_legal", "nome_representante",
                   "qualificacao_representante_legal", "faixa_etaria"]
 
@@ -193,7 +193,7 @@ def split_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two tables, company fields and partner rows, with dates formatted."""
     e = profiles.select("empresa.*")
     e = e.select(*[(_format_present(F.col(c)) if "data_" in c else F.col(c)).alias(c) for c in e.columns])
-    s = profiles.select("cnpj", F.inline("socios"))
+    s = profiles.select(F.inline("socios"))
     s = s.select(*[(_format_present(F.col(c)) if "data_" in c else F.col(c)).alias(c) for c in s.columns])
     return e, s
 
@@ -201,9 +201,8 @@ def split_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def export_profile_json(profiles: DataFrame, base: str, name: str = "profile_json") -> str:
     """One nested JSON document per profile, null fields kept; returns the
     written version's path."""
-    docs = profiles.select("cnpj", F.to_json(F.struct("empresa", "socios"),
-                                             {"ignoreNullFields": "false"}).alias("documento"))
-    return write_table(docs, base, name, fmt="json")
+    return write_table(profiles.select("empresa", "socios"), base, name, fmt="json",
+                       options={"ignoreNullFields": "false"})
 
 
 def export_profile_flat(profiles: DataFrame, base: str, name: str = "profile_flat", fmt: str = "parquet") -> str:

@@ -31,20 +31,22 @@ def one_row(parts: list[DataFrame], order: list[str]) -> DataFrame:
           for m in order])
 
 
-def table_counts(reg: Registry, edges: DataFrame, links: DataFrame) -> DataFrame:
+def table_counts(reg: Registry, edges: DataFrame, shared: DataFrame) -> DataFrame:
+    """Headline counts; `shared` are the counts of `contacts.shared_contacts`."""
     parts = [
         measures(reg.empresas, total_empresas=F.count(F.lit(1))),
         measures(reg.estabelecimentos, total_estabelecimentos=F.count(F.lit(1)),
                   estabelecimentos_ativos=F.count_if(F.col("situacao_cadastral") == "02")),
         measures(reg.socios, total_socios=F.count(F.lit(1))),
         measures(edges, total_ligacoes=F.count(F.lit(1))),
-        measures(links, total_links=F.count(F.lit(1))),
+        measures(shared, total_links=F.sum("linhas")),
     ]
     return one_row(parts, ["total_empresas", "total_estabelecimentos", "total_socios",
                            "estabelecimentos_ativos", "total_ligacoes", "total_links"])
 
 
-def registry_stats(reg: Registry, edges: DataFrame, links: DataFrame) -> DataFrame:
+def registry_stats(reg: Registry, edges: DataFrame, shared: DataFrame) -> DataFrame:
+    """The statistics page; `shared` as in `table_counts`."""
     doc = F.col("cnpj_cpf_socio")
     parts = [
         measures(reg.empresas, empresas=F.count(F.lit(1))),
@@ -56,9 +58,9 @@ def registry_stats(reg: Registry, edges: DataFrame, links: DataFrame) -> DataFra
                   socios_pf=F.count_distinct(F.when(F.length(doc) == 11, doc)),
                   socios_pj=F.count_distinct(F.when(F.length(doc) == 14, doc))),
         measures(edges, ligacoes=F.count(F.lit(1))),
-        measures(links, links_endereco=F.count_if(F.col("descricao") == "end"),
-                  links_telefone=F.count_if(F.col("descricao") == "tel"),
-                  links_email=F.count_if(F.col("descricao") == "email")),
+        measures(shared, **{name: F.sum(F.when(F.col("descricao") == kind, F.col("linhas")))
+                            for name, kind in (("links_endereco", "end"), ("links_telefone", "tel"),
+                                               ("links_email", "email"))}),
     ]
     return one_row(parts, ["empresas", "estabelecimentos", "matrizes", "filiais", "ativos", "socios",
                            "socios_pf", "socios_pj", "ligacoes", "links_endereco", "links_telefone",
@@ -92,3 +94,18 @@ def load_metadata(reg: Registry, as_of: _dt.date, spark: SparkSession | None = N
         F.array(*[F.lit(c) for c in counts.columns]),
         F.array(*[F.col(c).cast("string") for c in counts.columns]))).alias("referencia", "valor"))
     return fixed.unionByName(counted)
+
+
+def request_report(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Requests, accounts, refusals and response times (mean, and approximate
+    95th percentile) per UTC day and route. A request logged several times
+    counts once. `decisions` (request_id, accepted) are those of the metering;
+    routes that it leaves out have no refusals."""
+    refused = decisions.filter(~F.col("accepted")).select("request_id", F.lit(1).alias("refused"))
+    once = (requests.select("request_id", F.to_date(F.col("ts").cast("timestamp_ntz")).alias("dia"), "endpoint",
+                            "user_email", "response_time_ms").dropDuplicates(["request_id"]))
+    # Accounts are counted from distinct rows: a busy route's accounts spread over tasks.
+    return (once.join(refused, "request_id", "left").groupBy("dia", "endpoint")
+            .agg(F.count(F.lit(1)).alias("requisicoes"), F.count_distinct("user_email").alias("contas"),
+                 F.count("refused").alias("recusadas"), F.avg("response_time_ms").alias("tempo_medio"),
+                 F.percentile_approx("response_time_ms", 0.95, 10_000).cast("int").alias("tempo_p95")))

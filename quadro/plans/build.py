@@ -3,33 +3,25 @@ the code tables, and build the contact and ownership graphs, the search
 terms and the load metadata.
 
 Each step writes a new version of its table under an output root (the
-cluster's shared folder) and returns counts read back from what it wrote.
-Loaded sites are partitioned by state and sorted by id within files, so
-state filters prune partitions and id lookups skip row groups; rows are
-not shuffled by state first, so a large state never lands in one task.
+cluster's shared folder) and reads it back by name. Readers take the newest
+complete version, so a load replaces the one before it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
-from quadro.operators import contacts, ownership, search, stats
-from quadro.sources.files import write_table
+from quadro.operators import changes, contacts, ownership, search, stats
+from quadro.sources.files import read_table, write_table
 from quadro.sources.tables import CODE_TABLES, Registry
 
 
-@dataclass
-class Loaded:
-    """Paths of one load's tables."""
-    empresas: str
-    estabelecimentos: str
-    socios: str
-    simples: str
+REGISTRY_TABLES = ("empresas", "estabelecimentos", "socios", "simples")
 
 
 def loaded_frames(reg: Registry) -> dict[str, DataFrame]:
@@ -37,72 +29,82 @@ def loaded_frames(reg: Registry) -> dict[str, DataFrame]:
     partners' head-office ids derived; no row added or dropped."""
     empresas = (reg.empresas.withColumn("capital_social", T.parse_capital("capital_social_str"))
                 .drop("capital_social_str"))
-    sites = reg.sites(spread_out=True)
-    socios = ownership.attach_headquarters(reg)
-    return {"empresas": empresas, "estabelecimentos": sites, "socios": socios, "simples": reg.simples}
-
-
-def registry_load(spark: SparkSession, reg: Registry, out: str) -> tuple[DataFrame, Loaded]:
-    """Write the loaded tables; return (table_name, rows) read back from the
-    written files, and their paths."""
-    f = loaded_frames(reg)
-    paths = Loaded(
-        empresas=write_table(f["empresas"], out, "empresas"),
-        estabelecimentos=write_table(f["estabelecimentos"].sortWithinPartitions("uf", "cnpj"),
-                                     out, "estabelecimentos", partition_by=["uf"]),
-        socios=write_table(f["socios"], out, "socios"),
-        simples=write_table(f["simples"], out, "simples"),
-    )
-    counts = None
-    for name in ("empresas", "estabelecimentos", "socios", "simples"):
-        c = spark.read.parquet(getattr(paths, name)).groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").cast("bigint").alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts, paths
+    # Ranges of (state, id): a large state spans several files, small ones
+    # share a file, and file statistics let readers skip the other states.
+    sites = reg.sites().repartitionByRange("uf", "cnpj").sortWithinPartitions("uf", "cnpj")
+    return {"empresas": empresas, "estabelecimentos": sites, "socios": ownership.attach_headquarters(reg),
+            "simples": reg.simples}
+
+
+def _counts(spark: SparkSession, out: str, names: tuple[str, ...], label: str) -> DataFrame:
+    """Rows of each table's newest version, as (label, rows)."""
+    counts = [read_table(spark, out, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows")
+              for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def registry_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
+    """Write the four loaded tables, replacing those of an earlier load;
+    returns (table_name, rows) read back by name."""
+    for name, frame in loaded_frames(reg).items():
+        write_table(frame, out, name)
+    return _counts(spark, out, REGISTRY_TABLES, "table_name")
 
 
 def code_tables_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
-    """One lookup table (codigo, descricao) per code table, rows kept as
-    they are; returns (tabela, rows) for each tabela present."""
-    codes = reg.codigos
-    path = write_table(codes.select("tabela", "codigo", "descricao"), out, "codigos", partition_by=["tabela"])
-    written = spark.read.parquet(path)
-    present = written.groupBy("tabela").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    return present.filter(F.col("tabela").isin(*CODE_TABLES)).unionByName(
-        present.filter(~F.col("tabela").isin(*CODE_TABLES)))
+    """Write one lookup table (codigo, descricao) per code table, rows kept
+    as they are; returns (tabela, rows) of those that hold rows."""
+    for name in CODE_TABLES:
+        write_table(reg.codigos.filter(F.col("tabela") == name).select("codigo", "descricao"), out, name)
+    return _counts(spark, out, CODE_TABLES, "tabela").filter(F.col("rows") > 0)
+
+
+def contact_keys_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
+    """Store every site's contact keys (cnpj, situacao, kind, key), shared or
+    not, replacing those of an earlier load; returns the stored rows."""
+    keys = contacts.contact_keys(reg, unknown_country=True)
+    write_table(keys.withColumnRenamed("situacao_cadastral", "situacao"), out, "contact_keys")
+    return read_table(spark, out, "contact_keys")
+
+
+def compare_snapshots(spark: SparkSession, old: DataFrame, new: DataFrame, out: str) -> DataFrame:
+    """Store the sites of two snapshots as successive versions of one table,
+    both of which stay readable, and return what changed between them."""
+    paths = [write_table(df, out, "site_snapshots") for df in (old, new)]
+    return changes.site_changes(*[spark.read.schema(new.schema).parquet(p) for p in paths])
 
 
 def contact_links_build(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
-    path = write_table(contacts.contact_links(reg), out, "link_ete")
-    return spark.read.parquet(path)
+    write_table(contacts.contact_links(reg), out, "link_ete")
+    return read_table(spark, out, "link_ete")
 
 
 def ownership_edges_build(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
-    path = write_table(ownership.ownership_edges(reg), out, "ligacao")
-    return spark.read.parquet(path)
+    write_table(ownership.ownership_edges(reg), out, "ligacao")
+    return read_table(spark, out, "ligacao")
 
 
 def search_terms_build(spark: SparkSession, reg: Registry, edges: DataFrame, links: DataFrame,
                        out: str) -> DataFrame:
-    path = write_table(search.search_terms(reg, edges, links), out, "id_search")
-    return spark.read.parquet(path)
+    write_table(search.search_terms(reg, edges, links), out, "id_search")
+    return read_table(spark, out, "id_search")
 
 
 def load_metadata_build(spark: SparkSession, reg: Registry, as_of: _dt.date, out: str) -> DataFrame:
-    path = write_table(stats.load_metadata(reg, as_of, spark), out, "referencia")
-    return spark.read.parquet(path)
+    write_table(stats.load_metadata(reg, as_of, spark), out, "referencia")
+    return read_table(spark, out, "referencia")
 
 
 def registry_build(spark: SparkSession, reg: Registry, out: str, as_of: _dt.date) -> DataFrame:
     """The whole import over one snapshot; returns one row of counts over
     what it wrote."""
-    counts, paths = registry_load(spark, reg, out)
+    counts = registry_load(spark, reg, out)
     code_tables_load(spark, reg, out)
     links = contact_links_build(spark, reg, out)
     edges = ownership_edges_build(spark, reg, out)
     search_terms_build(spark, reg, edges, links, out).count()
     load_metadata_build(spark, reg, as_of, out)
-    sites = spark.read.parquet(paths.estabelecimentos)
+    sites = read_table(spark, out, "estabelecimentos")
     parts = [
         counts.select(F.col("table_name").alias("metric"), F.col("rows").alias("value"))
         .filter(F.col("metric").isin("empresas", "estabelecimentos", "socios")),

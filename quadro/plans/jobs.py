@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.functions import vocab
-from quadro.operators import contacts, listing, network, ownership, postal, profile, search, stats
+from quadro.operators import changes, contacts, groups, listing, network, ownership, postal, profile, search, stats
 from quadro.operators import requests as R
 from quadro.plans import build
 from quadro.sources.files import output_root, write_table
@@ -157,15 +157,15 @@ def contact_peers(spark, root):
 
 
 def top_shared_addresses(spark, root):
-    return contacts.top_shared(contacts.contact_links(_reg(spark, root), ("end",)), "end", "endereco")
+    return contacts.top_shared(contacts.shared_contacts(_reg(spark, root), ("end",)), "end", "endereco")
 
 
 def top_shared_phones(spark, root):
-    return contacts.top_shared(contacts.contact_links(_reg(spark, root), ("tel",)), "tel", "telefone")
+    return contacts.top_shared(contacts.shared_contacts(_reg(spark, root), ("tel",)), "tel", "telefone")
 
 
 def top_shared_emails(spark, root):
-    return contacts.top_shared(contacts.contact_links(_reg(spark, root), ("email",)), "email", "email")
+    return contacts.top_shared(contacts.shared_contacts(_reg(spark, root), ("email",)), "email", "email")
 
 
 # ------------------------------------------------------------ listings
@@ -263,8 +263,8 @@ def attach_headquarters(spark, root):
 
 def direct_links(spark, root):
     reg = _reg(spark, root)
-    return network.direct_links(ownership.ownership_edges(reg), contacts.contact_links(reg),
-                                R.seeds(reg.acessos, R.DIRECT_LINKS))
+    seeds = R.seeds(reg.acessos, R.DIRECT_LINKS)
+    return network.direct_links(ownership.ownership_edges(reg), contacts.contact_links(reg, seeds=seeds), seeds)
 
 
 def direct_link_totals(spark, root):
@@ -324,7 +324,7 @@ def corporate_partners(spark, root):
 def economic_group_members(spark, root):
     reg = _reg(spark, root)
     seeds = _group_seeds(reg)
-    peers = contacts.contact_peers(contacts.contact_links(reg), seeds)
+    peers = contacts.contact_peers(contacts.contact_links(reg, seeds=seeds), seeds)
     return network.economic_group_members(ownership.ownership_edges(reg), peers, seeds)
 
 
@@ -366,10 +366,10 @@ def requested_profiles(spark, root):
 
 
 def profile_export_json(spark, root):
-    """Writes every profile as one JSON document (nulls kept) and returns
-    the written documents."""
-    path = profile.export_profile_json(profile.company_profile(_reg(spark, root)), output_root(spark))
-    return spark.read.schema("cnpj string, documento string").json(path)
+    """Writes every profile as one nested JSON document (nulls kept) and
+    returns the written documents."""
+    profiles = profile.company_profile(_reg(spark, root)).select("empresa", "socios")
+    return spark.read.schema(profiles.schema).json(profile.export_profile_json(profiles, output_root(spark)))
 
 
 def profile_export_flat(spark, root):
@@ -391,12 +391,12 @@ def profile_export_split(spark, root):
 
 def table_counts(spark, root):
     reg = _reg(spark, root)
-    return stats.table_counts(reg, ownership.ownership_edges(reg), contacts.contact_links(reg))
+    return stats.table_counts(reg, ownership.ownership_edges(reg), contacts.shared_contacts(reg))
 
 
 def registry_stats(spark, root):
     reg = _reg(spark, root)
-    return stats.registry_stats(reg, ownership.ownership_edges(reg), contacts.contact_links(reg))
+    return stats.registry_stats(reg, ownership.ownership_edges(reg), contacts.shared_contacts(reg))
 
 
 def accounts_by_plan(spark, root):
@@ -408,17 +408,41 @@ def load_metadata(spark, root):
     return build.load_metadata_build(spark, reg, LOAD_DATE, output_root(spark))
 
 
+def site_demography(spark, root):
+    return changes.site_demography(_reg(spark, root).sites())
+
+
+def request_report(spark, root):
+    """Daily load per route, with the requests that quotas refused."""
+    reg = _reg(spark, root)
+    decisions = usage.meter_usage(usage.metered_requests(reg.acessos), reg.usuarios)
+    return stats.request_report(reg.acessos, decisions)
+
+
+# ------------------------------------------------------------ company groups
+
+def corporate_groups(spark, root):
+    return groups.corporate_groups(_reg(spark, root))
+
+
+def final_owners(spark, root):
+    return groups.final_owners(_reg(spark, root).socios)
+
+
 # ------------------------------------------------------------ import pipeline
 
 def registry_load(spark, root):
-    counts, _ = build.registry_load(spark, _reg(spark, root), output_root(spark))
-    return counts
+    return build.registry_load(spark, _reg(spark, root), output_root(spark))
 
 
 def code_tables_load(spark, root):
     return build.code_tables_load(spark, _reg(spark, root), output_root(spark))
 
 
+def contact_keys_table(spark, root):
+    return build.contact_keys_load(spark, _reg(spark, root), output_root(spark))
+
+
 def contact_links_build(spark, root):
     return build.contact_links_build(spark, _reg(spark, root), output_root(spark))
 

@@ -135,22 +135,40 @@ def scan_latest_snapshot(spark: SparkSession, root: str, layout: str) -> DataFra
 
 
 def new_version(base: str, name: str) -> str:
-    """A fresh folder for one write of table `name`: base/name/v=<time>-<id>."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    """A fresh folder for one write of table `name`: base/name/v=<time>-<id>.
+    Later versions have greater names."""
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f".{now % 10**9:09d}"
     return f"{base.rstrip('/')}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> str:
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write `df` as a new version of table `name` under `base`; returns the path."""
     path = new_version(base, name)
-    w = df.write.mode("errorifexists").format(fmt)
+    w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
     return path
 
 
+def versions(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Paths of the completely written versions of a table, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/v=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(s.getPath().getParent().toString() for s in found or [])
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The newest complete version of a table, so a load replaces the one
+    before it. Interrupted writes are passed over."""
+    found = versions(spark, base, name)
+    if not found:
+        raise FileNotFoundError(f"no complete version of table {name} under {base}")
+    return spark.read.parquet(found[-1])
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their tables: `quadro.output.dir` if set, else the
     session's checkpoint folder (the cluster's shared storage), else the

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
+from quadro.sources.files import LAYOUTS, layout_schema
 
 # Above this many rows a code table is joined without a broadcast hint and
 # the planner decides from runtime statistics.
@@ -40,7 +41,8 @@ class Registry:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+            reader = self.spark.read.schema(layout_schema(name)) if name in LAYOUTS else self.spark.read
+            self._cache[name] = reader.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
         return self._cache[name]
 
     @property

@@ -261,6 +261,7 @@ def test_company_profile(spark, root):
     for r in brute.read(root, "socios").itertuples():
         if r.cnpj_basico in hq:
             partners.setdefault(hq[r.cnpj_basico], []).append((
+                hq[r.cnpj_basico],
                 _enum(r.identificador_de_socio, vocab.PARTNER_TYPE), r.nome_socio, mask(r.cnpj_cpf_socio),
                 _label(r.qualificacao_socio, q), r.data_entrada_sociedade, _label(r.pais, pais),
                 mask(r.representante_legal), r.nome_representante, _label(r.qualificacao_representante_legal, q),
