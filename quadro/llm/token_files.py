@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,70 +27,84 @@ from quadro.llm.words import slices
 from quadro.sources.scratch import fresh_path, save
 
 END_ID = 2
-FILE_TOKENS = 8_000_000    # a file is closed at the first document that reaches this
+FILE_TOKENS = 8_000_000    # a file is closed once it holds this many
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 class Encoder:
-    """Encodes with a byte-level BPE tokenizer, remembering frequent words.
+    """Encodes with a byte-level BPE tokenizer, remembering words.
 
     Such a tokenizer never merges across the start of a word or a line, so a
-    text of plain lines with single spaces equals the sum of its words. New
-    words are encoded together in one call and told apart by the space that
-    only the first token of each can hold. Any other text is encoded in one
-    go. Strings that name special tokens are ordinary text."""
+    text of plain lines with single spaces equals the sum of its words. Each
+    distinct word is looked up once per call and its ids are copied to all its
+    places. New words are encoded together and told apart by the space or line
+    break that only the first token of each can hold. Any other text is
+    encoded in one go. Strings that name special tokens are ordinary text."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.line_end = self._encode("\n").tobytes()
-        self.known: dict[str, bytes] = {}
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.line_end = self._encode("\n")
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words: their numbers, and where the ids of each begin in `tokens`."""
+        self.known = {"\n": 0}
+        self.tokens, self.begin = self.line_end, np.array([0, len(self.line_end)])
 
     def _encode(self, text: str) -> np.ndarray:
         # The batch call skips character offsets, which nothing here needs.
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        ids = self._encode(" " + " ".join(words))
-        starts = np.flatnonzero(self.spaced[ids]).tolist() + [len(ids)]
-        data = ids.tobytes()
-        self.known.update(zip(words, (data[4 * a:4 * b] for a, b in zip(starts, starts[1:]))))
-
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers; NULL has none."""
-        split: list[list[list[str]] | None] = []
-        for text in texts:
-            lines = (text or "").split("\n")
-            plain = all(x and x.isprintable() and x[0] != " " and x[-1] != " " and "  " not in x for x in lines)
-            split.append([x.split(" ") for x in lines] if plain else None)
+        """Adds words; one that opens a line has the line break before it."""
+        opening = [w for w in words if w[0] == "\n"]
+        inner = [w for w in words if w[0] != "\n"]
+        for group, text in ((opening, "".join(opening)), (inner, " " + " ".join(inner))):
+            if group:
+                ids = self._encode(text)
+                starts = np.flatnonzero(ids == self.line_end[0] if group is opening else self.opens_word[ids])
+                self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
+                self.begin = np.concatenate([self.begin, len(self.tokens) + np.append(starts[1:], len(ids))])
+                self.tokens = np.concatenate([self.tokens, ids])
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and where those of each text
+        end; NULL has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring_regex(texts, _IRREGULAR)
+        first, none = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
+        lines = pc.replace_substring(pc.if_else(whole, none, texts), "\n", " \n")
+        words = pc.split_pattern(pc.binary_join_element_wise(first, lines, none), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = {w for lines in split if lines for line in lines for w in line[1:]}
-        if new := [w for w in words if w not in self.known]:
+            self._forget()
+        if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
-        # The first words of lines have no space before them.
-        heads = [line[0] for lines in split if lines for line in lines]
-        first = iter(self._heads(heads))
-        out = []
-        for text, lines in zip(texts, split):
-            if lines is None:
-                out.append(self._encode(text or "").tobytes())
-            else:
-                out.append(self.line_end.join(next(first) + b"".join(map(self.known.__getitem__, line[1:])) for line in lines))
-        return out
-
-    def _heads(self, words: list[str]) -> list[bytes]:
-        """Ids of words at the start of lines, encoded as lines of one text."""
-        if not words:
-            return []
-        ids = self._encode("\n".join(words))
-        ends = np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0]).tolist() + [len(ids)]
-        data = ids.tobytes()
-        return [data[4 * (a + 1):4 * b] for a, b in zip([-1, *ends], ends)]
+        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        begin, size = self.begin[word], self.begin[word + 1] - self.begin[word]
+        bounds = np.asarray(words.offsets) - words.offsets[0].as_py()
+        # No line break stands before the first word of a text.
+        begin[bounds[:-1]] += 1
+        size[bounds[:-1]] -= 1
+        end = np.cumsum(size)
+        tokens = self.tokens[np.repeat(begin - end + size, size) + np.arange(size.sum())]
+        ends = np.concatenate([[0], end])[bounds[1:]]
+        if pc.any(whole).as_py():
+            parts = np.split(tokens, ends[:-1])
+            for i in np.flatnonzero(whole):
+                parts[i] = self._encode(texts[int(i)].as_py())
+            tokens, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
+        return tokens, ends
+
+
+#: Empty lines, spaces that are not single between two words, and white space or control characters of other kinds.
+_IRREGULAR = r"^ | $|  |\n | \n|\n\n|^\n|\n$|[^\PZ ]|[^\PC\n]"
 
 
 @lru_cache(maxsize=1)
@@ -115,30 +130,31 @@ def write_tokens(documents: DataFrame, tokenizer: str, folder: str, end_id: int
     the order of their contents. NULL texts count as empty; rows without
     doc_id are left out. Other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
-        ids: list[int] = []
-        ends: list[int] = []
-        tokens = bytearray()
+        ids: list[np.ndarray] = []
+        ends: list[np.ndarray] = []
+        tokens: list[np.ndarray] = []
+        total = 0
 
         def close() -> pa.RecordBatch:
-            nonlocal number
+            nonlocal number, total
             name = f"tokens-{part:06d}-{number:06d}.wm"
-            _write(f"{folder}/{name}", wavelet.to_bytes(np.frombuffer(bytes(tokens), "<u4"), np.array(ids), np.array(ends)))
-            row = pa.record_batch([[name], [len(ids)], [ends[-1]]], ["file", "documents", "tokens"])
-            number += 1
+            doc_ids = np.concatenate(ids)
+            _write(f"{folder}/{name}", wavelet.to_bytes(np.concatenate(tokens), doc_ids, np.concatenate(ends)))
+            row = pa.record_batch([[name], [len(doc_ids)], [total]], ["file", "documents", "tokens"])
+            number, total = number + 1, 0
             ids.clear(), ends.clear(), tokens.clear()
             return row
 
         for batch in batches:
             for lo, hi in slices(batch.column(1)):
-                piece = batch.slice(lo, hi - lo)
-                for doc_id, encoded in zip(piece.column(0).to_pylist(), encoder(tokenizer).ids(piece.column(1).to_pylist())):
-                    tokens += encoded + end
-                    ids.append(doc_id)
-                    ends.append(len(tokens) // 4)
-                    if ends[-1] >= FILE_TOKENS:
-                        yield close()
+                encoded, at = encoder(tokenizer).ids(batch.column(1).slice(lo, hi - lo))
+                ids.append(batch.column(0).slice(lo, hi - lo).to_numpy())
+                tokens.append(np.insert(encoded, at, end_id))
+                ends.append(total + at + np.arange(1, hi - lo + 1))
+                total += len(tokens[-1])
+                if total >= FILE_TOKENS:
+                    yield close()
         if ids:
             yield close()
 

@@ -6,13 +6,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quadro.llm import token_files, wavelet
 
 TEXTS = ["", "a", "\n", "\n\n b", "a  b", "x \n y", "don't we're 12's", " lead", "trail ", "tab\ty", "é ñ 中文 字", "a\n\nb\nc d",
-         "q <|endoftext|> z", "one two two two\nthree", None, "long " * 3000]
+         "q <|endoftext|> z", "no\u00a0break", "next\u0085line", "zero\u200bwidth\nx", "one two two two\nthree", None, "long " * 3000]
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +29,9 @@ def plain(path, text):
 
 def test_encoder_equals_the_tokenizer(path):
     encoder = token_files.Encoder(path)
-    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.ids(TEXTS)]
-    assert got == [plain(path, t) for t in TEXTS]
-    assert encoder.ids([]) == []
+    for texts in (TEXTS, TEXTS[::-1], ["one\ntwo three", "three one"], []):
+        tokens, ends = encoder.ids(pa.array(texts, pa.string()))
+        assert [p.tolist() for p in np.split(tokens, ends)[:-1]] == [plain(path, t) for t in texts]
 
 
 def test_round_trip_through_files(spark, path, monkeypatch):
