@@ -1,40 +1,51 @@
 """Site listings by state, municipality and activity, answered for every
 logged request at once.
 
-Each listing is an equi-join between the probe table and the sites. The
-one non-equi match, a municipality name containing the typed text, runs
-against the municipality code table (a fixed dictionary, broadcast); the
-sites then join the matched codes on equality. The substring match on
-secondary-activity lists is first evaluated against the distinct list
-pieces, which are bounded by the activity code space, and joined back on
-equality.
+Every listing is an equi-join between the probe table and the sites. Texts
+that merely contain a probe are found by equality too: the distinct
+municipality names and activity codes are few and short, so their substrings
+are listed and the probes looked up among them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.operators import requests as R
+from quadro.sources.scratch import save
 from quadro.sources.tables import Registry
 
 # LIKE escape character that a typed value never holds, so only '%' and '_'
 # act as wildcards and no input can make the pattern invalid.
 _NO_ESCAPE = "\u0001"
+_SPECIAL = "[,%_]"
 
-# Most distinct typed values a LIKE match broadcasts; a substring match has
-# no equality key, so each text is tested against every broadcast value.
-LIKE_PROBES_MAX = 200_000
-
+def _like(value: str, pattern: str) -> F.Column:
+    return F.expr(f"{value} LIKE concat('%', {pattern}, '%') ESCAPE '{_NO_ESCAPE}'")
 
-def _checked_probes(probes: DataFrame) -> DataFrame:
-    """Broadcast the probe side of a LIKE match after counting it."""
-    return F.broadcast(probes) if probes.count() <= LIKE_PROBES_MAX else probes
 
+def like_matches(texts: DataFrame, probes: DataFrame) -> DataFrame:
+    """(text, probe) for the distinct `texts` (text) that are LIKE '%probe%'.
 
-def _like(value: str, pattern: str) -> F.Column:
-    return F.expr(f"{value} LIKE concat('%', {pattern}, '%') ESCAPE '{_NO_ESCAPE}'")
+    The longest run of a probe without ',', '%' or '_' must lie inside a comma
+    piece of the text, which an equality join with the substrings of the
+    distinct pieces tells. Only probes that hold such characters are then
+    matched against the texts that are left."""
+    runs = F.transform(F.split("probe", _SPECIAL), lambda r: F.struct(F.length(r).alias("size"), r.alias("run")))
+    wanted = probes.select("probe", F.array_max(runs)["run"].alias("run"))
+    pieces = texts.select("text", F.explode(F.array_distinct(F.split("text", ","))).alias("piece"))
+    size = F.length("piece")
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(
+        F.sequence(F.lit(1), size - i + 1), lambda n: F.substring(F.col("piece"), i, n))))
+    none = F.array(F.lit(""))
+    substrings = F.array_distinct(F.when(size > 0, F.concat(none, parts)).otherwise(none))
+    hits = pieces.select("piece").distinct().select("piece", F.explode(substrings).alias("run")).join(wanted, "run")
+    return (pieces.join(hits.select("piece", "probe"), "piece").select("text", "probe").distinct()
+            .filter(~F.col("probe").rlike(_SPECIAL) | _like("text", "probe")))
 
 
 def state_probes(reg: Registry) -> DataFrame:
@@ -57,12 +68,11 @@ def municipality_codes(reg: Registry, probes: DataFrame) -> DataFrame:
     """(probe, codigo): municipality codes whose upper-cased name contains
     the probe, with '%' and '_' in the probe acting as wildcards."""
     names = reg.codigos.filter(F.col("tabela") == "municipio").select(
-        "codigo", F.upper("descricao").alias("_name")).distinct()
-    names = F.broadcast(names) if reg.codes_are_small else names
-    return probes.join(names, _like("_name", "probe")).select("probe", "codigo").distinct()
+        "codigo", F.upper("descricao").alias("text")).distinct()
+    return names.join(like_matches(names.select("text").distinct(), probes), "text").select("probe", "codigo").distinct()
 
 
-def _sites(reg: Registry, *cols: str) -> DataFrame:
+def _sites(reg: Registry, *cols: str | F.Column) -> DataFrame:
     return reg.estabelecimentos.select(T.site_id().alias("cnpj"), *cols)
 
 
@@ -119,30 +129,39 @@ def by_municipality_primary(reg: Registry) -> DataFrame:
             .select("nome_probe", "cnae_probe", "cnpj").distinct())
 
 
-def _contains_matches(rows: DataFrame, probes: DataFrame, text: str = "cnae_fiscal_secundaria") -> DataFrame:
-    """`rows` with each `cnae_probe` whose text is LIKE '%probe%'. A probe
-    without ',', '%' or '_' can only match inside one comma piece, so it is
-    matched against the distinct pieces (bounded by the activity code
-    space) and joined back on equality; other probes are matched against
-    whole texts."""
-    plain = _checked_probes(probes.filter(~F.col("cnae_probe").rlike("[,%_]")))
-    wild = _checked_probes(probes.filter(F.col("cnae_probe").rlike("[,%_]")))
-    pieces = rows.withColumn("piece", F.explode(F.array_distinct(F.split(text, ","))))
-    piece_hits = pieces.select("piece").distinct().join(plain, _like("piece", "cnae_probe"))
-    a = pieces.join(piece_hits, "piece").drop("piece")
-    b = rows.join(wild, _like(text, "cnae_probe"))
-    return a.unionByName(b)
-
-
 def by_municipality_secondary(reg: Registry) -> DataFrame:
     codes = municipality_codes(reg, name_probes(reg)).withColumnRenamed("probe", "nome_probe")
-    c = secondary_probes(reg).withColumnRenamed("probe", "cnae_probe")
-    rows = (_sites(reg, "municipio", "cnae_fiscal_secundaria")
-            .join(codes.select("codigo").distinct(), F.col("municipio") == F.col("codigo"), "left_semi")
-            .distinct())
-    hits = _contains_matches(rows, c)
-    return (hits.join(codes, hits.municipio == codes.codigo)
-            .select("nome_probe", "cnae_probe", "cnpj").distinct())
+    rows = (_sites(reg, "municipio", F.col("cnae_fiscal_secundaria").alias("text"))
+            .join(codes.select("codigo").distinct(), F.col("municipio") == F.col("codigo"), "left_semi"))
+    # Many sites share the empty text. Stored matches let the planner see the
+    # sizes and broadcast them, or split that text's rows.
+    hits = save(like_matches(rows.select("text").distinct(), secondary_probes(reg)), "activity_matches")
+    return (rows.join(hits.withColumnRenamed("probe", "cnae_probe"), "text")
+            .join(codes, F.col("municipio") == F.col("codigo")).select("nome_probe", "cnae_probe", "cnpj").distinct())
+
+
+def all_listings(reg: Registry) -> DataFrame:
+    """(rota, probe, cnpj) of all four one-key listings."""
+    kinds = {"uf": by_state, "municipio": by_municipality, "cnae_principal": by_primary_activity,
+             "cnae_secundaria": by_secondary_activity}
+    return reduce(DataFrame.unionByName, [
+        find(reg).select(F.lit(name).alias("rota"), "probe", "cnpj") for name, find in kinds.items()])
+
+
+def with_position(listing: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds `position`, a row's place from 1 among those of its key by `order`.
+
+    One key may hold a large part of all rows, so rows are dealt by ranges of
+    (key, order) and numbered inside each range; the counts of earlier ranges
+    are then added."""
+    by = [*keys, order]
+    ranges = save(listing.repartitionByRange(*by).withColumn("_range", F.spark_partition_id()), "listing_ranges")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranges.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"))
+              .select(*keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
+    return (ranges.withColumn("_n", inside).join(before, [*keys, "_range"])
+            .withColumn("position", F.col("_before") + F.col("_n")).drop("_range", "_before", "_n"))
 
 
 def cap_per_key(df: DataFrame, keys: list[str], order: list, n: int, position: str | None = None) -> DataFrame:

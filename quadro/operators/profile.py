@@ -117,11 +117,12 @@ TAX_FIELDS = ["opcao_simples", "data_opcao_simples", "data_exclusao_simples", "o
               "data_opcao_mei", "data_exclusao_mei"]
 
 
-def company_profile(reg: Registry, seeds: DataFrame | None = None) -> DataFrame:
+def company_profile(reg: Registry, seeds: DataFrame | None = None, repeats: bool = True) -> DataFrame:
     """(cnpj, empresa struct of 43 fields, socios array of 11-field structs)
     for every site row, or for the sites whose id is in `seeds` (column
-    `seed`). An unknown id gives no row."""
-    sites = reg.sites()
+    `seed`). An unknown id gives no row. Without `repeats` only the smallest
+    row of each site counts."""
+    sites = reg.sites() if repeats else one_per_root(reg.sites(), "cnpj")
     if seeds is not None:
         sites = sites.join(seeds.select(F.col("seed").alias("cnpj")).distinct(), "cnpj", "left_semi")
     companies = one_per_root(reg.empresas.select(

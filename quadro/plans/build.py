@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
-from quadro.operators import changes, contacts, ownership, search, stats
+from quadro.operators import changes, contacts, listing, ownership, profile, search, stats
 from quadro.sources.files import read_table, write_table
 from quadro.sources.tables import CODE_TABLES, Registry
 
@@ -74,6 +74,17 @@ def compare_snapshots(spark: SparkSession, old: DataFrame, new: DataFrame, out:
     return changes.site_changes(*[spark.read.schema(new.schema).parquet(p) for p in paths])
 
 
+def listing_profiles_build(spark: SparkSession, reg: Registry, out: str, page_size: int = 50) -> DataFrame:
+    """Store all pages of every logged listing with the whole profile of each
+    listed site; returns the head of every stored profile."""
+    pages = (listing.with_position(listing.all_listings(reg), ["rota", "probe"], "cnpj")
+             .withColumn("page", F.ceil(F.col("position") / page_size)))
+    write_table(pages.join(profile.company_profile(reg, repeats=False), "cnpj"), out, "listing_profiles")
+    return read_table(spark, out, "listing_profiles").select(
+        "rota", "probe", "position", "page", "cnpj", "empresa.razao_social", "empresa.situacao_cadastral",
+        "empresa.municipio", "empresa.cnae_fiscal", F.size("socios").cast("bigint").alias("socios"))
+
+
 def contact_links_build(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
     write_table(contacts.contact_links(reg), out, "link_ete")
     return read_table(spark, out, "link_ete")

@@ -212,6 +212,11 @@ def paginate_listing(spark, root):
     return listing.paginate(listing.by_state(_reg(spark, root)))
 
 
+def listing_profiles(spark, root):
+    """All pages of every logged listing, each site with its profile."""
+    return build.listing_profiles_build(spark, _reg(spark, root), output_root(spark))
+
+
 # ------------------------------------------------------------ search
 
 def _terms(reg: Registry) -> DataFrame:
