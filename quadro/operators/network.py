@@ -3,19 +3,22 @@ a whole table of seed sites at once.
 
 Per-seed caps are `row_number` windows partitioned by seed (Spark plans
 them as a group limit that is also applied before the shuffle). The
-network expansion is a breadth-first frontier loop of at most three
-rounds; the capped adjacency and each round's new frontier are
-checkpointed to the session's checkpoint folder, so the plan never grows
-with the depth.
+network expansion goes breadth-first: each round looks only at the edges of
+the nodes just reached, and a seed stops at the depth it asked for. Rounds
+are stored in the session's shared folder, so the plan never grows with the
+depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.functions.vocab import CORPORATE_ROLES
+from quadro.sources.scratch import save
 
 
 def _seed_ids(seeds: DataFrame) -> DataFrame:
@@ -66,75 +69,66 @@ def direct_link_totals(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> Da
                     F.least(F.coalesce("n_in", F.lit(0)), F.lit(cap)).cast("bigint").alias("total_entrada")))
 
 
-def capped_adjacency(edges: DataFrame, fanout: int = 50) -> DataFrame:
-    """(node, other, origem, destino, tipo, direcao): for each node its first
-    `fanout` outgoing edge rows by (id2, descricao, comentario) and first
-    `fanout` incoming rows by (id1, descricao, comentario)."""
+def capped_adjacency(edges: DataFrame, fanout: int = 50, nodes: DataFrame | None = None) -> DataFrame:
+    """(node, other, origem, destino, tipo, direcao): for each node, or each
+    in `nodes` (id), its first `fanout` outgoing edge rows by (id2, descricao,
+    comentario) and first `fanout` incoming rows by (id1, descricao,
+    comentario)."""
     e = edges.filter(F.col("id1").isNotNull() & F.col("id2").isNotNull())
-    out = (e.withColumn("_r", F.row_number().over(
-        Window.partitionBy("id1").orderBy("id2", "descricao", "comentario")))
-        .filter(F.col("_r") <= fanout)
-        .select(F.col("id1").alias("node"), F.col("id2").alias("other"), F.col("id1").alias("origem"),
-                F.col("id2").alias("destino"), F.col("descricao").alias("tipo"),
-                F.lit("saida").alias("direcao")))
-    inc = (e.withColumn("_r", F.row_number().over(
-        Window.partitionBy("id2").orderBy("id1", "descricao", "comentario")))
-        .filter(F.col("_r") <= fanout)
-        .select(F.col("id2").alias("node"), F.col("id1").alias("other"), F.col("id1").alias("origem"),
-                F.col("id2").alias("destino"), F.col("descricao").alias("tipo"),
-                F.lit("entrada").alias("direcao")))
-    return out.unionByName(inc)
-
-
-def _cut(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Materialise to the session's checkpoint folder (reliable storage).
-    Without one the round stays lazy; at most three rounds keep the plan
-    bounded either way."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
-def expand(edges: DataFrame, seeds: DataFrame, depth: int = 3, fanout: int = 50):
-    """Breadth-first expansion from every seed up to `depth` hops over the
-    capped adjacency. Returns (nodes, candidates): nodes are (seed, id,
-    distance) with the shortest distance; candidates are every edge row
-    read while expanding a node at distance r < depth, with that r."""
-    spark = edges.sparkSession
-    adj = _cut(capped_adjacency(edges, fanout), spark)
-    visited = _seed_ids(seeds).select("seed", F.col("sid").alias("id"), F.lit(0).alias("distance"))
-    frontier = visited
-    candidates = None
-    for r in range(depth):
-        # A round's edge rows read only checkpointed data (frontier and
-        # adjacency), so their lineage stays short without a cut of their own.
-        step = (frontier.join(adj, frontier.id == adj.node)
-                .select("seed", "other", "origem", "destino", "tipo", "direcao", F.lit(r).alias("distance")))
-        candidates = step if candidates is None else candidates.unionByName(step)
-        new = (step.select("seed", F.col("other").alias("id")).distinct()
-               .join(visited.select("seed", "id"), ["seed", "id"], "left_anti")
-               .withColumn("distance", F.lit(r + 1)))
-        if r < depth - 1:
-            new = _cut(new, spark)
-        visited = visited.unionByName(new)
-        frontier = new
-    return visited, candidates
+
+    def side(node: str, other: str, direction: str) -> DataFrame:
+        mine = e if nodes is None else e.join(nodes, F.col(node) == F.col("id"), "left_semi")
+        return _numbered(mine, [node], [other, "descricao", "comentario"], fanout).select(
+            F.col(node).alias("node"), F.col(other).alias("other"), F.col("id1").alias("origem"),
+            F.col("id2").alias("destino"), F.col("descricao").alias("tipo"), F.lit(direction).alias("direcao"))
+
+    return side("id1", "id2", "saida").unionByName(side("id2", "id1", "entrada"))
+
+
+def expand(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Breadth-first expansion from the seed of every request (seed, nivel)
+    over the capped adjacency, up to the seed's greatest `nivel` in hops.
+    Returns (nodes, candidates): nodes are (seed, id, distance) with the
+    shortest distance; candidates are every edge row read while expanding a
+    node, with that node's distance."""
+    edges = save(edges.select("id1", "id2", "descricao", "comentario"), "edges")
+    seeds = requests.groupBy("seed").agg(F.max("nivel").alias("depth"))
+    frontier = save(seeds.select("seed", "depth", F.concat(F.lit("PJ_"), F.col("seed")).alias("id"),
+                                 F.lit(0).alias("distance")), "seeds")
+    deepest = frontier.agg(F.max("depth")).first()[0] or 1
+    visited, steps = frontier, []
+    for r in range(deepest):
+        frontier = frontier.filter(F.col("depth") > r)
+        near = capped_adjacency(edges, fanout, frontier.select("id").distinct())
+        step = save(frontier.join(near, F.col("id") == F.col("node"))
+                    .select("seed", "depth", "other", "origem", "destino", "tipo", "direcao", "distance"), "steps")
+        steps.append(step)
+        frontier = save(step.select("seed", "depth", F.col("other").alias("id")).distinct()
+                        .join(visited.select("seed", "id"), ["seed", "id"], "left_anti")
+                        .select("seed", "depth", "id", F.lit(r + 1).alias("distance")), "frontier")
+        visited = visited.unionByName(frontier)
+    return visited.drop("depth"), reduce(DataFrame.unionByName, steps).drop("depth")
+
+
+def _reached(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    return requests.join(nodes, "seed").filter(F.col("distance") <= F.col("nivel"))
+
+
+def _read_edges(requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    return requests.join(candidates, "seed").filter(F.col("distance") < F.col("nivel"))
 
 
 def network_nodes(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
     """(seed, nivel, id, distance) for each (seed, nivel) request."""
-    depth = 3
-    nodes, _ = expand(edges, requests.select("seed").distinct(), depth, fanout)
-    return (requests.join(nodes, "seed").filter(F.col("distance") <= F.col("nivel"))
-            .select("seed", F.col("nivel").cast("int"), "id", F.col("distance").cast("int")))
+    nodes, _ = expand(edges, requests, fanout)
+    return _reached(requests, nodes).select("seed", F.col("nivel").cast("int"), "id", F.col("distance").cast("int"))
 
 
 def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
     """(seed, nivel, id, origem, destino, tipo, direcao): distinct edges read
     while expanding, keeping the least (distance, direcao, tipo) per pair."""
-    _, cand = expand(edges, requests.select("seed").distinct(), 3, fanout)
-    best = (requests.join(cand, "seed").filter(F.col("distance") < F.col("nivel"))
-            .groupBy("seed", "nivel", "origem", "destino")
+    _, candidates = expand(edges, requests, fanout)
+    best = (_read_edges(requests, candidates).groupBy("seed", "nivel", "origem", "destino")
             .agg(F.min(F.struct("distance", "direcao", "tipo")).alias("b")))
     return best.select("seed", F.col("nivel").cast("int"),
                        F.concat(F.col("origem"), F.lit("->"), F.col("destino")).alias("id"),
@@ -144,11 +138,9 @@ def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> Da
 def network_totals(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
     """(seed, nivel, total_nos, total_arestas): node and distinct-edge
     totals of each network request, from one expansion."""
-    nodes, cand = expand(edges, requests.select("seed").distinct(), 3, fanout)
-    n = (requests.join(nodes, "seed").filter(F.col("distance") <= F.col("nivel"))
-         .groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_nos")))
-    e = (requests.join(cand, "seed").filter(F.col("distance") < F.col("nivel"))
-         .select("seed", "nivel", "origem", "destino").distinct()
+    nodes, candidates = expand(edges, requests, fanout)
+    n = _reached(requests, nodes).groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_nos"))
+    e = (_read_edges(requests, candidates).select("seed", "nivel", "origem", "destino").distinct()
          .groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_arestas")))
     return (n.join(e, ["seed", "nivel"], "left")
             .select("seed", F.col("nivel").cast("int"), F.col("total_nos").cast("bigint"),
