@@ -31,6 +31,7 @@ from quadro.sources.scratch import save
 PERMUTATIONS = 64      # each gives a minimum and a maximum: 128 signature values
 BAND_ROWS = 4          # 32 bands; a pair at similarity 0.8 is missed once in 20 million
 BLOCK_SHINGLES = 250_000   # shingles of the documents in one block, about
+BLOCK_DOCS = 2000      # documents in one block, about; two blocks meet in a matrix of documents by documents
 _BLOCK = 8192
 _TOKENS = 4096
 _draw = np.random.default_rng(9)
@@ -201,7 +202,8 @@ def _components(docs: DataFrame, distinct: DataFrame, size: int, percent: int) -
     family = connected_components(open_.select(F.col("doc_id").alias("src"), F.col("head").alias("dst")))
     members = save(open_.select("doc_id", "n_shingles", "component").distinct()
                    .join(family.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"), "members")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sizes = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS))
+                                          .cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = (members.join(save(sizes, "sizes"), "family").withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

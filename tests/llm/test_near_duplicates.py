@@ -68,6 +68,22 @@ def test_links_that_no_leader_has(spark):
     assert got == groups(rows, 4)
 
 
+def test_many_short_texts_meet_in_small_blocks(spark, monkeypatch):
+    """Short texts with a common beginning share buckets without being linked."""
+    compare = N._block_links
+
+    def bounded(percent, table):
+        assert table.num_rows <= 200, table.num_rows
+        return compare(percent, table)
+
+    monkeypatch.setattr(N, "BLOCK_DOCS", 50, raising=False)
+    monkeypatch.setattr(N, "_block_links", bounded)
+    rows = [(i, f"dear reader of this {i // 2 if i < 40 else i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in N.near_duplicates(df, 4).collect()}
+    assert got == groups(rows, 4)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = "a b c d e f g"
