@@ -10,9 +10,11 @@ set against the length of the text and mapped to a probability.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.llm.words import slices
+from quadro.sources.scratch import save
 
 STEM_CHARS = range(3, 13)
 TRAINING_ROWS = 8000       # labelled documents the lexicon is learned from at most
@@ -90,8 +93,9 @@ class Lexicon:
         if not len(self.automaton()):
             return 0.0
         hits = [(end - size + 1, end, weight) for end, (size, weight) in self.automaton().iter(folded)]
-        spared = [(start, end) for start, end, weight in hits if not weight]
-        return sum(w for start, end, w in hits if w and not any(a <= start and end <= b for a, b in spared))
+        spared = sorted((start, end) for start, end, weight in hits if not weight)
+        starts, reach = [a for a, _ in spared], [-1, *accumulate((b for _, b in spared), max)]
+        return sum(w for start, end, w in hits if w and reach[bisect_right(starts, start)] < end)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of each text being toxic."""
@@ -134,6 +138,17 @@ def _select(rows: list, toxic_docs: int, clean_docs: int) -> dict[str, float]:
     return kept
 
 
+def _clean_words(counts: DataFrame, entries: Iterable[str], toxic_docs: int, clean_docs: int) -> tuple[str, ...]:
+    """Whole words that begin like an entry, but that clean texts use at least
+    as often as toxic ones."""
+    stems = counts.sparkSession.createDataFrame([(s,) for s in entries], "entry string")
+    begins = F.transform(F.sequence(F.lit(STEM_CHARS.start), F.lit(STEM_CHARS.stop - 1)), lambda k: F.substring("stem", F.lit(1), k))
+    words = (counts.filter(F.col("stem").endswith(" ") & (F.col("clean") > 0)
+                           & (F.col("clean") * toxic_docs >= F.col("toxic") * clean_docs))
+             .select("stem", F.explode(begins).alias("entry")))
+    return tuple(sorted(r.stem.strip() for r in words.join(F.broadcast(stems), "entry").select("stem").distinct().collect()))
+
+
 def train(documents: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = (), rows: int = TRAINING_ROWS) -> Lexicon:
     """Learns lexicon, exceptions and curve from at most `rows` documents of
     `labels` (doc_id, toxic 0 or 1). Whole words that clean texts use although
@@ -145,12 +160,14 @@ def train(documents: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] =
     clean_docs = all_docs - toxic_docs
     if not toxic_docs or not clean_docs:
         return Lexicon({}, exceptions)
-    counts = (sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
-              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = save(sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
+                  .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
     odds = F.log((F.col("toxic") + 0.5) / (toxic_docs + 1) / ((F.col("clean") + 0.5) / (clean_docs + 1)))
     best = (counts.filter(~F.col("stem").endswith(" ") & (F.col("toxic") >= MIN_TOXIC_DOCS) & (odds >= MIN_WEIGHT))
             .orderBy(F.desc(odds * F.col("toxic")), "stem").limit(LEXICON_ENTRIES).collect())
-    lexicon = Lexicon(_select(best, toxic_docs, clean_docs), exceptions)
+    weights = _select(best, toxic_docs, clean_docs)
+    exceptions = (*exceptions, *_clean_words(counts, weights, toxic_docs, clean_docs))
+    lexicon = Lexicon(weights, exceptions)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -149,6 +149,16 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.scored_documents(docs, labels.limit(0)).count() == 402
 
 
+def test_clean_words_that_begin_like_an_entry_are_spared(spark):
+    """The marked words are made up for the test."""
+    rows = [(i, "plain words and " + ("zork" + "aeiou"[i // 4 % 5] if i % 4 == 0 else "zorkestra" if i % 100 == 1 else "calm")) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lexicon = toxicity.train(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int"))
+    hits = lambda t: lexicon.total(toxicity.fold(t))
+    assert lexicon.exceptions == ("zorkestra",)
+    assert hits("the zorkestra plays") == 0.0 < hits("you zorka") == hits("zorkestra, zorka")
+
+
 # ------------------------------------------------------------ personal data
 
 def test_patterns():
