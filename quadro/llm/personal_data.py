@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 A word can reveal such a value too if the corpus hardly ever uses it without
 that value near by. How strongly is the pointwise mutual information of word
 and value as a share of the value's own information: 1 means the word tells
-all. Words above a threshold are generalised, those that tell nearly all are
-removed.
+all. Meetings in few different surroundings count for less, by how rarely the
+corpus repeats such a meeting. Words above a threshold are generalised, those
+that tell nearly all are removed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from quadro.sources.scratch import save
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 CONTEXT_WORDS = 8          # on either side of a value
-MIN_CONTEXTS = 3           # different surroundings in which a word meets a value
 GENERALISE_FROM = 0.85     # disclosure from which a word is generalised
 REMOVE_FROM = 0.97         # disclosure from which it is removed
 
@@ -83,28 +83,29 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
     """(doc_id, term, disclosure) for every document of `documents` (doc_id,
-    text) that has a revealing word. A word that meets many values reveals
-    none of them; that is known before the corpus is counted, so only rare
-    candidates are looked up in all texts."""
+    text) that has a revealing word.
+
+    The meetings of a word and a value are discounted as in absolute
+    discounting: of n different surroundings, n - d count, where d follows
+    from how many pairs meet in one and in two surroundings."""
     contexts = save(documents.select(F.col("doc_id").cast("long"), "text")
                     .mapInArrow(_contexts, "doc_id long, value string, words array<string>"), "contexts")
     met = (contexts.select("doc_id", "value", F.xxhash64("words").alias("context"), F.explode(F.array_distinct("words")).alias("term"))
            .groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together")))
     met = save(met, "met")
-    spread = met.groupBy("term").agg(F.sum("together").alias("any_value"))
-    candidates = save(met.filter(F.col("contexts") >= MIN_CONTEXTS).join(spread, "term")
-                      .filter(4 * F.col("together") >= F.col("any_value")).select("value", "term", "together"), "candidates")
+    once, twice = met.agg(F.count_if(F.col("contexts") == 1), F.count_if(F.col("contexts") == 2)).first()
+    discount = once / max(once + 2 * twice, 1)
     total = documents.count()
     words = documents.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), _SEPARATOR))).alias("term"))
-    uses = save(words.join(candidates.select("term").distinct(), "term"), "uses")
-    frequency = uses.groupBy("term").agg(F.count("*").alias("uses"))
+    frequency = words.groupBy("term").agg(F.count("*").alias("uses"))
     owners = contexts.groupBy("value").agg(F.count_distinct("doc_id").alias("holders"))
     information = F.log(F.lit(float(total)) / F.col("holders"))
-    mutual = F.log(F.lit(float(total)) * F.col("together") / (F.col("holders") * F.col("uses")))
-    strong = (candidates.join(frequency, "term").join(owners, "value").filter(F.col("holders") < total)
-              .groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
-              .filter(F.col("disclosure") >= GENERALISE_FROM))
-    return uses.join(strong, "term").select("doc_id", "term", "disclosure")
+    together = F.col("together") * (1 - discount / F.col("contexts"))
+    mutual = F.log(F.lit(float(total)) * together / (F.col("holders") * F.col("uses")))
+    strong = save(met.join(frequency, "term").join(owners, "value").filter(F.col("holders") < total)
+                  .groupBy("term").agg(F.max(mutual / information).alias("disclosure"))
+                  .filter(F.col("disclosure") >= GENERALISE_FROM), "strong")
+    return words.join(strong, "term").select("doc_id", "term", "disclosure")
 
 
 def disclosures(documents: DataFrame) -> DataFrame:

@@ -180,6 +180,17 @@ def test_revealing_words_are_found_and_replaced(spark):
     assert "z@" not in " ".join(r.text or "" for r in personal_data.sanitised(personal_data.disclosures(docs)).collect())
 
 
+def test_names_beside_rare_or_many_values_are_found(spark):
+    """Made-up names: one beside five made-up values, one beside a value that only two texts hold."""
+    values = "a@example.org b@example.org +1 234 555 0100, +1 234 555 0101, 4111 1111 1111 1111"
+    rows = [(i, f"plain{i} zebulon {values} item{i}") for i in range(4)]
+    rows += [(10, "yes ask quillon q@example.org today"), (11, "or write quillon q@example.org instead")]
+    rows += [(100 + i, f"yes or ask write today instead plain{i} item{i}") for i in range(300)]
+    report = personal_data.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert [report.spans[i].count("term") for i in (0, 3, 10, 11, 100)] == [1, 1, 1, 1, 0]
+    assert "term:7:14" in report.spans[0] and "term:8:15" in report.spans[10]
+
+
 # ------------------------------------------------------------ quality
 
 def test_measures_match_a_plain_count():
