@@ -6,20 +6,20 @@ Windows of template tokens are joined by hash with the benchmark's, and the
 values behind the placeholders must correspond: where the benchmark repeats a
 value, the document must repeat its own.
 
-The benchmark is indexed at every position and documents at every fourth one,
-which still finds each common passage of at least `WINDOW + STRIDE - 1`
-tokens with a quarter of the hashing.
+A word put in or left out splits a passage into pieces at different offsets.
+Pieces whose values agree are joined before their windows are counted. Texts
+shorter than a window are one window of their own length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.sources.scratch import save
 
 WINDOW = 8
-STRIDE = 4
+MIN_WORDS = 4              # words besides placeholders that let a text shorter than a window match with other values
 MIN_SHARE = 0.5            # of a benchmark text's windows that a document must hold
 BROADCAST_WINDOWS = 2_000_000
 
@@ -33,7 +33,7 @@ _UNIT = "(?:" + "|".join(UNITS) + ")"
 _SLOTS = (
     (rf"(?i)(?<![\p{{L}}0-9]){_NUMBER}(\s?){_UNIT}(?![\p{{L}}0-9])", "\u0001$1\u0002"),
     (_NUMBER, "\u0001"),
-    (r"(?<=[\p{Ll}0-9\u0001\u0002,;:]\x20)\p{Lu}\p{L}*", "\u0003"),
+    (r"(?<=[\p{Ll}0-9\u0001\u0002,;:]\x20)\p{Lu}\p{L}*|(?<![\p{L}\p{M}0-9])\p{Lu}(?:\p{Ll}\p{L}*)?(?!\p{L})", "\u0003"),
 )
 _PUNCTUATION = r"[^\p{L}\p{M}0-9\s\u0001-\u0003]+"
 
@@ -49,14 +49,44 @@ def with_templates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("raw", clean[0]).withColumn("template", clean[1])
 
 
-def _windows(texts: DataFrame, keys: list[str], stride: int) -> DataFrame:
-    """One row per window: its keys, position, hash and raw tokens."""
-    last = F.size("template") - WINDOW
-    at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    window = F.transform(at, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("template", i + 1, WINDOW)).alias("hash"),
-        F.slice("raw", i + 1, WINDOW).alias("values"), F.slice("template", i + 1, WINDOW).alias("tokens")))
-    return texts.select(*keys, F.explode(window).alias("w")).select(*keys, "w.*")
+def _windows(width: Column | int) -> Column:
+    """Position and hash of every window of `width` template tokens."""
+    last = F.size("template") - width
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice("codes", i + 1, width)).alias("hash"))))
+
+
+def _with_codes(texts: DataFrame) -> DataFrame:
+    return with_templates(texts).withColumn("codes", F.transform("template", lambda t: F.xxhash64(t)))
+
+
+def _slots(width: Column) -> Column:
+    """The values behind the placeholders of a window: the benchmark's, the
+    document's, and the latter with the names next to it, as in "Mary Ann"."""
+    def slot(j: Column) -> Column:
+        at = F.col("at") + j
+        named = lambda i: F.get("template", i).startswith("\u0003")
+        beside = [F.when(named(at) & named(i), F.get("raw", i)) for i in (at - 1, at + 1)]
+        return F.struct(F.get("item_values", j).alias("theirs"), F.get("raw", at).alias("ours"),
+                        F.array_compact(F.array(F.get("raw", at), *beside)).alias("name"))
+
+    return F.transform(F.filter(F.sequence(F.lit(0), width - 1), lambda j: F.get("slot", j)), slot)
+
+
+def _consistent(slots: Column) -> Column:
+    """Whether each value of the benchmark has one counterpart."""
+    return F.forall(slots, lambda p: F.size(F.aggregate(
+        F.filter(slots, lambda q: q["theirs"] == p["theirs"]), p["name"], lambda name, q: F.array_intersect(name, q["name"]))) > 0)
+
+
+def _joined(seed: Column) -> Column:
+    """A piece with all others that agree with it, nearest first."""
+    others = F.array_sort(F.transform("pieces", lambda q: F.struct(
+        F.abs(q["offset"] - seed["offset"]).alias("distance"), q["found"].alias("found"), q["slots"].alias("slots"))))
+    return F.aggregate(others, F.struct(seed["found"].alias("found"), seed["slots"].alias("slots")), lambda acc, q: F.when(
+        _consistent(F.array_union(acc["slots"], q["slots"])),
+        F.struct(F.array_union(acc["found"], q["found"]).alias("found"), F.array_union(acc["slots"], q["slots"]).alias("slots")))
+        .otherwise(acc))
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,29 +94,43 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     text, with the share of its windows found and whether every value is the
     benchmark's own.
 
-    `documents` has doc_id and text, `benchmark` item_id and text. Texts that
-    are NULL or shorter than a window match nothing. Repeated rows count
-    once. Other columns are ignored."""
-    items = with_templates(benchmark.select("item_id", "text").distinct())
-    index = save(_windows(items, ["item_id"], 1)
-                 .select("item_id", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"),
-                         F.transform("tokens", lambda t: t.rlike("[\u0001-\u0003]")).alias("slot"))
-                 .withColumn("windows", F.count("*").over(Window.partitionBy("item_id"))), "benchmark_windows")
+    `documents` has doc_id and text, `benchmark` item_id and text. Texts
+    without words match nothing. Repeated rows count once. Other columns are
+    ignored."""
+    width = F.least(F.size("template"), F.lit(WINDOW))
+    items = (_with_codes(benchmark.select("item_id", "text").distinct()).filter(F.array_join("raw", "") != "")
+             .withColumn("width", width))
+    # A capitalised word that the same text also writes in lower case is no name.
+    index = save(items.select("item_id", "width", "raw", "template", (F.size("template") - F.col("width") + 1).alias("windows"),
+                              F.explode(_windows(F.col("width"))).alias("w"))
+                 .select("item_id", "width", "windows", "w.hash", F.col("w.at").alias("item_at"),
+                         F.slice("raw", F.col("w.at") + 1, F.col("width")).alias("item_values"),
+                         F.transform(F.slice("template", F.col("w.at") + 1, F.col("width")), lambda t: t.rlike("[\u0001-\u0003]")).alias("slot"),
+                         F.array_intersect("raw", "template").alias("ordinary")), "benchmark_windows")
     small = index.count() <= BROADCAST_WINDOWS
-    found = _windows(with_templates(documents.select("doc_id", "text")), ["doc_id"], STRIDE)
-    hits = found.join(F.broadcast(index) if small else index, "hash")
-
-    pairs = F.transform(F.filter(F.arrays_zip("slot", "item_values", "values"), lambda p: p["slot"]),
-                        lambda p: F.struct(p["item_values"].alias("theirs"), p["values"].alias("ours")))
-    passages = (hits.withColumn("slots", pairs)
-                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-                .agg(F.count_distinct("at").alias("found"), F.first("windows").alias("windows"),
-                     F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["theirs"])))
-    same = F.forall("slots", lambda p: p["theirs"] == p["ours"])
-    share = F.least(F.lit(1.0), F.col("found") * STRIDE / F.col("windows"))
-    return (passages.filter(consistent & (share >= MIN_SHARE))
-            .groupBy("doc_id", "item_id").agg(F.max(share).alias("share"), F.max(same).alias("exact")))
+    widths = sorted({WINDOW, *(r.width for r in index.select("width").distinct().collect())})
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    windows = F.concat(*[F.coalesce(_windows(F.lit(w)), F.array()) for w in widths])
+    found = _with_codes(keyed).select("doc_id", "key", F.explode(windows).alias("w")).select("doc_id", "key", "w.*")
+    hits = save(found.join(F.broadcast(index) if small else index, "hash"), "hits")
+    texts = with_templates(keyed.join(hits.select("key").distinct(), "key", "left_semi").select("key", "text").dropDuplicates(["key"]))
+
+    same = lambda slots: F.forall(slots, lambda p: p["theirs"] == p["ours"])
+    words = F.size(F.filter("slot", lambda s: ~s))
+    pieces = (hits.join(texts, "key").withColumn("slots", _slots(F.col("width")))
+              .filter(F.forall("slots", lambda p: (p["theirs"] == p["ours"]) | ~F.array_contains("ordinary", p["theirs"])))
+              .filter((F.col("width") == WINDOW) | (words >= MIN_WORDS) | same(F.col("slots")))
+              .groupBy("doc_id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
+              .agg(F.collect_set("item_at").alias("found"), F.first("windows").alias("windows"),
+                   F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+              .filter(_consistent(F.col("slots"))))
+    share = lambda found: F.size(found) / F.col("windows")
+    passages = (pieces.groupBy("doc_id", "key", "item_id")
+                .agg(F.collect_list(F.struct("offset", "found", "slots")).alias("pieces"), F.first("windows").alias("windows"))
+                .filter(share(F.array_distinct(F.flatten("pieces.found"))) >= MIN_SHARE)
+                .select("doc_id", "item_id", "windows", F.explode(F.transform("pieces", _joined)).alias("p")))
+    return (passages.filter(share(F.col("p.found")) >= MIN_SHARE)
+            .groupBy("doc_id", "item_id").agg(F.max(share(F.col("p.found"))).alias("share"), F.max(same(F.col("p.slots"))).alias("exact")))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -111,6 +111,21 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_names_inserted_words_and_short_questions(spark):
+    tom = "Tom has 5 red apples. Tom buys 3 more apples. Tom then eats 2 apples. How many apples does Tom have left?"
+    long = ("yesterday the old baker made twenty round loaves for his shop and sold all but seven of them before the "
+            "clock struck noon again")
+    eight = "which large river runs through the old capital"
+    short = "who wrote the first novel"
+    anna = ("every morning Anna walks along the river to her school where she learns to read and write and count until "
+            "the bell rings and then the other children and Anna walk all the way back home past the mill")
+    items = spark.createDataFrame(list(enumerate([tom, long, eight, short, anna])), "item_id long, text string")
+    rows = [(0, tom.replace("Tom", "Mary")), (1, long.replace("his shop", "his small shop")), (4, anna.replace("Anna", "Mary Ann"))]
+    rows += [(10 + i, "so " * i + eight + " then") for i in range(4)] + [(20, "tell me " + short + " ever"), (30, "who wrote the second novel")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert got == {(0, 0), (1, 1), (4, 4), (10, 2), (11, 2), (12, 2), (13, 2), (20, 3)}
+
+
 # ------------------------------------------------------------ URLs
 
 def test_page_verdicts(spark):
