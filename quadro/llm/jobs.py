@@ -1,5 +1,5 @@
-"""Ready-to-run jobs over a folder with the tables documents, pages, labels
-and benchmark, each with its production parameters.
+"""Ready-to-run jobs over a folder with the tables documents, pages, labels,
+benchmark and embeddings, each with its production parameters.
 
 Every function takes a SparkSession and the folder and returns a DataFrame.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadro.llm import (decontamination, language_model, mixing, near_duplicates, personal_data, quality, sharding,
-                        token_files, toxicity, url_filters)
+                        token_files, toxicity, url_filters, warc, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,6 +67,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mixed_documents(_table(spark, folder, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's first 16 principal components."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"), components=16)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Web archives of all pages, as read back from them."""
+    return warc.archived_pages(_table(spark, folder, "pages"))
+
+
 # ------------------------------------------------- stages over documents
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
