@@ -12,12 +12,14 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.operators import changes, contacts, listing, ownership, profile, search, stats
-from quadro.sources.files import read_table, write_table
+from quadro.sources import archives
+from quadro.sources.files import latest_snapshot, read_table, write_measured, write_table
+from quadro.sources.scratch import save
 from quadro.sources.tables import CODE_TABLES, Registry
 
 
@@ -36,27 +38,52 @@ def loaded_frames(reg: Registry) -> dict[str, DataFrame]:
             "simples": reg.simples}
 
 
-def _counts(spark: SparkSession, out: str, names: tuple[str, ...], label: str) -> DataFrame:
-    """Rows of each table's newest version, as (label, rows)."""
-    counts = [read_table(spark, out, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows")
-              for n in names]
-    return reduce(DataFrame.unionByName, counts)
+def characters(columns: list[str]) -> Column:
+    """Sum of the characters in the text columns."""
+    return F.sum(reduce(Column.__add__, [F.char_length(F.coalesce(c, F.lit(""))).cast("bigint") for c in columns]))
+
+
+def _store(frames: dict[str, DataFrame], out: str) -> list[tuple[str, int, int]]:
+    """Write loaded tables, replacing those of an earlier load; returns name,
+    rows and characters of the published fields of each, counted on the way."""
+    stored = []
+    for name, frame in frames.items():
+        published = [c for c in archives.table_columns(name) if c in frame.columns]
+        seen = write_measured(frame, out, name, rows=F.count(F.lit(1)), characters=characters(published))
+        stored.append((name, seen["rows"], seen["characters"]))
+    return stored
+
+
+def code_frames(reg: Registry) -> dict[str, DataFrame]:
+    """One lookup table (codigo, descricao) per code table, rows kept as they are."""
+    return {name: reg.codigos.filter(F.col("tabela") == name).select("codigo", "descricao") for name in CODE_TABLES}
 
 
 def registry_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
     """Write the four loaded tables, replacing those of an earlier load;
-    returns (table_name, rows) read back by name."""
-    for name, frame in loaded_frames(reg).items():
-        write_table(frame, out, name)
-    return _counts(spark, out, REGISTRY_TABLES, "table_name")
+    returns (table_name, rows)."""
+    return spark.createDataFrame([s[:2] for s in _store(loaded_frames(reg), out)], "table_name string, rows bigint")
 
 
 def code_tables_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:
-    """Write one lookup table (codigo, descricao) per code table, rows kept
-    as they are; returns (tabela, rows) of those that hold rows."""
-    for name in CODE_TABLES:
-        write_table(reg.codigos.filter(F.col("tabela") == name).select("codigo", "descricao"), out, name)
-    return _counts(spark, out, CODE_TABLES, "tabela").filter(F.col("rows") > 0)
+    """Write the six code tables, replacing those of an earlier load; returns
+    (tabela, rows) of those that hold rows."""
+    return spark.createDataFrame([s[:2] for s in _store(code_frames(reg), out) if s[1]], "tabela string, rows bigint")
+
+
+def published_import(spark: SparkSession, root: str, out: str, encoding: str = archives.PUBLISHED_ENCODING) -> DataFrame:
+    """Import the newest snapshot of published ZIP archives under `root`:
+    (table_name, rows, caracteres) of the four loaded tables and six code
+    tables, which replace those of an earlier import.
+
+    caracteres counts the text of all published fields but the capital, which
+    is stored as a number. Extracts are unpacked once, into stored tables that
+    later steps read in parallel. Warns unless the snapshot is complete."""
+    members = archives.archive_members(spark, latest_snapshot(spark, root))
+    tables = {name: save(archives.scan_members(members, name, encoding), name) for name in REGISTRY_TABLES}
+    reg = Registry.from_frames(spark, tables)
+    codes = {name: archives.scan_members(members, name, encoding) for name in CODE_TABLES}
+    return spark.createDataFrame(_store(loaded_frames(reg) | codes, out), "table_name string, rows bigint, caracteres bigint")
 
 
 def contact_keys_load(spark: SparkSession, reg: Registry, out: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""File sources and sinks: registry CSV shards, ZIP archives, snapshot
-folders, and versioned Parquet outputs.
+"""File sources and sinks: registry CSV shards, snapshot folders, and versioned
+Parquet outputs. Published ZIP archives are read by `archives`.
 
 Writes never delete: every run writes a new version folder, so a rerun
 replaces what readers see (they read the newest version) without touching
@@ -8,16 +8,10 @@ files an earlier run made.
 
 from __future__ import annotations
 
-import io
-import re
 import time
 import uuid
-import warnings
-import zipfile
 
-import pandas as pd
-import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,50 +59,6 @@ def scan_code_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return scan_registry_csv(spark, path, "codes", FILE_PATTERNS[name])
 
 
-def _archive_member_reader(layout_cols: list[str], member_glob: str | None):
-    import fnmatch
-
-    def read(batches):
-        for pdf in batches:
-            for path in pdf["path"]:
-                if path.startswith("file:"):
-                    fs, inner = pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-                else:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_file(inner) as handle, zipfile.ZipFile(handle) as z:
-                    for name in z.namelist():
-                        if member_glob and not fnmatch.fnmatch(name, member_glob):
-                            continue
-                        with z.open(name) as raw:
-                            text = io.TextIOWrapper(raw, encoding="ISO-8859-1", newline="")
-                            for chunk in pd.read_csv(text, sep=";", header=None, names=layout_cols, dtype=str,
-                                                     keep_default_na=False, quotechar='"', doublequote=True,
-                                                     chunksize=100_000, engine="c"):
-                                yield chunk.fillna("")
-    return read
-
-
-def scan_zip_csv(spark: SparkSession, path: str, layout: str, member_glob: str | None = None,
-                 expected_archives: int | None = EXPECTED_ARCHIVES) -> DataFrame:
-    """Rows of the CSV members of every `*.zip` under `path`.
-
-    Archives are listed with the binaryFile source (paths only, so the 2 GB
-    content limit never applies), spread one per task, and each task
-    streams its members in chunks. Warns unless `expected_archives`
-    archives are found."""
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-               .option("recursiveFileLookup", "true").load(path).select("path"))
-    n = listing.count()
-    if expected_archives is not None and n != expected_archives:
-        warnings.warn(f"found {n} archives under {path}, expected {expected_archives}")
-    cols = LAYOUTS[layout]
-    schema = ", ".join(f"{c} string" for c in cols)
-    # Round-robin gives each task exactly one archive (hashing paths could
-    # put two in one task and leave another idle).
-    return (listing.repartition(max(n, 1))
-            .mapInPandas(_archive_member_reader(cols, member_glob), schema))
-
-
 def latest_snapshot(spark: SparkSession, root: str) -> str:
     """The lexically greatest folder directly under `root` whose name
     starts with '20' (files listed by Spark, the maximum taken as an
@@ -146,11 +96,24 @@ def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | N
                 fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Write `df` as a new version of table `name` under `base`; returns the path."""
     path = new_version(base, name)
+    _write(df, path, partition_by, fmt, options)
+    return path
+
+
+def write_measured(df: DataFrame, base: str, name: str, **measures: Column) -> dict[str, int]:
+    """Writes `df` as a new version of table `name` and returns the aggregates
+    `measures` over its rows, taken while they are written; 0 without rows."""
+    seen = Observation(name)
+    _write(df.observe(seen, *[m.alias(k) for k, m in measures.items()]), new_version(base, name))
+    return {k: seen.get.get(k) or 0 for k in measures}
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+           options: dict[str, str] | None = None) -> None:
     w = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    return path
 
 
 def versions(spark: SparkSession, base: str, name: str) -> list[str]:

@@ -9,6 +9,8 @@ import zipfile
 
 import pytest
 
+from quadro.plans import build
+from quadro.sources import archives
 from quadro.sources import files as S
 
 # Made-up rows: Latin-1 text, a ';' inside quotes, doubled quotes, a
@@ -39,14 +41,45 @@ def test_registry_csv_keeps_every_field(spark, scratch):
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in TRICKY)
 
 
-def test_zip_members_stream_into_rows(spark, scratch):
-    for i in range(2):
-        with zipfile.ZipFile(f"{scratch}/Empresas{i}.zip", "w") as z:
-            z.writestr(f"K3241.K03200Y0.D40608.EMPRECSV{i}", _csv_text(TRICKY).encode("ISO-8859-1"))
-    with pytest.warns(UserWarning):
-        df = S.scan_zip_csv(spark, scratch, "empresas")
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == sorted(tuple(r) for r in TRICKY * 2)
+def _land(folder, members, encoding="ISO-8859-1"):
+    """One archive per (member name, rows)."""
+    os.makedirs(folder, exist_ok=True)
+    for i, (name, rows) in enumerate(members):
+        with zipfile.ZipFile(f"{folder}/Part{i}.zip", "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr(name, _csv_text(rows).encode(encoding))
+
+
+def test_members_are_dealt_to_tables_and_read_exactly(spark, scratch):
+    rows = TRICKY + [["00000004", " edge \r\n spaces ", "\r", "'", "\\;", '""', "\t "]]
+    _land(scratch, [("K3241.K03200Y0.D40608.EMPRECSV", rows), ("K3241.K03200Y1.D40608.EMPRECSV", rows),
+                    ("K3241.K03200Y2.D40608.EMPRECSV", []), ("F.K03200$Z.D40608.PAISCSV", [["105", "BRASIL"]]),
+                    ("readme.txt", [["x"]])])
+    with pytest.warns(UserWarning, match="found 5 archives"):
+        members = archives.archive_members(spark, scratch)
+    assert {r.member for r in members.filter("tabela IS NULL").collect()} == {"readme.txt"}
+    got = archives.scan_members(members, "empresas").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows * 2))
+    assert [tuple(r) for r in archives.scan_members(members, "pais").collect()] == [("105", "BRASIL")]
+    assert archives.scan_members(members, "socios").count() == 0
+
+
+def test_import_takes_the_newest_snapshot_and_replaces_the_last(spark, scratch):
+    site = ["00000001", "0001", "91", "1", "LOJA"] + [""] * 25
+    partner = ["00000001", "2", "ANA", "***000001**", "49"] + [""] * 6
+    for month, names in (("2024-05", ["OLD", "OLDER"]), ("2024-06", ["SÃO JOÃO; \n \"X\""])):
+        _land(f"{scratch}/in/{month}", [
+            ("K.EMPRECSV", [["00000001", n, "2062", "49", "1,50", "01", ""] for n in names]), ("K.ESTABELE", [site]),
+            ("K.SOCIOCSV", [partner, partner]), ("K.SIMPLES.CSV.D40608", []), ("K.CNAECSV", [["0111301", "Arroz"]])])
+    for _ in range(2):
+        with pytest.warns(UserWarning, match="expected 37"):
+            got = build.published_import(spark, f"{scratch}/in", f"{scratch}/out").collect()
+        counts = {r.table_name: (r.rows, r.caracteres) for r in got}
+        assert len(got) == 10 and counts["empresas"] == (1, 8 + 15 + 4 + 2 + 2)
+        assert counts["estabelecimentos"] == (1, 8 + 4 + 2 + 1 + 4) and counts["socios"] == (2, 2 * 25)
+        assert counts["simples"] == (0, 0) and counts["cnae"] == (1, 12) and counts["pais"] == (0, 0)
+        company = S.read_table(spark, f"{scratch}/out", "empresas").collect()
+        assert [(r.razao_social, str(r.capital_social)) for r in company] == [('SÃO JOÃO; \n "X"', "1.50")]
+        assert {r.cnpj for r in S.read_table(spark, f"{scratch}/out", "socios").collect()} == {"00000001000191"}
 
 
 def test_latest_snapshot_is_the_greatest_dated_folder(spark, scratch):
