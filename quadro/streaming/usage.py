@@ -5,33 +5,26 @@ cost stay within the plan's limit, and a rejected request consumes
 nothing, so usage is a fold over each account's requests in (ts,
 request_id) order, not a running sum.
 
-Batch: requests are hash-partitioned by (account, period) and sorted
-within partitions, and the fold streams through each partition in Arrow
-batches (`mapInPandas`), carrying one integer of state; no group is ever
-collected into memory, and different periods of one account run in
-parallel.
-
-Stream: `applyInPandasWithState` keyed by account drops repeated and
-late requests, buffers the last two hours of an account's requests (a
-later row may still precede them in time) and decides the rest in time
-order. Decisions, and at each step the account's pending rows and quota
-state, go to an append-only Parquet sink whose checkpoint makes restarts
-exactly-once; `final_decisions` reads it back and settles the pending
-rows of the latest step with the same fold. Lateness is judged per
-account (against that account's newest earlier request), so Spark's
-global event-time watermark, which would drop rows by the newest request
-of any account, is not used.
+Batch: only the first requests of each cost can fit a quota, so those few are
+folded in order (`mapInPandas` over sorted partitions) and settle all others;
+usage is then a sum by hours. No task's work grows with an account's volume.
+
+Stream: `transformWithState` keyed by account drops repeated and late requests,
+keeps the last two hours of an account's requests waiting (a later row may
+still precede them in time) and decides the rest in time order. Decisions go to
+an append-only Parquet sink whose checkpoint makes restarts exactly-once;
+`final_decisions` adds the requests that still wait in the stream's state.
+Lateness is judged per account, against its newest earlier request. A timer on
+the event-time watermark decides what is left of a period and forgets the
+account `FORGET_AFTER` the period's end, so state follows the active accounts.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from quadro.functions.vocab import PLAN_LABELS
 
@@ -39,6 +32,8 @@ DAILY_LIMIT = 50
 MONTHLY_LIMIT = 3000
 FREE_PLAN_ROUTE = "/api/cnpj/{cnpj}"
 LATENESS_US = 2 * 3600 * 1_000_000
+FORGET_AFTER = "3 days"   # requests that arrive up to this long after others still find their account's usage
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 DECISION_SCHEMA = "request_id bigint, user_email string, accepted boolean, periodo string, uso bigint"
 
@@ -63,50 +58,67 @@ def _period(plan, ts):
 
 
 def _limit(plan, daily: int, monthly: int):
+    """The plan's quota for a period; NULL is unlimited."""
     return (F.when(plan == 0, F.lit(daily)).when(plan == 1, F.lit(monthly))
-            .when(plan == 2, F.lit(-1)))
-
+            .cast("bigint"))
 
-def _fold_partitions():
-    """Quota fold over rows sorted by (user_email, periodo, ts, request_id).
 
-    Columns: request_id, user_email, periodo, cost, lim (-1 unlimited),
-    allowed, start (usage at the period start). Built as a closure so the
-    executors receive it by value."""
+def _last_accepted():
+    """Quota fold over candidates sorted by (user_email, periodo, ts,
+    request_id): the last accepted request of each cost. Built as a closure so
+    the executors receive it by value."""
     def fold(batches):
-        key = None
-        used = 0
+        key, used, last = None, 0, {}
         for pdf in batches:
-            n = len(pdf)
-            acc = np.zeros(n, dtype=bool)
-            uso = np.zeros(n, dtype=np.int64)
-            emails = pdf["user_email"].tolist()
-            periods = pdf["periodo"].tolist()
-            costs = pdf["cost"].astype("int64").tolist()
-            lims = pdf["lim"].astype("int64").tolist()
-            allowed = pdf["allowed"].tolist()
-            starts = pdf["start"].astype("int64").tolist()
-            for i in range(n):
-                k = (emails[i], periods[i])
-                if k != key:
-                    key, used = k, starts[i]
-                c = costs[i]
-                if allowed[i] and (lims[i] < 0 or used + c <= lims[i]):
-                    used += c
-                    acc[i] = True
-                uso[i] = used
-            yield pd.DataFrame({"request_id": pdf["request_id"], "user_email": pdf["user_email"],
-                                "accepted": acc, "periodo": pdf["periodo"], "uso": uso, "ts": pdf["ts"]})
+            done = []
+            for email, period, cost, lim, start, ts, request in pdf.itertuples(index=False):
+                if (email, period) != key:
+                    done += [(*key, c, *at) for c, at in last.items()]
+                    key, used, last = (email, period), start, {}
+                if used + cost <= lim:
+                    used += cost
+                    last[cost] = (ts, request)
+            yield pd.DataFrame(done, columns=columns)
+        if key:
+            yield pd.DataFrame([(*key, c, *at) for c, at in last.items()], columns=columns)
+
+    columns = ["user_email", "periodo", "cost", "last_ts", "last_request"]
     return fold
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    """Run the fold on rows with (request_id, user_email, periodo, cost,
-    lim, allowed, start, ts); partitioned by (account, period)."""
-    prepared = (rows.repartition("user_email", "periodo")
-                .sortWithinPartitions("user_email", "periodo", "ts", "request_id")
-                .select("request_id", "user_email", "periodo", "cost", "lim", "allowed", "start", "ts"))
-    return prepared.mapInPandas(_fold_partitions(), DECISION_SCHEMA + ", ts timestamp_ntz")
+def _decide(rows: DataFrame, most: int) -> DataFrame:
+    """Decisions for rows with (request_id, user_email, periodo, cost, lim,
+    allowed, start, ts): `lim` is the period's quota (NULL: unlimited; none
+    is above `most`) and `start` the usage it begins with. Adds accepted and uso.
+
+    Usage never falls, so once a request of some cost is refused, so are all
+    later ones of that cost: at most lim / cost of each can be accepted, and
+    only those first ones are folded in order. The last accepted request of
+    each cost then decides all others. Usage is summed within hours and carried
+    from hour to hour, so a busy account spreads over many tasks."""
+    account = ["user_email", "periodo"]
+    in_order = Window.partitionBy(*account, "cost").orderBy("ts", "request_id")
+    room = F.col("lim") - F.col("start")
+    # The first filter has a fixed bound, which Spark applies before the shuffle too.
+    candidates = (rows.filter(F.col("allowed") & (F.col("cost") > 0) & (F.col("cost") <= room))
+                  .withColumn("_n", F.row_number().over(in_order)).filter(F.col("_n") <= most)
+                  .filter(F.col("_n") * F.col("cost") <= room)
+                  .repartition(*account).sortWithinPartitions(*account, "ts", "request_id")
+                  .select(*account, "cost", "lim", "start", "ts", "request_id"))
+    last = candidates.mapInPandas(_last_accepted(), "user_email string, periodo string, cost bigint, "
+                                                    "last_ts timestamp_ntz, last_request bigint")
+    in_time = F.struct("ts", "request_id") <= F.struct(F.col("last_ts").alias("ts"), F.col("last_request").alias("request_id"))
+    decided = (rows.join(last, [*account, "cost"], "left")
+               .withColumn("accepted", F.col("allowed") & (F.col("lim").isNull() | (F.col("cost") == 0) | F.coalesce(in_time, F.lit(False))))
+               .withColumn("_hour", F.floor(F.unix_seconds(F.col("ts").cast("timestamp")) / 3600)))
+    hour = [*account, "_hour"]
+    within = decided.withColumn("_used", F.sum(F.when(F.col("accepted"), F.col("cost")).otherwise(0)).over(
+        Window.partitionBy(*hour).orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = Window.partitionBy(*account).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = within.groupBy(*hour).agg(F.max("_used").alias("_total")).select(
+        *hour, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    return within.join(before, hour).select(
+        "request_id", "user_email", "accepted", "periodo", (F.col("start") + F.col("_before") + F.col("_used")).alias("uso"), "ts")
 
 
 def meter_usage(requests: DataFrame, accounts: DataFrame, daily: int = DAILY_LIMIT,
@@ -116,16 +128,15 @@ def meter_usage(requests: DataFrame, accounts: DataFrame, daily: int = DAILY_LIM
     with NULL period and usage."""
     r = _with_plan(requests, accounts)
     plan = F.col("plan")
-    r = (r.withColumn("periodo", _period(plan, F.col("ts")))
+    r = (r.withColumn("ts", F.col("ts").cast("timestamp_ntz")).withColumn("periodo", _period(plan, F.col("ts")))
          .withColumn("lim", _limit(plan, daily, monthly))
          .withColumn("allowed", F.when(plan == 0, F.col("endpoint") == FREE_PLAN_ROUTE).otherwise(F.lit(True)))
          .withColumn("start", F.lit(0).cast("bigint"))
          .withColumn("cost", F.col("cost").cast("bigint")))
-    metered = _fold(r.filter(F.col("periodo").isNotNull()))
+    metered = _decide(r.filter(F.col("periodo").isNotNull()), max(daily, monthly))
     rejected = (r.filter(F.col("periodo").isNull())
                 .select("request_id", "user_email", F.lit(False).alias("accepted"),
-                        F.lit(None).cast("string").alias("periodo"), F.lit(None).cast("bigint").alias("uso"),
-                        F.col("ts").cast("timestamp_ntz").alias("ts")))
+                        F.lit(None).cast("string").alias("periodo"), F.lit(None).cast("bigint").alias("uso"), "ts"))
     out = metered.unionByName(rejected)
     return out if keep_ts else out.drop("ts")
 
@@ -151,82 +162,80 @@ def account_usage(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-STREAM_OUT_SCHEMA = ("kind string, version bigint, request_id bigint, user_email string, accepted boolean, "
-                     "periodo string, uso bigint, ts_us bigint, cost bigint, endpoint string, plan int, "
-                     "known boolean")
-STATE_SCHEMA = "max_rid bigint, max_ts bigint, periodo string, uso bigint, version bigint, pending string"
+ACCOUNT_STATE = "newest_request bigint, newest_us bigint, periodo string, uso bigint, forget_ms bigint"
+PENDING_STATE = "request_id bigint, ts_us bigint, cost bigint, endpoint string, plan int"
 
 
-def _stateful(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_route: str = FREE_PLAN_ROUTE):
+def _metering(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_route: str = FREE_PLAN_ROUTE):
     """The per-account stream step, built as a closure (shipped by value)."""
-    def _period_of(plan, ts_us: int):
-        t = pd.Timestamp(ts_us, unit="us")
-        if plan == 0:
-            return t.strftime("%Y-%m-%d")
+    def period(plan, ts_us: int) -> tuple[str | None, int]:
+        """The quota period of a request, and its end in milliseconds."""
+        day = pd.Timestamp(ts_us, unit="us").normalize()
         if plan in (1, 2):
-            return t.strftime("%Y-%m")
-        return None
-
-    def _decide(row, periodo, uso, daily, monthly):
-        """One step of the quota fold for a pending row; returns (accepted,
-        row period, usage after, new state period, new state usage)."""
-        plan, known = row["plan"], row["known"]
-        if not row["endpoint"].startswith("/api/"):
-            return None
-        if not known or plan not in (0, 1, 2):
-            return (False, None, None, periodo, uso)
-        p = _period_of(plan, row["ts_us"])
-        if p != periodo:
-            periodo, uso = p, 0
-        lim = daily if plan == 0 else monthly if plan == 1 else -1
-        ok = (plan != 0 or row["endpoint"] == free_route) and (lim < 0 or uso + row["cost"] <= lim)
-        if ok:
-            uso += row["cost"]
-        return (ok, p, uso, periodo, uso)
-
-    def step(key, pdfs, state):
-        if state.exists:
-            max_rid, max_ts, periodo, uso, version, pending = state.get
-            pending = json.loads(pending)
-        else:
-            max_rid, max_ts, periodo, uso, version, pending = -1, None, None, 0, 0, []
-        email = key[0]
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values("request_id")
-        for r in rows.to_dict("records"):
-            rid, ts = int(r["request_id"]), int(r["ts_us"])
-            if rid <= max_rid:
-                continue
-            max_rid = rid
-            if max_ts is not None and ts < max_ts - lateness_us:
-                continue
-            max_ts = ts if max_ts is None else max(max_ts, ts)
-            pending.append({"request_id": rid, "ts_us": ts, "cost": int(r["cost"]), "endpoint": r["endpoint"],
-                            "plan": None if pd.isna(r["plan"]) else int(r["plan"]), "known": bool(r["known"])})
-        pending.sort(key=lambda x: (x["ts_us"], x["request_id"]))
-        ready = [x for x in pending if x["ts_us"] <= max_ts - lateness_us]
-        pending = [x for x in pending if x["ts_us"] > max_ts - lateness_us]
+            month = day.replace(day=1)
+            return month.strftime("%Y-%m"), (month + pd.DateOffset(months=1)).value // 10**6
+        return day.strftime("%Y-%m-%d") if plan == 0 else None, (day + pd.Timedelta(days=1)).value // 10**6
+
+    def decide(email, requests, periodo, uso):
+        """Decisions for requests in time order, and the usage they lead to."""
         out = []
-        for x in ready:
-            d = _decide(x, periodo, uso, daily, monthly)
-            if d is None:
+        for request, ts_us, cost, endpoint, plan in requests:
+            if not endpoint.startswith("/api/"):
                 continue
-            accepted, p, u, periodo, uso = d
-            out.append(("decided", None, x["request_id"], email, accepted, p, u, x["ts_us"], x["cost"],
-                        x["endpoint"], x["plan"], x["known"]))
-        version += 1
-        out.append(("marker", version, None, email, None, periodo, uso, None, None, None, None, None))
-        for x in pending:
-            out.append(("pending", version, x["request_id"], email, None, None, None, x["ts_us"], x["cost"],
-                        x["endpoint"], x["plan"], x["known"]))
-        state.update((max_rid, max_ts, periodo, uso, version, json.dumps(pending)))
-        cols = ["kind", "version", "request_id", "user_email", "accepted", "periodo", "uso", "ts_us", "cost",
-                "endpoint", "plan", "known"]
-        df = pd.DataFrame(out, columns=cols)
-        for c in ("version", "request_id", "uso", "ts_us", "cost"):
-            df[c] = df[c].astype("Int64")
-        df["plan"] = df["plan"].astype("Int32")
-        yield df
-    return step
+            own, _ = period(plan, ts_us)
+            if own is None:
+                out.append((request, email, False, None, None))
+                continue
+            if own != periodo:
+                periodo, uso = own, 0
+            limit = {0: daily, 1: monthly}.get(plan, float("inf"))
+            accepted = (plan != 0 or endpoint == free_route) and uso + cost <= limit
+            uso += cost if accepted else 0
+            out.append((request, email, accepted, own, uso))
+        decisions = pd.DataFrame(out, columns=["request_id", "user_email", "accepted", "periodo", "uso"])
+        return decisions.astype({"request_id": "Int64", "uso": "Int64"}), periodo, uso
+
+    class Metering(StatefulProcessor):
+        def init(self, handle):
+            self.handle = handle
+            self.account = handle.getValueState("account", ACCOUNT_STATE)
+            self.pending = handle.getListState("pending", PENDING_STATE)
+
+        def handleInputRows(self, key, rows, timerValues):
+            newest, newest_us, periodo, uso, forget = self.account.get() if self.account.exists() else (-1, None, None, 0, None)
+            waiting = list(self.pending.get()) if self.pending.exists() else []
+            arrived = pd.concat(list(rows), ignore_index=True).sort_values("request_id")
+            columns = [arrived[c].tolist() for c in ("request_id", "ts_us", "cost", "endpoint", "plan")]
+            for request, ts_us, cost, endpoint, plan in zip(*columns):
+                if request <= newest:
+                    continue
+                newest = request
+                if newest_us is not None and ts_us < newest_us - lateness_us:
+                    continue
+                newest_us = ts_us if newest_us is None else max(newest_us, ts_us)
+                waiting.append((request, ts_us, cost, endpoint, None if pd.isna(plan) else int(plan)))
+            waiting.sort(key=lambda r: (r[1], r[0]))
+            ready = sum(r[1] <= newest_us - lateness_us for r in waiting)
+            decisions, periodo, uso = decide(key[0], waiting[:ready], periodo, uso)
+            self.pending.put(waiting[ready:])   # holds the newest request at least
+            end = max(period(r[4], r[1])[1] for r in waiting[ready:])
+            if end != forget:
+                self.handle.registerTimer(end)
+            self.account.update((newest, newest_us, periodo, uso, end))
+            yield decisions
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            """The period is over: decide what still waits and forget the account."""
+            _, _, periodo, uso, forget = self.account.get() if self.account.exists() else (None,) * 5
+            if forget == expiredTimerInfo.getExpiryTimeInMs():
+                yield decide(key[0], list(self.pending.get()), periodo, uso)[0]
+                self.pending.clear()
+                self.account.clear()
+
+        def close(self):
+            pass
+
+    return Metering()
 
 
 ACESSOS_SCHEMA = ("request_id bigint, user_email string, endpoint string, param string, nivel int, "
@@ -237,49 +246,43 @@ def start_metering_stream(spark: SparkSession, source_dir: str, accounts: DataFr
                           checkpoint_dir: str, files_per_trigger: int = 1, daily: int = DAILY_LIMIT,
                           monthly: int = MONTHLY_LIMIT, available_now: bool = True):
     """Start the metering stream over Parquet files of the request log
-    landing in `source_dir` (explicit schema), writing to an append-only
-    Parquet sink. Returns the StreamingQuery."""
+    landing in `source_dir` (explicit schema), writing decisions to an
+    append-only Parquet sink. Returns the StreamingQuery."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     events = (spark.readStream.schema(ACESSOS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source_dir))
-    acc = accounts.select(F.col("email").alias("user_email"), F.col("is_active").alias("plan"),
-                          F.lit(True).alias("known"))
+              .parquet(source_dir).withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", FORGET_AFTER))
+    acc = accounts.select(F.col("email").alias("user_email"), F.col("is_active").alias("plan"))
+    # Without the column `ts` itself, Spark drops no rows as late: that is judged per account.
     rows = (events.join(acc, "user_email", "left")
             .select("request_id", "user_email", "endpoint", F.col("cost").cast("bigint").alias("cost"),
-                    F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"), "plan",
-                    F.coalesce(F.col("known"), F.lit(False)).alias("known")))
-    out = rows.groupBy("user_email").applyInPandasWithState(
-        _stateful(daily, monthly), STREAM_OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+                    F.unix_micros("ts").alias("ts_us"), "plan"))
+    out = rows.groupBy("user_email").transformWithStateInPandas(
+        _metering(daily, monthly), DECISION_SCHEMA, "Append", "EventTime")
     writer = (out.writeStream.format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def final_decisions(spark: SparkSession, sink_dir: str, daily: int = DAILY_LIMIT,
+def _state(spark: SparkSession, checkpoint_dir: str, variable: str) -> DataFrame:
+    return (spark.read.format("statestore").option("stateVarName", variable).load(checkpoint_dir))
+
+
+def final_decisions(spark: SparkSession, sink_dir: str, checkpoint_dir: str, daily: int = DAILY_LIMIT,
                     monthly: int = MONTHLY_LIMIT) -> DataFrame:
-    """Decisions of a finished stream: every decided row, plus the rows
-    still pending at each account's latest step, settled in time order
-    from that step's quota state."""
-    out = spark.read.schema(STREAM_OUT_SCHEMA).parquet(sink_dir)
-    decided = out.filter(F.col("kind") == "decided").select(
-        "request_id", "user_email", "accepted", "periodo", "uso")
-    markers = out.filter(F.col("kind") == "marker")
-    latest = markers.groupBy("user_email").agg(F.max_by(F.struct("version", "periodo", "uso"), "version").alias("m"))
-    pend = (out.filter(F.col("kind") == "pending")
-            .join(latest, out.user_email.eqNullSafe(latest.user_email))
-            .filter(F.col("version") == F.col("m.version"))
-            .drop(latest.user_email)
-            .filter(F.col("endpoint").startswith("/api/")))
-    plan = F.when(F.col("known"), F.col("plan"))
-    ts = F.timestamp_micros("ts_us").cast("timestamp_ntz")
-    p = (pend.withColumn("periodo", _period(plan, ts))
-         .withColumn("lim", _limit(plan, daily, monthly))
-         .withColumn("allowed", F.when(plan == 0, F.col("endpoint") == FREE_PLAN_ROUTE).otherwise(F.lit(True)))
-         .withColumn("start", F.when(F.col("periodo") == F.col("m.periodo"), F.col("m.uso")).otherwise(F.lit(0))
-                     .cast("bigint"))
-         .withColumn("ts", ts))
-    settled = _fold(p.filter(F.col("periodo").isNotNull())).drop("ts")
-    rejected = p.filter(F.col("periodo").isNull()).select(
-        "request_id", "user_email", F.lit(False).alias("accepted"), F.lit(None).cast("string").alias("periodo"),
-        F.lit(None).cast("bigint").alias("uso"))
+    """Decisions of a finished stream: every decided row, plus the requests that
+    still wait in its state, settled in time order from the usage reached."""
+    decided = spark.read.schema(DECISION_SCHEMA).parquet(sink_dir)
+    usage = _state(spark, checkpoint_dir, "account").select(F.col("key.user_email").alias("_email"), "value.periodo", "value.uso")
+    waiting = (_state(spark, checkpoint_dir, "pending").select("key.user_email", "list_element.*")
+               .filter(F.col("endpoint").startswith("/api/")))
+    plan, ts = F.col("plan"), F.timestamp_micros("ts_us").cast("timestamp_ntz")
+    own = _period(plan, ts)
+    rows = waiting.join(usage, F.col("user_email").eqNullSafe(F.col("_email"))).select(
+        "request_id", "user_email", "cost", ts.alias("ts"), own.alias("periodo"), _limit(plan, daily, monthly).alias("lim"),
+        F.when(plan == 0, F.col("endpoint") == FREE_PLAN_ROUTE).otherwise(F.lit(True)).alias("allowed"),
+        F.when(own == F.col("periodo"), F.col("uso")).otherwise(0).cast("bigint").alias("start"))
+    settled = _decide(rows.filter(F.col("periodo").isNotNull()), max(daily, monthly)).drop("ts")
+    rejected = rows.filter(F.col("periodo").isNull()).select(
+        "request_id", "user_email", F.lit(False).alias("accepted"), "periodo", F.lit(None).cast("bigint").alias("uso"))
     return decided.unionByName(settled).unionByName(rejected)
