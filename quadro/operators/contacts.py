@@ -43,8 +43,8 @@ def address_keys(reg: Registry) -> DataFrame:
     """(cnpj, situacao_cadastral, endereco) for sites with a non-empty
     normalised address; endereco is NULL for a foreign site whose country
     is unknown."""
-    return (_located_sites(reg).filter(F.col("_norm") != "")
-            .select("cnpj", "situacao_cadastral", _address_key().alias("endereco")))
+    return contact_keys(reg, ("end",), unknown_country=True).select(
+        "cnpj", "situacao_cadastral", F.col("key").alias("endereco"))
 
 
 PHONE_PAIRS = [("ddd1", "telefone1"), ("ddd2", "telefone2"), ("ddd_fax", "fax")]
@@ -123,19 +123,14 @@ def links_from_keys(keys: DataFrame) -> DataFrame:
                     F.col("valor").cast("bigint").alias("valor")))
 
 
-def contact_links(reg: Registry, kinds=("end", "tel", "email"), seeds: DataFrame | None = None) -> DataFrame:
-    """The shared-contact edge table over the requested kinds. With `seeds`
-    (column `seed`, site ids), only the edges to keys that a seed holds.
+def contact_links(reg: Registry, kinds=("end", "tel", "email")) -> DataFrame:
+    """The shared-contact edge table over the requested kinds.
 
     The keys feed both the holder counts and the join back. They are
     computed once and saved to shared storage, so the normalisation is not
     evaluated twice and a lost executor does not recompute it behind the
     skewed join."""
-    keys = save(contact_keys(reg, kinds), "contact_keys")
-    if seeds is not None:
-        held = keys.join(seeds.select(F.col("seed").alias("cnpj")), "cnpj", "left_semi").select("kind", "key").distinct()
-        keys = save(keys.join(save(held, "seed_keys"), ["kind", "key"], "left_semi"), "holders")
-    return links_from_keys(keys)
+    return links_from_keys(save(contact_keys(reg, kinds), "contact_keys"))
 
 
 def sharing(links: DataFrame, probes: DataFrame, kind: str, name: str) -> DataFrame:
@@ -145,53 +140,47 @@ def sharing(links: DataFrame, probes: DataFrame, kind: str, name: str) -> DataFr
     hits = (links.filter(F.col("descricao") == kind)
             .select(F.col("id2"), T.strip_prefix("id1").alias("holder")))
     p = probes.select(F.col("probe").alias(name), F.concat(F.lit(prefix), F.col("probe")).alias("id2"))
-    return (p.join(hits, "id2", "left")
-            .groupBy(name)
-            .agg(F.count("holder").cast("bigint").alias("total"),
-                 F.sort_array(F.collect_list("holder")).alias("cnpjs")))
+    found = hits.join(p, "id2").groupBy(name).agg(F.sort_array(F.collect_list("holder")).alias("cnpjs"))
+    cnpjs = F.coalesce("cnpjs", F.array().cast("array<string>"))
+    return p.select(name).join(found, name, "left").select(name, F.size(cnpjs).cast("bigint").alias("total"), cnpjs.alias("cnpjs"))
 
 
-def _asked(reg: Registry, links: DataFrame | None, endpoint: str, kind: str, name: str) -> DataFrame:
-    """`sharing` for the values typed on one route. Only their keys are
-    counted and joined, unless links are given."""
-    probes = save(R.probes(reg.acessos, endpoint), "probes")
-    if links is None:
-        keys = contact_keys(reg, (kind,)).join(probes.select(F.col("probe").alias("key")), "key", "left_semi")
-        links = links_from_keys(save(keys, "asked_keys"))
-    return sharing(links, probes, kind, name)
+def sharing_address(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """`sharing` for the addresses typed in logged `requests`."""
+    return sharing(links, save(R.probes(requests, R.SHARED_ADDRESS), "probes"), "end", "endereco")
 
 
-def sharing_address(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    return _asked(reg, links, R.SHARED_ADDRESS, "end", "endereco")
+def sharing_email(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """`sharing` for the e-mails typed in logged `requests`."""
+    return sharing(links, save(R.probes(requests, R.SHARED_EMAIL), "probes"), "email", "email")
 
 
-def sharing_email(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    return _asked(reg, links, R.SHARED_EMAIL, "email", "email")
+def sharing_phone(requests: DataFrame, links: DataFrame) -> DataFrame:
+    """`sharing` for the phones typed in logged `requests`."""
+    return sharing(links, save(R.probes(requests, R.SHARED_PHONE), "probes"), "tel", "telefone")
 
 
-def sharing_phone(reg: Registry, links: DataFrame | None = None) -> DataFrame:
-    return _asked(reg, links, R.SHARED_PHONE, "tel", "telefone")
+def first_holders(links: DataFrame, cap: int = 50) -> DataFrame:
+    """(descricao, id2, peer_id): the `cap` + 1 smallest holders of each contact."""
+    order = Window.partitionBy("descricao", "id2").orderBy("id1")
+    return (links.select("id1", "id2", "descricao").distinct().withColumn("_r", F.row_number().over(order))
+            .filter(F.col("_r") <= cap + 1).select("descricao", "id2", F.col("id1").alias("peer_id")))
 
 
-def contact_peers(links: DataFrame, seeds: DataFrame | None = None, cap: int = 50) -> DataFrame:
-    """For each seed site and contact kind, the first `cap` distinct
-    (peer, shared value) pairs ordered by peer then value.
+def contact_peers(links: DataFrame, holders: DataFrame, seeds: DataFrame | None = None, cap: int = 50) -> DataFrame:
+    """For each seed site (all sites without `seeds`) and contact kind, the
+    first `cap` distinct (peer, shared value) pairs ordered by peer then
+    value. `holders` are the stored `first_holders` of `links`.
 
     A value with n holders would give n^2 pairs. Only the cap+1 smallest
     holders of a value can ever appear in a seed's first `cap` pairs (any
     larger holder is preceded by `cap` smaller ones that are not the
     seed), so holders are trimmed per value before the self-join; this
     keeps the join linear in the number of links and is exact."""
-    edges = save(links.select("id1", "id2", "descricao").distinct(), "contact_edges")
-    holders = (edges.withColumn("_r", F.row_number().over(
-        Window.partitionBy("descricao", "id2").orderBy("id1")))
-        .filter(F.col("_r") <= cap + 1)
-        .select(F.col("descricao"), F.col("id2"), F.col("id1").alias("peer_id")))
-    holders = save(holders, "first_holders")
-    mine = edges
+    mine = links.select("id1", "id2", "descricao")
     if seeds is not None:
-        mine = mine.join(seeds.select(F.concat(F.lit("PJ_"), F.col("seed")).alias("id1")).distinct(), "id1")
-    pairs = (mine.join(holders, ["descricao", "id2"])
+        mine = mine.join(seeds.select(F.concat(F.lit("PJ_"), F.col("seed")).alias("id1")), "id1", "left_semi")
+    pairs = (save(mine.distinct(), "contact_edges").join(holders, ["descricao", "id2"])
              .filter(F.col("peer_id") != F.col("id1")))
     w = Window.partitionBy("id1", "descricao").orderBy("peer_id", "id2")
     return (pairs.withColumn("position", F.row_number().over(w))

@@ -69,29 +69,26 @@ def direct_link_totals(edges: DataFrame, seeds: DataFrame, cap: int = 100) -> Da
                     F.least(F.coalesce("n_in", F.lit(0)), F.lit(cap)).cast("bigint").alias("total_entrada")))
 
 
-def capped_adjacency(edges: DataFrame, fanout: int = 50, nodes: DataFrame | None = None) -> DataFrame:
-    """(node, other, origem, destino, tipo, direcao): for each node, or each
-    in `nodes` (id), its first `fanout` outgoing edge rows by (id2, descricao,
-    comentario) and first `fanout` incoming rows by (id1, descricao,
-    comentario)."""
+def capped_adjacency(edges: DataFrame, fanout: int = 50) -> DataFrame:
+    """(node, other, origem, destino, tipo, direcao): for each node its first
+    `fanout` outgoing edge rows by (id2, descricao, comentario) and first
+    `fanout` incoming rows by (id1, descricao, comentario)."""
     e = edges.filter(F.col("id1").isNotNull() & F.col("id2").isNotNull())
 
     def side(node: str, other: str, direction: str) -> DataFrame:
-        mine = e if nodes is None else e.join(nodes, F.col(node) == F.col("id"), "left_semi")
-        return _numbered(mine, [node], [other, "descricao", "comentario"], fanout).select(
+        return _numbered(e, [node], [other, "descricao", "comentario"], fanout).select(
             F.col(node).alias("node"), F.col(other).alias("other"), F.col("id1").alias("origem"),
             F.col("id2").alias("destino"), F.col("descricao").alias("tipo"), F.lit(direction).alias("direcao"))
 
     return side("id1", "id2", "saida").unionByName(side("id2", "id1", "entrada"))
 
 
-def expand(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> tuple[DataFrame, DataFrame]:
+def expand(neighbours: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Breadth-first expansion from the seed of every request (seed, nivel)
-    over the capped adjacency, up to the seed's greatest `nivel` in hops.
+    over a stored `capped_adjacency`, up to the seed's greatest `nivel` in hops.
     Returns (nodes, candidates): nodes are (seed, id, distance) with the
     shortest distance; candidates are every edge row read while expanding a
     node, with that node's distance."""
-    edges = save(edges.select("id1", "id2", "descricao", "comentario"), "edges")
     seeds = requests.groupBy("seed").agg(F.max("nivel").alias("depth"))
     frontier = save(seeds.select("seed", "depth", F.concat(F.lit("PJ_"), F.col("seed")).alias("id"),
                                  F.lit(0).alias("distance")), "seeds")
@@ -99,8 +96,7 @@ def expand(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> tuple[Dat
     visited, steps = frontier, []
     for r in range(deepest):
         frontier = frontier.filter(F.col("depth") > r)
-        near = capped_adjacency(edges, fanout, frontier.select("id").distinct())
-        step = save(frontier.join(near, F.col("id") == F.col("node"))
+        step = save(frontier.join(neighbours, F.col("id") == F.col("node"))
                     .select("seed", "depth", "other", "origem", "destino", "tipo", "direcao", "distance"), "steps")
         steps.append(step)
         frontier = save(step.select("seed", "depth", F.col("other").alias("id")).distinct()
@@ -118,16 +114,16 @@ def _read_edges(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     return requests.join(candidates, "seed").filter(F.col("distance") < F.col("nivel"))
 
 
-def network_nodes(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
+def network_nodes(neighbours: DataFrame, requests: DataFrame) -> DataFrame:
     """(seed, nivel, id, distance) for each (seed, nivel) request."""
-    nodes, _ = expand(edges, requests, fanout)
+    nodes, _ = expand(neighbours, requests)
     return _reached(requests, nodes).select("seed", F.col("nivel").cast("int"), "id", F.col("distance").cast("int"))
 
 
-def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
+def network_edges(neighbours: DataFrame, requests: DataFrame) -> DataFrame:
     """(seed, nivel, id, origem, destino, tipo, direcao): distinct edges read
     while expanding, keeping the least (distance, direcao, tipo) per pair."""
-    _, candidates = expand(edges, requests, fanout)
+    _, candidates = expand(neighbours, requests)
     best = (_read_edges(requests, candidates).groupBy("seed", "nivel", "origem", "destino")
             .agg(F.min(F.struct("distance", "direcao", "tipo")).alias("b")))
     return best.select("seed", F.col("nivel").cast("int"),
@@ -135,10 +131,10 @@ def network_edges(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> Da
                        "origem", "destino", F.col("b.tipo").alias("tipo"), F.col("b.direcao").alias("direcao"))
 
 
-def network_totals(edges: DataFrame, requests: DataFrame, fanout: int = 50) -> DataFrame:
+def network_totals(neighbours: DataFrame, requests: DataFrame) -> DataFrame:
     """(seed, nivel, total_nos, total_arestas): node and distinct-edge
     totals of each network request, from one expansion."""
-    nodes, candidates = expand(edges, requests, fanout)
+    nodes, candidates = expand(neighbours, requests)
     n = _reached(requests, nodes).groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_nos"))
     e = (_read_edges(requests, candidates).select("seed", "nivel", "origem", "destino").distinct()
          .groupBy("seed", "nivel").agg(F.count(F.lit(1)).alias("total_arestas")))

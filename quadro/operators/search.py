@@ -1,18 +1,19 @@
 """Searchable terms and entity search.
 
-Search probes are a parameter list, so each term row is tested against
-the literal probe array in one pass (a higher-order `filter`, no join).
-Trigram sets are arrays of distinct 3-character substrings, and the
-Jaccard similarity comes from `array_intersect` sizes; the best `k` per
-probe are a partitioned row-number limit.
+Probes are a table. Terms are found through an index of their trigrams: a term
+that matches a probe holds one of the probe's rarest trigrams, so only the terms
+listed under these are read and compared.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
+from quadro.sources.scratch import save
 from quadro.sources.tables import Registry
 
 
@@ -39,30 +40,78 @@ def trigrams(c: Column) -> Column:
         F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(low, i, 3))))
 
 
-def search_substring(terms: DataFrame, probes: list[str]) -> DataFrame:
-    """(probe, term) where the lower-cased term contains the lower-cased probe."""
-    arr = F.lit(list(probes))
-    low = F.lower("term")
-    return (terms.select("term", F.explode(F.filter(arr, lambda p: F.instr(low, F.lower(p)) > 0)).alias("probe"))
-            .select("probe", "term"))
-
-
-def search_trigram(terms: DataFrame, probes: list[str], threshold: float = 0.3, k: int = 10) -> DataFrame:
-    """(probe, term, similarity, rank): per probe the `k` most similar terms
-    with Jaccard similarity of trigram sets at least `threshold`."""
-    probe_sets = F.array(*[F.struct(F.lit(p).alias("probe"), trigrams(F.lit(p)).alias("tg")) for p in probes])
-    t = terms.select("term", trigrams(F.col("term")).alias("tt"))
-    scored = t.select("term", F.explode(F.transform(probe_sets, lambda p: F.struct(
-        p["probe"].alias("probe"),
-        F.size(F.array_intersect(p["tg"], F.col("tt"))).alias("inter"),
-        F.size(F.array_union(p["tg"], F.col("tt"))).alias("union")))).alias("s"))
-    sim = F.when(F.col("s.union") == 0, F.lit(0.0)).otherwise(F.col("s.inter") / F.col("s.union"))
-    kept = scored.select(F.col("s.probe").alias("probe"), "term", sim.alias("similarity")).filter(
-        F.col("similarity") >= threshold)
+@dataclass
+class TrigramIndex:
+    """Search terms (`term`), their trigrams (`gram`, `id`, `size`: one row per
+    trigram of a term, with the number of its trigrams) and the number of terms
+    that hold each (`gram`, `terms`). A term's id is its hash."""
+
+    terms: DataFrame
+    postings: DataFrame
+    counts: DataFrame
+
+    def found(self, candidates: DataFrame) -> DataFrame:
+        """`candidates` (id and more) with their terms."""
+        return candidates.join(self.terms.select(F.xxhash64("term").alias("id"), "term"), "id")
+
+
+def postings(terms: DataFrame) -> DataFrame:
+    """(gram, id, size) of all terms, sorted by trigram in ranges that split
+    the trigrams most terms have."""
+    grams = terms.select(F.xxhash64("term").alias("id"), trigrams(F.col("term")).alias("grams"))
+    return (grams.select(F.explode("grams").alias("gram"), "id", F.size("grams").alias("size"))
+            .repartitionByRange("gram", "id").sortWithinPartitions("gram", "id"))
+
+
+def trigram_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("gram").agg(F.count(F.lit(1)).alias("terms"))
+
+
+def _rarest(index: TrigramIndex, probes: DataFrame, needed: Column) -> DataFrame:
+    """(probe, grams, gram): of each probe's trigrams the rarest ones, so many
+    that a term without any of them holds fewer than `needed` of `grams`."""
+    grams = probes.select("probe", trigrams(F.col("probe")).alias("grams"))
+    counted = (grams.select("probe", "grams", F.explode("grams").alias("gram")).join(index.counts, "gram", "left")
+               .withColumn("_n", F.row_number().over(Window.partitionBy("probe").orderBy(F.coalesce("terms", F.lit(0)), "gram"))))
+    return save(counted.filter(F.col("_n") <= F.size("grams") - needed + 1).select("probe", "grams", "gram"), "rare_trigrams")
+
+
+def search_substring(index: TrigramIndex, probes: DataFrame) -> DataFrame:
+    """(probe, term) where the lower-cased term contains the lower-cased
+    `probe`. The terms that hold the probe's rarest trigram are looked
+    through; for probes without a trigram, all terms are."""
+    probes = probes.select("probe").filter("probe IS NOT NULL").distinct()
+    holds = F.instr(F.lower("term"), F.lower("probe")) > 0
+    long = (index.found(_rarest(index, probes, F.size("grams")).join(index.postings, "gram").select("probe", "id"))
+            .filter(holds).select("probe", "term"))
+    # Texts of at most two characters: a bounded list.
+    short = [r["probe"] for r in probes.filter(F.char_length(F.lower("probe")) < 3).collect()]
+    if not short:
+        return long
+    return long.unionByName(index.terms.withColumn("probe", F.explode(F.lit(short))).filter(holds).select("probe", "term"))
+
+
+def search_trigram(index: TrigramIndex, probes: DataFrame, threshold: float = 0.3, k: int = 10) -> DataFrame:
+    """(probe, term, similarity, rank): per `probe` the `k` most similar terms
+    with Jaccard similarity of trigram sets at least `threshold`, above 0.
+
+    Such a term shares at least that part of the probe's trigrams, so it holds
+    one of the probe's rarest, and its own number of trigrams is near the
+    probe's. Only these terms are compared."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    probes = probes.select("probe").filter("probe IS NOT NULL").distinct()
+    slack = 1e-9
+    rare = _rarest(index, probes, F.ceil(F.size("grams") * threshold - slack))
+    near = F.col("size").between(F.size("grams") * threshold - slack, F.size("grams") / threshold + slack)
+    candidates = rare.join(index.postings, "gram").filter(near).select("probe", "grams", "id").distinct()
+    shared = F.size(F.array_intersect("grams", trigrams(F.col("term"))))
+    scored = (index.found(candidates).withColumn("_shared", shared)
+              .withColumn("similarity", F.col("_shared") / (F.size("grams") + F.size(trigrams(F.col("term"))) - F.col("_shared")))
+              .filter(F.col("similarity") >= threshold))
     w = Window.partitionBy("probe").orderBy(F.desc("similarity"), F.asc("term"))
-    return (kept.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k)
-            .select("probe", "term", F.col("similarity").cast("double"), "rank"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= k).select("probe", "term", "similarity", "rank"))
 
 
 def node_types(edges: DataFrame, links: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from quadro.functions import vocab
 from quadro.operators import changes, contacts, groups, listing, network, ownership, postal, profile, search, stats
 from quadro.operators import requests as R
 from quadro.plans import build
+from quadro.plans.stored import Stored, snapshot_root
 from quadro.sources.files import output_root, write_table
+from quadro.sources.scratch import save
 from quadro.sources.tables import Registry
 from quadro.streaming import usage
 
@@ -141,19 +143,23 @@ def email_links(spark, root):
 
 
 def sharing_address(spark, root):
-    return contacts.sharing_address(_reg(spark, root))
+    stored = Stored(spark, root)
+    return contacts.sharing_address(stored.reg.acessos, stored.links)
 
 
 def sharing_email(spark, root):
-    return contacts.sharing_email(_reg(spark, root))
+    stored = Stored(spark, root)
+    return contacts.sharing_email(stored.reg.acessos, stored.links)
 
 
 def sharing_phone(spark, root):
-    return contacts.sharing_phone(_reg(spark, root))
+    stored = Stored(spark, root)
+    return contacts.sharing_phone(stored.reg.acessos, stored.links)
 
 
 def contact_peers(spark, root):
-    return contacts.contact_peers(contacts.contact_links(_reg(spark, root)))
+    stored = Stored(spark, root)
+    return contacts.contact_peers(stored.links, stored.first_holders)
 
 
 def top_shared_addresses(spark, root):
@@ -219,16 +225,16 @@ def listing_profiles(spark, root):
 
 # ------------------------------------------------------------ search
 
-def _terms(reg: Registry) -> DataFrame:
-    return search.search_terms(reg, ownership.ownership_edges(reg), contacts.contact_links(reg))
+def _search_probes(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(p,) for p in SEARCH_PROBES], "probe string")
 
 
 def search_entities_substring(spark, root):
-    return search.search_substring(_terms(_reg(spark, root)), SEARCH_PROBES)
+    return search.search_substring(Stored(spark, root).index, _search_probes(spark))
 
 
 def search_entities_trigram(spark, root):
-    return search.search_trigram(_terms(_reg(spark, root)), SEARCH_PROBES, 0.3, 10)
+    return search.search_trigram(Stored(spark, root).index, _search_probes(spark), 0.3, 10)
 
 
 # ------------------------------------------------------------ ownership graph
@@ -266,15 +272,19 @@ def attach_headquarters(spark, root):
         "cnpj_basico", "nome_socio", "cnpj_cpf_socio", "cnpj")
 
 
+def _seeds(reg: Registry, route: str) -> DataFrame:
+    """Site ids asked for on a route; stored, so that joins know how few they are."""
+    return save(R.seeds(reg.acessos, route), "seeds")
+
+
 def direct_links(spark, root):
-    reg = _reg(spark, root)
-    seeds = R.seeds(reg.acessos, R.DIRECT_LINKS)
-    return network.direct_links(ownership.ownership_edges(reg), contacts.contact_links(reg, seeds=seeds), seeds)
+    stored = Stored(spark, root)
+    return network.direct_links(stored.edges, stored.links, _seeds(stored.reg, R.DIRECT_LINKS))
 
 
 def direct_link_totals(spark, root):
-    reg = _reg(spark, root)
-    return network.direct_link_totals(ownership.ownership_edges(reg), R.seeds(reg.acessos, R.DIRECT_LINKS))
+    stored = Stored(spark, root)
+    return network.direct_link_totals(stored.edges, _seeds(stored.reg, R.DIRECT_LINKS))
 
 
 def network_requests(reg: Registry) -> DataFrame:
@@ -287,56 +297,50 @@ def network_requests(reg: Registry) -> DataFrame:
 
 
 def network_nodes(spark, root):
-    reg = _reg(spark, root)
-    return network.network_nodes(ownership.ownership_edges(reg), network_requests(reg))
+    stored = Stored(spark, root)
+    return network.network_nodes(stored.neighbours, network_requests(stored.reg))
 
 
 def network_edges(spark, root):
-    reg = _reg(spark, root)
-    return network.network_edges(ownership.ownership_edges(reg), network_requests(reg))
+    stored = Stored(spark, root)
+    return network.network_edges(stored.neighbours, network_requests(stored.reg))
 
 
 def network_totals(spark, root):
     """(seed, nivel, total_nos, total_arestas) per network request."""
-    reg = _reg(spark, root)
-    return network.network_totals(ownership.ownership_edges(reg), network_requests(reg))
-
-
-def _group_seeds(reg):
-    return R.seeds(reg.acessos, R.ECONOMIC_GROUP)
+    stored = Stored(spark, root)
+    return network.network_totals(stored.neighbours, network_requests(stored.reg))
 
 
 def held_companies(spark, root):
-    reg = _reg(spark, root)
-    return network.held_companies(ownership.ownership_edges(reg), _group_seeds(reg))
+    stored = Stored(spark, root)
+    return network.held_companies(stored.edges, _seeds(stored.reg, R.ECONOMIC_GROUP))
 
 
 def holding_companies(spark, root):
-    reg = _reg(spark, root)
-    return network.holding_companies(ownership.ownership_edges(reg), _group_seeds(reg))
+    stored = Stored(spark, root)
+    return network.holding_companies(stored.edges, _seeds(stored.reg, R.ECONOMIC_GROUP))
 
 
 def person_partners(spark, root):
-    reg = _reg(spark, root)
-    return network.person_partners(ownership.ownership_edges(reg), _group_seeds(reg))
+    stored = Stored(spark, root)
+    return network.person_partners(stored.edges, _seeds(stored.reg, R.ECONOMIC_GROUP))
 
 
 def corporate_partners(spark, root):
-    reg = _reg(spark, root)
-    return network.corporate_partners(ownership.ownership_edges(reg), _group_seeds(reg))
+    stored = Stored(spark, root)
+    return network.corporate_partners(stored.edges, _seeds(stored.reg, R.ECONOMIC_GROUP))
 
 
 def economic_group_members(spark, root):
-    reg = _reg(spark, root)
-    seeds = _group_seeds(reg)
-    peers = contacts.contact_peers(contacts.contact_links(reg, seeds=seeds), seeds)
-    return network.economic_group_members(ownership.ownership_edges(reg), peers, seeds)
+    stored = Stored(spark, root)
+    seeds = _seeds(stored.reg, R.ECONOMIC_GROUP)
+    peers = contacts.contact_peers(stored.links, stored.first_holders, seeds)
+    return network.economic_group_members(stored.edges, peers, seeds)
 
 
 def economic_group(spark, root):
-    reg = _reg(spark, root)
-    seeds = _group_seeds(reg)
-    return network.economic_group(economic_group_members(spark, root), seeds)
+    return network.economic_group(economic_group_members(spark, root), R.seeds(_reg(spark, root).acessos, R.ECONOMIC_GROUP))
 
 
 # ------------------------------------------------------------ profiles
@@ -449,19 +453,16 @@ def contact_keys_table(spark, root):
 
 
 def contact_links_build(spark, root):
-    return build.contact_links_build(spark, _reg(spark, root), output_root(spark))
+    return build.contact_links_build(spark, _reg(spark, root), snapshot_root(spark, root))
 
 
 def ownership_edges_build(spark, root):
-    return build.ownership_edges_build(spark, _reg(spark, root), output_root(spark))
+    return build.ownership_edges_build(spark, _reg(spark, root), snapshot_root(spark, root))
 
 
 def search_terms_build(spark, root):
-    reg = _reg(spark, root)
-    out = output_root(spark)
-    links = build.contact_links_build(spark, reg, out)
-    edges = build.ownership_edges_build(spark, reg, out)
-    return build.search_terms_build(spark, reg, edges, links, out)
+    stored = Stored(spark, root)
+    return build.search_terms_build(spark, stored.reg, stored.edges, stored.links, stored.base)
 
 
 def registry_build(spark, root):

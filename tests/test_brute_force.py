@@ -95,8 +95,9 @@ def test_network_example(spark):
     edges = spark.createDataFrame([(a, b, "Sócio", "socios") for a, b in rows],
                                   "id1 string, id2 string, descricao string, comentario string")
     req = spark.createDataFrame([("R", 1), ("R", 2), ("R", 3), ("unknown", 2)], "seed string, nivel int")
-    n = Counter((r.seed, r.nivel) for r in network.network_nodes(edges, req).collect())
-    e = Counter((r.seed, r.nivel) for r in network.network_edges(edges, req).collect())
+    near = network.capped_adjacency(edges)
+    n = Counter((r.seed, r.nivel) for r in network.network_nodes(near, req).collect())
+    e = Counter((r.seed, r.nivel) for r in network.network_edges(near, req).collect())
     assert [n[("R", k)] for k in (1, 2, 3)] == [3, 4, 5]
     assert [e[("R", k)] for k in (1, 2, 3)] == [2, 4, 5]
     assert n[("unknown", 2)] == 1 and e[("unknown", 2)] == 0
