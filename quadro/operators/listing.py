@@ -148,6 +148,15 @@ def all_listings(reg: Registry) -> DataFrame:
         find(reg).select(F.lit(name).alias("rota"), "probe", "cnpj") for name, find in kinds.items()])
 
 
+def combined_listings(reg: Registry) -> DataFrame:
+    """(rota, local_probe, cnae_probe, cnpj) of all four listings of a place
+    with an activity."""
+    kinds = {"uf_cnae_principal": by_state_primary, "uf_cnae_secundaria": by_state_secondary,
+             "municipio_cnae_principal": by_municipality_primary, "municipio_cnae_secundaria": by_municipality_secondary}
+    return reduce(DataFrame.unionByName, [
+        find(reg).toDF("local_probe", "cnae_probe", "cnpj").withColumn("rota", F.lit(name)) for name, find in kinds.items()])
+
+
 def with_position(listing: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Adds `position`, a row's place from 1 among those of its key by `order`.
 

@@ -37,33 +37,28 @@ def label_codes(df: DataFrame, reg: Registry, columns: dict[str, str]) -> DataFr
     return out
 
 
+def label_map(reg: Registry, tabela: str) -> DataFrame:
+    """One row with a code table as a map `_labels`: the first two characters
+    of a code give a map from codes to labels, so that few are looked through."""
+    code = F.col("codigo")
+    parts = (reg.lookup(tabela).filter(code.isNotNull())
+             .groupBy(F.substring(code, 1, 2).alias("part"))
+             .agg(F.map_from_entries(F.collect_list(F.struct(code, code_label(code, F.col("descricao"))))).alias("labels")))
+    return parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "labels"))).alias("_labels"))
+
+
 def label_code_list(df: DataFrame, reg: Registry, col: str = "cnae_fiscal_secundaria") -> DataFrame:
     """Replace a comma list of activity codes by an ordered array of labels.
 
-    The list is split, trimmed and blanks dropped, and each code labelled
-    from the activity table. Labels are computed once per distinct list
-    text (a broadcast join after exploding, gathered back in list order)
-    and joined back on the text, so equal lists share the work; a list
-    without codes gives []. `df` must carry the site id `cnpj`."""
-    codes = F.filter(F.transform(F.split(F.col(col), ","), T.trim_ws), lambda x: x != "")
-    texts = df.select(F.col(col).alias("_text")).distinct().filter(
-        F.size(F.filter(F.transform(F.split("_text", ","), T.trim_ws), lambda x: x != "")) > 0)
-    exploded = texts.select("_text", F.posexplode(
-        F.filter(F.transform(F.split("_text", ","), T.trim_ws), lambda x: x != "")).alias("_pos", "_code"))
-    lk = reg.lookup("cnae").select(F.col("codigo").alias("_code"), F.col("descricao").alias("_d"))
-    labelled = (exploded.join(lk, "_code", "left")
-                .select("_text", F.struct("_pos", code_label(F.col("_code"), F.col("_d")).alias("label")).alias("_e"))
-                .groupBy("_text").agg(F.array_sort(F.collect_list("_e")).alias("_es")))
-    # Rows without codes (most of a registry) would all share the join key
-    # '' and land in one partition; they get a unique key that matches
-    # nothing instead, so they spread evenly.
-    out = df.withColumn("_has", F.size(codes) > 0)
-    out = out.withColumn("_key", F.when(F.col("_has"), F.col(col))
-                         .otherwise(F.concat(F.lit("\u0000"), F.col("cnpj"))))
-    out = out.join(labelled, out["_key"] == labelled["_text"], "left").drop("_key")
-    empty = F.array().cast("array<string>")
-    return (out.withColumn(col, F.when(F.col("_has"), F.transform("_es", lambda e: e["label"])).otherwise(empty))
-            .drop("_es", "_text", "_has"))
+    The list is split, trimmed and blanks dropped; a list without codes gives
+    []. All rows read the activity table as one broadcast map, so none move."""
+    codes = F.filter(F.transform(F.split(col, ","), T.trim_ws), lambda x: x != "")
+
+    def label(code: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.try_element_at("_labels", F.substring(code, 1, 2)), code), code)
+
+    return (df.crossJoin(F.broadcast(label_map(reg, "cnae")))
+            .withColumn(col, F.coalesce(F.transform(codes, label), F.array().cast("array<string>"))).drop("_labels"))
 
 
 def one_per_root(df: DataFrame, key: str = "cnpj_basico") -> DataFrame:

@@ -104,11 +104,22 @@ def compare_snapshots(spark: SparkSession, old: DataFrame, new: DataFrame, out:
 def listing_profiles_build(spark: SparkSession, reg: Registry, out: str, page_size: int = 50) -> DataFrame:
     """Store all pages of every logged listing with the whole profile of each
     listed site; returns the head of every stored profile."""
-    pages = (listing.with_position(listing.all_listings(reg), ["rota", "probe"], "cnpj")
+    return _pages_with_profiles(spark, reg, out, "listing_profiles", listing.all_listings(reg), page_size)
+
+
+def combined_listing_profiles_build(spark: SparkSession, reg: Registry, out: str, page_size: int = 50) -> DataFrame:
+    """As `listing_profiles_build`, for the listings of a place with an activity."""
+    return _pages_with_profiles(spark, reg, out, "combined_listing_profiles", listing.combined_listings(reg), page_size)
+
+
+def _pages_with_profiles(spark: SparkSession, reg: Registry, out: str, name: str, listed: DataFrame, page_size: int) -> DataFrame:
+    keys = ["rota", *[c for c in listed.columns if c.endswith("probe")]]
+    pages = (save(listing.with_position(listed, keys, "cnpj"), "pages")
              .withColumn("page", F.ceil(F.col("position") / page_size)))
-    write_table(pages.join(profile.company_profile(reg, repeats=False), "cnpj"), out, "listing_profiles")
-    return read_table(spark, out, "listing_profiles").select(
-        "rota", "probe", "position", "page", "cnpj", "empresa.razao_social", "empresa.situacao_cadastral",
+    sites = pages.select(F.col("cnpj").alias("seed")).distinct()
+    write_table(pages.join(profile.company_profile(reg, sites, repeats=False), "cnpj"), out, name)
+    return read_table(spark, out, name).select(
+        *keys, "position", "page", "cnpj", "empresa.razao_social", "empresa.situacao_cadastral",
         "empresa.municipio", "empresa.cnae_fiscal", F.size("socios").cast("bigint").alias("socios"))
 
 

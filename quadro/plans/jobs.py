@@ -223,6 +223,12 @@ def listing_profiles(spark, root):
     return build.listing_profiles_build(spark, _reg(spark, root), output_root(spark))
 
 
+def combined_listing_profiles(spark, root):
+    """All pages of every logged listing of a place with an activity, each
+    site with its profile."""
+    return build.combined_listing_profiles_build(spark, _reg(spark, root), output_root(spark))
+
+
 # ------------------------------------------------------------ search
 
 def _search_probes(spark: SparkSession) -> DataFrame:

@@ -36,26 +36,32 @@ def test_positions_are_gapless_in_a_key_that_spans_ranges(spark):
         assert [p for _, p in sorted(found)] == list(range(1, len(found) + 1))
 
 
+SINGLE = {"uf": jobs.by_state, "municipio": jobs.by_municipality, "cnae_principal": jobs.by_primary_activity,
+          "cnae_secundaria": jobs.by_secondary_activity}
+COMBINED = {"uf_cnae_principal": jobs.by_state_primary, "uf_cnae_secundaria": jobs.by_state_secondary,
+            "municipio_cnae_principal": jobs.by_municipality_primary,
+            "municipio_cnae_secundaria": jobs.by_municipality_secondary}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_listed_sites_come_with_their_profiles(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    got = jobs.listing_profiles(spark, root).collect()
-    pages = defaultdict(list)
-    for r in got:
-        assert r.page == (r.position + 49) // 50
-        pages[r.rota, r.probe].append((r.position, r.cnpj))
-    for rota, job in (("uf", jobs.by_state), ("municipio", jobs.by_municipality),
-                      ("cnae_principal", jobs.by_primary_activity), ("cnae_secundaria", jobs.by_secondary_activity)):
-        expected = defaultdict(set)
-        for r in job(spark, root).collect():
-            expected[r.probe].add(r.cnpj)
-        assert {p: sorted(v) for (k, p), v in pages.items() if k == rota} == {
-            p: list(enumerate(sorted(sites), 1)) for p, sites in expected.items()}
     profiles = defaultdict(set)
     for r in jobs.company_profile(spark, root).collect():
         e = r.empresa
         profiles[r.cnpj].add((e.razao_social, e.situacao_cadastral, e.municipio, e.cnae_fiscal, len(r.socios)))
     shown = defaultdict(set)
-    for r in got:
-        shown[r.cnpj].add((r.razao_social, r.situacao_cadastral, r.municipio, r.cnae_fiscal, r.socios))
+    for listings, job in ((SINGLE, jobs.listing_profiles), (COMBINED, jobs.combined_listing_profiles)):
+        pages = defaultdict(list)
+        for r in job(spark, root).collect():
+            rota, *asked = r[:r.__fields__.index("position")]
+            assert r.page == (r.position + 49) // 50
+            pages[rota, *asked].append((r.position, r.cnpj))
+            shown[r.cnpj].add((r.razao_social, r.situacao_cadastral, r.municipio, r.cnae_fiscal, r.socios))
+        expected = defaultdict(set)
+        for rota, find in listings.items():
+            for *asked, cnpj in find(spark, root).collect():
+                expected[rota, *asked].add(cnpj)
+        assert expected and {k: sorted(v) for k, v in pages.items()} == {
+            k: list(enumerate(sorted(sites), 1)) for k, sites in expected.items()}
     assert shown and all(len(v) == 1 and v <= profiles[k] for k, v in shown.items())

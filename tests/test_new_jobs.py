@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import shutil
 import tempfile
 from collections import Counter
 
@@ -121,3 +123,45 @@ def test_profile_exports(spark, sf0001):
     assert flat.count() == len(documents) and "cnpj" in flat.columns
     asked = {r.cnpj for r in jobs.requested_profiles(spark, sf0001).collect()}
     assert asked and asked <= set(profiles)
+
+
+def test_indexed_search_equals_a_full_comparison(spark):
+    """Made-up terms and probes, short and empty ones included."""
+    from quadro.operators import search
+    draw = random.Random(5)
+    terms = {"".join(draw.choice("aAbçÇ ") for _ in range(draw.randint(0, 12))) for _ in range(400)} | {"İstanbul", "ab" * 3000}
+    probes = ["", "a", "ÇB", "aab", "abab", "bça ab", "xyz", "istanbul", "aab"]
+
+    def grams(text):
+        low = text.lower()
+        return {low[i:i + 3] for i in range(len(low) - 2)}
+
+    table = spark.createDataFrame([(t,) for t in terms], "term string")
+    asked = spark.createDataFrame([(p,) for p in [*probes, None]], "probe string")
+    listed = search.postings(table)
+    index = search.TrigramIndex(table, listed, search.trigram_counts(listed))
+    got = sorted(map(tuple, search.search_substring(index, asked).collect()))
+    assert got == sorted({(p, t) for p in probes for t in terms if p.lower() in t.lower()})
+    for threshold, k in ((0.3, 10), (0.01, 1000), (1, 5)):
+        expected = []
+        for p in set(probes):
+            a = grams(p)
+            scores = sorted((-len(a & grams(t)) / len(a | grams(t)), t) for t in terms if a & grams(t))
+            kept = [(s, t) for s, t in scores if -s >= threshold][:k]
+            expected += [(p, t, -s, i) for i, (s, t) in enumerate(kept, 1)]
+        got = search.search_trigram(index, asked, threshold, k).collect()
+        assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_stored_tables_follow_their_folder(spark):
+    from quadro.plans.stored import Stored
+    folder = tempfile.mkdtemp(prefix="run-stored-", dir="/tmp")
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("empresas", "estabelecimentos", "socios", "codigos"):
+        shutil.copy(f"{source}/{name}.parquet", folder)
+    first = Stored(spark, folder)
+    edges = first.edges.count()
+    assert Stored(spark, folder).base == first.base and len(S.versions(spark, first.base, "ligacao")) == 1
+    spark.read.parquet(f"{source}/socios.parquet").limit(5).toPandas().to_parquet(f"{folder}/socios.parquet", index=False)
+    second = Stored(spark, folder)
+    assert second.base != first.base and second.edges.count() < edges

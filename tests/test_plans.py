@@ -82,3 +82,45 @@ def test_spread_only_touches_scans_with_few_splits(spark):
     many = spark.range(100).repartition(cores * 2)
     assert spread(few).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+ADDRESS_RULE = "translate("
+
+
+@pytest.mark.parametrize("name", ["sharing_address", "sharing_email", "sharing_phone", "direct_links",
+                                  "economic_group", "network_nodes", "search_entities_trigram"])
+def test_questions_read_stored_tables(spark, sf001, name):
+    """No site is normalised again, and the stored table streams past the few
+    values asked for: it isn't shuffled."""
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    plan = plan_of(df)
+    assert ADDRESS_RULE not in plan and "estabelecimentos.parquet" not in plan
+    assert "SortMergeJoin" not in plan.split("== Initial Plan ==")[0]
+
+
+def test_activity_lists_are_labelled_without_a_shuffle(spark, sf001):
+    plan = plan_of(jobs.label_code_list(spark, sf001))
+    sites = plan[:plan.index("BroadcastExchange")]
+    assert "Exchange" not in sites
+
+
+def test_hub_contacts_are_split(spark):
+    """A key with most holders is joined by several tasks."""
+    from quadro.operators import contacts
+    keys = spark.range(40_000).selectExpr(
+        "concat('site', id) AS cnpj", "'02' AS situacao_cadastral", "'email' AS kind",
+        "if(id % 10 < 9, 'hub@x', concat(id div 30, '@x')) AS key")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = contacts.links_from_keys(keys.repartition(16))
+        assert df.count() == 36_000 + 3_999   # the last value has one holder
+        df.collect()
+        assert "skew=true" in plan_of(df)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
