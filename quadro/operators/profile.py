@@ -8,6 +8,8 @@ they are joined to sites.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,28 +39,28 @@ def label_codes(df: DataFrame, reg: Registry, columns: dict[str, str]) -> DataFr
     return out
 
 
-def label_map(reg: Registry, tabela: str) -> DataFrame:
-    """One row with a code table as a map `_labels`: the first two characters
-    of a code give a map from codes to labels, so that few are looked through."""
-    code = F.col("codigo")
-    parts = (reg.lookup(tabela).filter(code.isNotNull())
-             .groupBy(F.substring(code, 1, 2).alias("part"))
-             .agg(F.map_from_entries(F.collect_list(F.struct(code, code_label(code, F.col("descricao"))))).alias("labels")))
-    return parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "labels"))).alias("_labels"))
+def label_map(reg: Registry, tabela: str) -> Column:
+    """A code table as one constant map: the first two characters of a code
+    give a map from codes to labels, so that few are looked through."""
+    labels: dict[str, dict[str, str]] = {}
+    for code, description in reg.lookup(tabela).filter("codigo IS NOT NULL AND descricao IS NOT NULL").collect():
+        labels.setdefault(code[:2], {})[code] = f"{code} - {description}"
+    return F.from_json(F.lit(json.dumps(labels)), "map<string, map<string, string>>")
 
 
 def label_code_list(df: DataFrame, reg: Registry, col: str = "cnae_fiscal_secundaria") -> DataFrame:
     """Replace a comma list of activity codes by an ordered array of labels.
 
     The list is split, trimmed and blanks dropped; a list without codes gives
-    []. All rows read the activity table as one broadcast map, so none move."""
+    []. The activity table, a fixed dictionary, is part of the expression, so
+    no row moves."""
     codes = F.filter(F.transform(F.split(col, ","), T.trim_ws), lambda x: x != "")
+    labels = label_map(reg, "cnae")
 
     def label(code: Column) -> Column:
-        return F.coalesce(F.try_element_at(F.try_element_at("_labels", F.substring(code, 1, 2)), code), code)
+        return F.coalesce(F.try_element_at(F.try_element_at(labels, F.substring(code, 1, 2)), code), code)
 
-    return (df.crossJoin(F.broadcast(label_map(reg, "cnae")))
-            .withColumn(col, F.coalesce(F.transform(codes, label), F.array().cast("array<string>"))).drop("_labels"))
+    return df.withColumn(col, F.coalesce(F.transform(codes, label), F.array().cast("array<string>")))
 
 
 def one_per_root(df: DataFrame, key: str = "cnpj_basico") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quadro.functions import text as T
 from quadro.sources.scratch import save
-from quadro.sources.tables import Registry
+from quadro.sources.tables import Registry, spread
 
 
 def search_terms(reg: Registry, edges: DataFrame, links: DataFrame) -> DataFrame:
@@ -32,12 +32,17 @@ def search_terms(reg: Registry, edges: DataFrame, links: DataFrame) -> DataFrame
     return legal.unionByName(trade).unionByName(ends).distinct()
 
 
-def trigrams(c: Column) -> Column:
-    """Distinct 3-character substrings of the lower-cased text."""
-    low = F.lower(c)
-    n = F.length(low)
-    return F.when(n < 3, F.array().cast("array<string>")).otherwise(
-        F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(low, i, 3))))
+def with_trigrams(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds the distinct 3-character substrings of the lower-cased text. The
+    lower-cased text is a column of its own, or each substring would make it anew."""
+    low, n = F.col("_low"), F.length("_low")
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(low, i, 3)))
+    return (df.withColumn("_low", F.lower(text))
+            .withColumn(name, F.when(n < 3, F.array().cast("array<string>")).otherwise(grams)).drop("_low"))
+
+
+PARTS = 16         # tasks over which one trigram's terms are spread
+FILTERED = 1000    # up to so many trigrams, files without them are skipped
 
 
 @dataclass
@@ -56,21 +61,28 @@ class TrigramIndex:
 
 
 def postings(terms: DataFrame) -> DataFrame:
-    """(gram, id, size) of all terms, sorted by trigram in ranges that split
-    the trigrams most terms have."""
-    grams = terms.select(F.xxhash64("term").alias("id"), trigrams(F.col("term")).alias("grams"))
+    """(gram, id, size) of all terms. Files are sorted by trigram, so that a
+    search skips most of them; a trigram that most terms have is split."""
+    grams = with_trigrams(spread(terms), "term", "grams").withColumn("id", F.xxhash64("term"))
     return (grams.select(F.explode("grams").alias("gram"), "id", F.size("grams").alias("size"))
-            .repartitionByRange("gram", "id").sortWithinPartitions("gram", "id"))
+            .repartition("gram", F.pmod("id", F.lit(PARTS))).sortWithinPartitions("gram"))
 
 
 def trigram_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("gram").agg(F.count(F.lit(1)).alias("terms"))
 
 
+def _listed(index: TrigramIndex, rare: DataFrame) -> DataFrame:
+    """`rare` with the terms listed under each `gram`."""
+    grams = [r["gram"] for r in rare.select("gram").distinct().limit(FILTERED + 1).collect()]
+    listed = index.postings.filter(F.col("gram").isin(grams)) if len(grams) <= FILTERED else index.postings
+    return listed.join(rare, "gram")
+
+
 def _rarest(index: TrigramIndex, probes: DataFrame, needed: Column) -> DataFrame:
     """(probe, grams, gram): of each probe's trigrams the rarest ones, so many
     that a term without any of them holds fewer than `needed` of `grams`."""
-    grams = probes.select("probe", trigrams(F.col("probe")).alias("grams"))
+    grams = with_trigrams(probes, "probe", "grams")
     counted = (grams.select("probe", "grams", F.explode("grams").alias("gram")).join(index.counts, "gram", "left")
                .withColumn("_n", F.row_number().over(Window.partitionBy("probe").orderBy(F.coalesce("terms", F.lit(0)), "gram"))))
     return save(counted.filter(F.col("_n") <= F.size("grams") - needed + 1).select("probe", "grams", "gram"), "rare_trigrams")
@@ -82,7 +94,7 @@ def search_substring(index: TrigramIndex, probes: DataFrame) -> DataFrame:
     through; for probes without a trigram, all terms are."""
     probes = probes.select("probe").filter("probe IS NOT NULL").distinct()
     holds = F.instr(F.lower("term"), F.lower("probe")) > 0
-    long = (index.found(_rarest(index, probes, F.size("grams")).join(index.postings, "gram").select("probe", "id"))
+    long = (index.found(_listed(index, _rarest(index, probes, F.size("grams"))).select("probe", "id"))
             .filter(holds).select("probe", "term"))
     # Texts of at most two characters: a bounded list.
     short = [r["probe"] for r in probes.filter(F.char_length(F.lower("probe")) < 3).collect()]
@@ -104,10 +116,10 @@ def search_trigram(index: TrigramIndex, probes: DataFrame, threshold: float = 0.
     slack = 1e-9
     rare = _rarest(index, probes, F.ceil(F.size("grams") * threshold - slack))
     near = F.col("size").between(F.size("grams") * threshold - slack, F.size("grams") / threshold + slack)
-    candidates = rare.join(index.postings, "gram").filter(near).select("probe", "grams", "id").distinct()
-    shared = F.size(F.array_intersect("grams", trigrams(F.col("term"))))
-    scored = (index.found(candidates).withColumn("_shared", shared)
-              .withColumn("similarity", F.col("_shared") / (F.size("grams") + F.size(trigrams(F.col("term"))) - F.col("_shared")))
+    candidates = _listed(index, rare).filter(near).select("probe", "grams", "id").distinct()
+    scored = (with_trigrams(index.found(candidates), "term", "_own")
+              .withColumn("_shared", F.size(F.array_intersect("grams", "_own")))
+              .withColumn("similarity", F.col("_shared") / (F.size("grams") + F.size("_own") - F.col("_shared")))
               .filter(F.col("similarity") >= threshold))
     w = Window.partitionBy("probe").orderBy(F.desc("similarity"), F.asc("term"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))

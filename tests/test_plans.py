@@ -101,8 +101,8 @@ def test_questions_read_stored_tables(spark, sf001, name):
 
 def test_activity_lists_are_labelled_without_a_shuffle(spark, sf001):
     plan = plan_of(jobs.label_code_list(spark, sf001))
-    sites = plan[:plan.index("BroadcastExchange")]
-    assert "Exchange" not in sites
+    assert "Exchange" not in plan and "Join" not in plan
+    assert "from_json" not in plan and "JsonToStructs" not in plan   # the code table is a constant
 
 
 def test_hub_contacts_are_split(spark):
