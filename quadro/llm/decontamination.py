@@ -9,17 +9,22 @@ value, the document must repeat its own.
 A word put in or left out splits a passage into pieces at different offsets.
 Pieces whose values agree are joined before their windows are counted. Texts
 shorter than a window are one window of their own length.
+
+Windows of little but placeholders would match any table of numbers or list of
+names. They don't count, unless a text has no others; then all values must be
+the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.sources.scratch import save
 
 WINDOW = 8
 MIN_WORDS = 4              # words besides placeholders that let a text shorter than a window match with other values
+TELLING_WORDS = 2          # the same for a window of a longer text
 MIN_SHARE = 0.5            # of a benchmark text's windows that a document must hold
 BROADCAST_WINDOWS = 2_000_000
 
@@ -101,9 +106,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (_with_codes(benchmark.select("item_id", "text").distinct()).filter(F.array_join("raw", "") != "")
              .withColumn("width", width))
     # A capitalised word that the same text also writes in lower case is no name.
-    index = save(items.select("item_id", "width", "raw", "template", (F.size("template") - F.col("width") + 1).alias("windows"),
-                              F.explode(_windows(F.col("width"))).alias("w"))
-                 .select("item_id", "width", "windows", "w.hash", F.col("w.at").alias("item_at"),
+    plain = F.filter(F.slice("template", F.col("w.at") + 1, F.col("width")), lambda t: ~t.rlike("[\u0001-\u0003]"))
+    each = (items.select("item_id", "text", "width", "raw", "template", F.explode(_windows(F.col("width"))).alias("w"))
+            .withColumn("telling", (F.size(plain) >= F.when(F.col("width") < WINDOW, MIN_WORDS).otherwise(TELLING_WORDS)).cast("int")))
+    one_text = Window.partitionBy("item_id", "text")
+    index = save(each.withColumn("best", F.max("telling").over(one_text)).filter(F.col("telling") == F.col("best"))
+                 .withColumn("windows", F.count("*").over(one_text))
+                 .select("item_id", "width", "windows", "telling", "w.hash", F.col("w.at").alias("item_at"),
                          F.slice("raw", F.col("w.at") + 1, F.col("width")).alias("item_values"),
                          F.transform(F.slice("template", F.col("w.at") + 1, F.col("width")), lambda t: t.rlike("[\u0001-\u0003]")).alias("slot"),
                          F.array_intersect("raw", "template").alias("ordinary")), "benchmark_windows")
@@ -113,13 +122,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = F.concat(*[F.coalesce(_windows(F.lit(w)), F.array()) for w in widths])
     found = _with_codes(keyed).select("doc_id", "key", F.explode(windows).alias("w")).select("doc_id", "key", "w.*")
     hits = save(found.join(F.broadcast(index) if small else index, "hash"), "hits")
-    texts = with_templates(keyed.join(hits.select("key").distinct(), "key", "left_semi").select("key", "text").dropDuplicates(["key"]))
+    keys = save(hits.select("key").distinct(), "keys")
+    texts = with_templates(keyed.join(keys, "key", "left_semi").select("key", "text").dropDuplicates(["key"]))
 
     same = lambda slots: F.forall(slots, lambda p: p["theirs"] == p["ours"])
-    words = F.size(F.filter("slot", lambda s: ~s))
     pieces = (hits.join(texts, "key").withColumn("slots", _slots(F.col("width")))
               .filter(F.forall("slots", lambda p: (p["theirs"] == p["ours"]) | ~F.array_contains("ordinary", p["theirs"])))
-              .filter((F.col("width") == WINDOW) | (words >= MIN_WORDS) | same(F.col("slots")))
+              .filter((F.col("telling") == 1) | same(F.col("slots")))
               .groupBy("doc_id", "key", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
               .agg(F.collect_set("item_at").alias("found"), F.first("windows").alias("windows"),
                    F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -28,14 +29,17 @@ CONTEXT_WORDS = 8          # on either side of a value
 GENERALISE_FROM = 0.85     # disclosure from which a word is generalised
 REMOVE_FROM = 0.97         # disclosure from which it is removed
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match starts where a run of its first characters does, or where the last match ended (\G), so that long runs
+#: are read once. The spans are those of the patterns without these conditions.
+_EMAIL = regex.compile(r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_IP = regex.compile(r"(?:(?<![0-9])|\G)[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: The same words as in Python's `regex` and in Spark.
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 _WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_WORD_BEFORE = regex.compile(r"(?r)[\p{L}\p{M}\p{N}]+")   # searches backwards
 
 Span = tuple[int, int, str]
 
@@ -71,9 +75,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, values, words = [], [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for start, end, _ in find(text or ""):
-                # A word has some characters; this much text holds the context unless words are very long.
-                left = _WORD.findall(text[max(0, start - 40 * CONTEXT_WORDS):start].lower())[-CONTEXT_WORDS:]
-                right = _WORD.findall(text[end:end + 40 * CONTEXT_WORDS].lower())[:CONTEXT_WORDS]
+                left = [m[0].lower() for m in islice(_WORD_BEFORE.finditer(text, 0, start), CONTEXT_WORDS)][::-1]
+                right = [m[0].lower() for m in islice(_WORD.finditer(text, end), CONTEXT_WORDS)]
                 docs.append(doc_id)
                 values.append(text[start:end].lower())
                 words.append(left + right)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from quadro.sources.scratch import save
 
 DAMPING = 0.85
-STEPS = 12                 # what is still on its way then is 0.85^12, about a seventh
+STEPS = 44                 # less than a thousandth of the rank is still on its way then
 SAVE_EVERY = 4
+PARENT_WEIGHT = 0.1        # of a host and its parent domain, against 1 for each link
 MAX_DISTRUST = 0.5         # share of distrust in a host's rank from which it is blocked
 
 #: (verdict, host and path) of the production list; a rule also covers subdomains.
@@ -51,18 +52,21 @@ def matching_rule(rules: tuple[tuple[str, str], ...]) -> Column:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """(src, dst, weight) between hosts: links in the pages' HTML, and each
-    host with its parent domain in both directions, since whoever runs a
-    domain also hands out its subdomains."""
+    """(src, dst, weight) between hosts: links in the pages' HTML and, much
+    weaker, each host with the domains above it that have pages too, in both
+    directions. Domains without pages may be shared suffixes such as com.br,
+    whose hosts have nothing to do with one another."""
     links = (pages.select(host("url").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("link"))
              .select("src", host(F.regexp_replace("link", "^//", "http://")).alias("dst")))
-    parent = F.regexp_extract("src", r"^[^.]+\.(.+\..+)$", 1)
-    up = pages.select(host("url").alias("src")).distinct().select("src", parent.alias("dst"))
-    grand = up.select(F.col("dst").alias("src")).distinct().select("src", parent.alias("dst"))
-    tree = up.unionByName(grand).distinct()
+    hosts = save(pages.select(host("url").alias("src")).distinct(), "hosts")
+    labels = F.split("src", r"\.")
+    above = F.transform(F.sequence(F.lit(2), F.size(labels) - 1), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    tree = (hosts.filter(F.size(labels) > 2).select("src", F.explode(above).alias("dst"))
+            .join(hosts.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src", "dst"))
     both = tree.unionByName(tree.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return (links.unionByName(both).filter((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
-            .groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    return (links.withColumn("weight", F.lit(1.0)).unionByName(both.withColumn("weight", F.lit(PARENT_WEIGHT)))
+            .filter((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst")))
+            .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:

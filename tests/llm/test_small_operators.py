@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -264,3 +266,57 @@ def test_probabilities_sum_to_one():
         model.sweeps[-1] = last.sum(axis=0)
 
     assert (10 ** model.log10(counts, key)).sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_tables_of_numbers_and_names_are_no_leaks(spark):
+    """Made-up questions and documents."""
+    items = ["What comes next in this row of numbers 2 4 8 16 32 64 128 256 512",
+             "Anna buys 3 red apples and gives 2 of them to Peter before she goes home by bus",
+             "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9"]
+    rain = "Rain in millimetres was " + " ".join(str(i * 7 % 53) for i in range(40)) + " that year"
+    names = " ".join(["Present were"] + [chr(65 + i % 26) + "ora" + chr(97 + i % 7) for i in range(60)])
+    documents = [rain, names, "9 " * 100_000, " ".join(str(i) for i in range(1000)),
+                 "So: " + items[1].replace("Anna", "Maria").replace("3", "7").replace("Peter", "Hugo"),
+                 "Digits 3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 of pi", "x " + items[0] + " y", None, ""]
+    got = decontamination.contaminated(spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in got) == [(4, 1, False), (5, 2, True), (6, 0, True)]
+
+
+# ------------------------------------------------------------ host trust
+
+def test_hosts_under_a_shared_suffix_are_strangers(spark):
+    rows = [(0, "http://spam.co.net/es/x", ""), (1, "http://other.co.net/a", ""), (2, "http://sub.spam.co.net/b", ""),
+            (3, "http://friend.org/", '<a href="http://spam.co.net/es/">'), (4, None, None)]
+    got = url_filters.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in got} == {0: "block", 1: "allow", 2: "block", 3: "block", 4: "allow"}
+
+
+def test_ranks_equal_those_of_plain_pagerank(spark):
+    links = [("a", "b", 2.0), ("a", "c", 1.0), ("b", "a", 1.0), ("c", "d", 0.5), ("c", "a", 0.5), ("e", "a", 1.0)]
+    names = "abcde"
+    move = np.zeros((5, 5))
+    for src, dst, weight in links:
+        move[names.index(dst), names.index(src)] = weight / sum(w for s, _, w in links if s == src)
+    start = np.array([0.75, 0, 0.25, 0, 0])
+    expected = (1 - url_filters.DAMPING) * np.linalg.inv(np.eye(5) - url_filters.DAMPING * move) @ start
+    edges = spark.createDataFrame([("k", *link) for link in links], "kind string, src string, dst string, weight double")
+    seeds = spark.createDataFrame([("k", "a", 3), ("k", "c", 1)], "kind string, host string, seed long")
+    got = {r.host: r["rank"] for r in url_filters.spread(edges, seeds).collect()}
+    assert all(abs(got.get(n, 0) - expected[i]) < 0.002 for i, n in enumerate(names))
+
+
+# ------------------------------------------------------------ personal data
+
+def test_patterns_read_long_runs_once():
+    """The spans equal those of the plain patterns; made-up texts."""
+    draw = random.Random(8)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for _ in range(20_000):
+        text = "".join(draw.choice("a1.@_-2 .1") for _ in range(draw.randint(1, 30)))
+        for kind, pattern in plain.items():
+            found = {"email": personal_data._EMAIL, "ip": personal_data._IP}[kind].finditer(text)
+            assert [m.span() for m in found] == [m.span() for m in re.finditer(pattern, text)], text
+    begin = time.perf_counter()
+    assert personal_data.find("1" * 1_000_000) == [] and personal_data.find("a" * 1_000_000 + " @b.c") == []
+    assert time.perf_counter() - begin < 20
