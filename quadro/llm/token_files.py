@@ -8,6 +8,7 @@ name and renamed, so a repeated task leaves the same files.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -39,12 +40,13 @@ class Encoder:
     text of plain lines with single spaces equals the sum of its words. Each
     distinct word is looked up once per call and its ids are copied to all its
     places. New words are encoded together and told apart by the space or line
-    break that only the first token of each can hold. Any other text is
-    encoded in one go. Strings that name special tokens are ordinary text."""
+    break that only the first token of each can hold. Any other text, and one
+    that names a special token, is encoded in one go."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_IRREGULAR, *special])
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -76,7 +78,7 @@ class Encoder:
         """The token ids of all texts in a row, and where those of each text
         end; NULL has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        whole = pc.match_substring_regex(texts, _IRREGULAR)
+        whole = pc.match_substring_regex(texts, self.whole)
         first, none = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
         lines = pc.replace_substring(pc.if_else(whole, none, texts), "\n", " \n")
         words = pc.split_pattern(pc.binary_join_element_wise(first, lines, none), " ")
