@@ -27,7 +27,6 @@ from quadro.sources.scratch import save
 
 STEM_CHARS = range(3, 13)
 TRAINING_ROWS = 8000       # labelled documents the lexicon is learned from at most
-LEXICON_ENTRIES = 5000
 MIN_TOXIC_DOCS = 4
 MIN_WEIGHT = 3.0           # log-odds of an entry: 20 times likelier in toxic texts
 
@@ -163,9 +162,8 @@ def train(documents: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] =
     counts = save(sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
                   .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
     odds = F.log((F.col("toxic") + 0.5) / (toxic_docs + 1) / ((F.col("clean") + 0.5) / (clean_docs + 1)))
-    best = (counts.filter(~F.col("stem").endswith(" ") & (F.col("toxic") >= MIN_TOXIC_DOCS) & (odds >= MIN_WEIGHT))
-            .orderBy(F.desc(odds * F.col("toxic")), "stem").limit(LEXICON_ENTRIES).collect())
-    weights = _select(best, toxic_docs, clean_docs)
+    telling = counts.filter(~F.col("stem").endswith(" ") & (F.col("toxic") >= MIN_TOXIC_DOCS) & (odds >= MIN_WEIGHT))
+    weights = _select(telling.collect(), toxic_docs, clean_docs)
     exceptions = (*exceptions, *_clean_words(counts, weights, toxic_docs, clean_docs))
     lexicon = Lexicon(weights, exceptions)
 
