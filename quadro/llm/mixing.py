@@ -11,6 +11,8 @@ last few of a source form a small problem that is solved by enumeration.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +23,7 @@ from quadro.sources.scratch import save
 BLOCK_DOCS = 20_000
 LANDING_DOCS = 12
 WORDS = r"[^\x20\x09-\x0D]+"
+DECIDED, UNDECIDED = "p IN (0, 1)", "p NOT IN (0, 1)"
 
 
 def count_words(text: str = "text") -> Column:
@@ -110,38 +113,44 @@ def _pass(final: bool):
     return lambda block: _decide(final, block)
 
 
-def mix_sources(documents: DataFrame, max_repeat: int = 3, seed: int = 0) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies): how often each of
-    the `documents` (doc_id, source, size) enters the mix, 0 to `max_repeat`.
-
-    Sources take part by `repeating_weights`. Rows that share doc_id and
-    source are one document whose size is their sum. The same input and seed
-    give the same mix."""
-    units = (documents.groupBy(F.col("doc_id"), F.col("source")).agg(F.sum("size").alias("size")))
-    units = save(units, "units")
+def _rated(units: DataFrame, max_repeat: int, seed: int) -> DataFrame:
+    """Adds to `units` (doc_id, source, size) what their source gets:
+    source_size, target and docs, its number of units; whole, the copies that
+    each takes for certain; p, the probability of one more; and draw."""
     sources = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
-    targets = save(source_targets(repeating_weights(sources), max_repeat), "targets")
+    targets = save(source_targets(repeating_weights(sources), max_repeat), "targets").withColumnRenamed("source", "name")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + 1e-9)
-    rated = (units.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-             .withColumn("whole", whole).withColumn("p", F.greatest(rate - whole, F.lit(0.0)))
-             .withColumn("draw", F.pmod(F.xxhash64("doc_id", "source", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40))
-             .select("doc_id", "source", "size", "source_size", "target", "docs", "whole", "p", "draw"))
-    rated = save(rated, "rated")
-    undecided = (F.col("p") > 0) & (F.col("p") < 1)
-    done, rest = rated.filter(~undecided), rated.filter(undecided)
+    return (units.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name", "weight")
+            .withColumn("whole", whole).withColumn("p", F.greatest(rate - whole, F.lit(0.0)))
+            .withColumn("draw", F.pmod(F.xxhash64("doc_id", "source", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)))
+
+
+def _settled(rated: DataFrame) -> DataFrame:
+    """The stored rows `rated` with every p moved to 0 or 1."""
+    done, rest = rated.filter(DECIDED), rated.filter(UNDECIDED)
     while True:
         largest = rest.agg(F.max("docs")).first()[0] or 0
         final = largest <= BLOCK_DOCS
         blocks = F.ceil(F.col("docs") / BLOCK_DOCS)
         moved = save(rest.groupBy("source", F.pmod(F.xxhash64("draw", F.lit(largest)), blocks))
                      .applyInArrow(_pass(final), rest.schema), "moved")
-        done, rest = done.unionByName(moved.filter(~undecided)), moved.filter(undecided)
+        done, rest = done.unionByName(moved.filter(DECIDED)), moved.filter(UNDECIDED)
         if final:
-            break
+            return done
         rest = rest.withColumn("docs", 2 * blocks)  # at most two are left in a block
-    return done.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("whole") + F.col("p")).cast("int").alias("copies"))
+
+
+def mix_sources(documents: DataFrame, max_repeat: int = 3, seed: int = 0) -> DataFrame:
+    """(doc_id, source, size, source_size, target, copies): how often each of
+    the `documents` (doc_id, source, size) enters the mix, 0 to `max_repeat`.
+
+    Sources take part by `repeating_weights`. Rows that share doc_id and
+    source are one document whose size is their sum. The same input and seed
+    give the same mix."""
+    units = save(documents.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "units")
+    return (_settled(save(_rated(units, max_repeat, seed), "rated"))
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("p")).cast("int").alias("copies")))
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -153,10 +162,33 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
                                      (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def mixed(documents: DataFrame) -> DataFrame:
-    """`documents` as the mix takes them: each row as often as decided."""
-    choice = (mix_sources(documents.select("doc_id", "source", count_words().alias("size"))).filter("copies > 0")
-              .select(F.col("doc_id").alias("chosen"), F.col("source").alias("of"), "copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("chosen")) & F.col("source").eqNullSafe(F.col("of"))
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source").join(save(choice, "choice"), same)
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+def _decide_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Moves the probabilities of each source within a batch; at most two of
+    them stay between 0 and 1. All other columns pass through."""
+    for batch in batches:
+        p, size = batch["p"].to_numpy().copy(), batch["size"].to_numpy().astype(float)
+        draw, source = batch["draw"].to_numpy(), batch["source"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        order = np.lexsort((size, draw, source))
+        for rows in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
+            p[rows] = flight(size[rows], p[rows], draw[rows])
+        yield batch.set_column(batch.schema.get_field_index("p"), "p", pa.array(p))
+
+
+def mixed(documents: DataFrame, max_repeat: int = 3, seed: int = 0) -> DataFrame:
+    """`documents` (doc_id, source, text and any other columns) as the mix
+    takes them: each row 0 to `max_repeat` times.
+
+    Every row is a document of its own here, repeated rows too. Most are
+    decided where they are read. Only the few left open in each batch are
+    settled together and joined with their rows, so texts aren't shuffled."""
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", count_words().alias("size"))
+    rated = _rated(rows, max_repeat, seed).withColumn("at", F.monotonically_increasing_id())
+    rated = rated.select("row", "at", "source", "size", "whole", "p", "draw")
+    flown = save(rated.mapInArrow(_decide_in_place, rated.schema), "flown")
+    open_ = save(flown.filter(UNDECIDED).drop("row"), "open")
+    left = save(open_.groupBy(F.col("source").alias("name")).agg(F.count("*").alias("docs")), "left")
+    late = _settled(save(open_.join(left, F.col("source").eqNullSafe(F.col("name"))).drop("name"), "open"))
+    copies = (F.col("whole") + F.col("p")).cast("int").alias("copies")
+    chosen = (flown.filter(DECIDED).select("row", copies)
+              .unionByName(flown.filter(UNDECIDED).select("row", "at").join(late.select("at", copies), "at").drop("at")))
+    return chosen.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -74,10 +74,28 @@ def test_mix_reaches_targets(spark):
     assert (got.taken <= 3 * got["size"]).all()
     again = mixing.mixed_documents(df.repartition(3)).toPandas()
     assert dict(zip(got.doc_id, got.taken)) == dict(zip(again.doc_id, again.taken))
-    assert mixing.mixed(df).count() > 0
     assert mixing.mixed_documents(df.limit(0)).count() == 0
 
 
+def test_mixed_rows_reach_targets_and_keep_their_columns(spark):
+    """Also with NULLs, a repeated row and columns named like the operator's own."""
+    rows = [(i, "abcd"[min(i % 7, 3)] if i % 11 else None, " ".join(["w"] * (i * i % 97)) if i % 50 else None, -i, "x")
+            for i in range(900)]
+    df = spark.createDataFrame(rows + rows[5:6], "doc_id long, source string, text string, p long, at string")
+    got = mixing.mixed(df.repartition(5))
+    assert got.columns == df.columns
+    got = [tuple(r) for r in got.collect()]
+    assert set(got) <= set(rows) and max(Counter(got).values()) <= 6
+    sizes, taken = Counter(), Counter()
+    for count, table in ((sizes, rows + rows[5:6]), (taken, got)):
+        for _, source, text, *_ in table:
+            count[source] += len(WORDS.findall(text or ""))
+    names = sorted(s for s in sizes if s is not None) + [None]
+    for source, target in fill(sizes, {s: 1 + i % 3 for i, s in enumerate(names)}, 3).items():
+        assert abs(taken[source] - target) <= 5
+    assert mixing.mixed(df.limit(0)).count() == 0
+
+
 def test_flight_keeps_totals():
     rng = np.random.default_rng(0)
     size, p, draw = rng.integers(1, 500, 800).astype(float), np.full(800, 0.37), rng.random(800)
