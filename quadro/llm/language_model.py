@@ -1,195 +1,230 @@
-"""Perplexity under a hierarchical Pitman-Yor model of words.
-
-Words that open a sentence and words inside one have restaurants of their
-own, which share a parent for all words. In a restaurant customers are tokens
-and every table serves one word; each new table sends a customer to the
-parent. The parent's own base is diffuse: a new table there is a word never
-seen, and all such words count as one. Tables are seated by Gibbs sampling,
-and probabilities are averaged over the samples.
-
-Texts are read once and kept as numbered words in blocks. Only the distinct
-words of each block travel to be counted, and their probabilities back.
+"""Perplexity under a hierarchical Pitman-Yor model of word pairs.
+
+Every word has a restaurant for the words that follow it. Customers are tokens
+and every table serves one word. All these restaurants share a parent: each of
+their tables sends it a customer. The parent's own base is even over the known
+words and one more, which stands for all words never seen.
+
+Seats are sampled by Gibbs steps. A step takes all customers of a word out of
+a restaurant and seats them anew, given everyone else: the number of tables is
+drawn from its exact distribution; for more than `EXACT` customers it is the
+mean of that distribution, rounded up or down at random. Steps of one sweep see the totals of
+the sweep before, so Spark runs them side by side. Probabilities are averaged
+over the samples after burn-in.
+
+Texts are kept as numbered words in blocks. A pair that the corpus holds once
+always has one table, so only pairs that come back are seated and looked up.
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadro.llm.words import mix, slices
+from quadro.llm.words import slices, split
 from quadro.sources.scratch import save
 
-BLOCK_BYTES = 12 << 20     # of text, about
-END = "\n"                 # closes every text; no word contains it
-BURN_IN, SAMPLES = 2, 4
+BLOCK_WORDS = 1_500_000    # in one block, about
+BURN_IN, SAMPLES = 1, 2
 STRENGTH = 1.0
-ONE_BY_ONE = 32            # customers of a word that are seated singly; later ones in growing parties
-
+EXACT = 128
+_END = np.uint64(0)        # closes every text, and comes before its first word
+_ROWS = 100_000
+
+
+# ---------------------------------------------------------------- seating
+
+@lru_cache(maxsize=4)
+def _partitions(discount: float) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat n customers (rows) at t
+    tables (columns)."""
+    log = np.full((EXACT + 1, EXACT + 2), -np.inf)
+    log[0, 0] = 0
+    for n in range(1, EXACT + 1):
+        t = np.arange(1, n + 1)
+        with np.errstate(divide="ignore"):
+            log[n, t] = np.logaddexp(log[n - 1, t - 1], np.log(np.maximum(n - 1 - discount * t, 0)) + log[n - 1, t])
+    return log
+
+
+def seat(customers: np.ndarray, pull: np.ndarray, draw: np.ndarray, discount: float) -> np.ndarray:
+    """Tables of words with `customers` each, where a new table has the weight
+    `pull`. `draw` holds one random number from 0 to 1 for each word."""
+    log = _partitions(discount)
+    tables = np.minimum(customers, 1)
+    for n in np.unique(customers[(customers > 1) & (customers <= EXACT)]):
+        at = np.flatnonzero(customers == n)
+        t = np.arange(1, n + 1)
+        weight = log[n, t] + t * np.log(pull[at])[:, None]
+        upto = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+        tables[at] = 1 + (upto < draw[at, None] * upto[:, -1:]).sum(axis=1)
+    many = customers > EXACT
+    if many.any():
+        # The weights of t tables are the coefficients of exp(pull * (1 - y^discount) / discount) in z = 1 - y.
+        # For many customers the y at the saddle point gives their mean.
+        n, p = customers[many], pull[many]
+        low, high = np.full(len(n), -60.0), np.zeros(len(n))    # of log y
+        for _ in range(50):
+            middle = (low + high) / 2
+            y = np.exp(middle)
+            above = (1 - y) * (p * y ** (discount - 1) + (1 - discount) / y) > n - 1
+            low, high = np.where(above, middle, low), np.where(above, high, middle)
+        extra = p * (1 - np.exp(discount * low)) / discount
+        tables[many] = np.minimum(1 + np.floor(extra + draw[many]), n)
+    return tables
+
+
+def _seated(discount: float) -> Callable[..., Column]:
+    @F.pandas_udf("long")
+    def tables(customers: pd.Series, pull: pd.Series, draw: pd.Series) -> pd.Series:
+        return pd.Series(seat(customers.to_numpy(), pull.to_numpy(), draw.to_numpy(), discount))
+
+    return tables
+
+
+def _draw(*key: Column) -> Column:
+    """A number from 0 to 1 that depends on `key` alone."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 52)) / float(1 << 52)
+
+
+# ----------------------------------------------------------------- blocks
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (doc_id, held_out, text) as blocks of numbered words, with how
-    often training texts use each word in either restaurant."""
-    number, size = 0, 0
-    index: dict[bytes, int] = {END.encode(): 0}
-    ids: list[int] = []
-    held: list[bool] = []
-    codes: list[np.ndarray] = []
+    """Rows of (doc_id, held_out, text) as blocks of numbered words."""
+    number = size = 0
+    parts: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
 
     def close() -> pa.RecordBatch:
-        nonlocal number, size
-        words = list(index)
-        final = np.array([w[-1:] in (b".", b"!", b"?", b"\n") for w in words])
-        code = np.concatenate(codes)
-        ends = np.cumsum([len(c) for c in codes])
-        opening = np.concatenate([[True], final[code[:-1]]])
-        trained = np.repeat(~np.array(held), [len(c) for c in codes])
-        counts = [np.bincount(code[trained & where], minlength=len(words)) for where in (opening, ~opening)]
-        row = pa.record_batch([
-            pa.array([TaskContext.get().partitionId() << 32 | number]), pa.array([ids]), pa.array([held]), pa.array([ends.tolist()]),
-            pa.array([code.astype("<i4").tobytes()]), pa.array([np.packbits(opening).tobytes()]),
-            pa.array([[w.decode("utf-8", "replace") for w in words]]),
-            *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in counts]],
-            ["block", "ids", "held", "ends", "codes", "opening", "words", "open_counts", "inner_counts"])
-        number, size = number + 1, 0
-        index.clear(), ids.clear(), held.clear(), codes.clear()
-        index[END.encode()] = 0
-        return row
+        words, codes = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
+        lengths = np.concatenate([p[2] for p in parts])
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.record_batch([
+            pa.array([TaskContext.get().partitionId() << 32 | number]), one(pa.concat_arrays([p[0] for p in parts])),
+            one(pa.concat_arrays([p[1] for p in parts])), one(pa.array(lengths)),
+            pa.array([words.tobytes()]), pa.array([codes.astype("<i4").tobytes()])],
+            ["block", "ids", "held", "lengths", "words", "codes"])
 
     for part in (b.slice(lo, hi - lo) for b in batches for lo, hi in slices(b.column(2))):
-        for doc_id, out, text in zip(*(c.to_pylist() for c in part.columns)):
-            words = (text or "").encode().lower().split()
-            for w in set(words):
-                index.setdefault(w, len(index))
-            codes.append(np.fromiter(map(index.__getitem__, words + [END.encode()]), np.int32, len(words) + 1))
-            ids.append(doc_id)
-            held.append(out)
-            size += len(text or "")
-            if size >= BLOCK_BYTES:
-                yield close()
-    if ids:
+        words = split(part.column(2), fold_case=True)
+        tokens = np.insert(words.hash, words.first[1:], _END)
+        parts.append((part.column(0), part.column(1), np.diff(words.first) + 1, tokens))
+        size += len(tokens)
+        if size >= BLOCK_WORDS:
+            yield close()
+            parts.clear()
+            number, size = number + 1, 0
+    if parts:
         yield close()
 
 
-_BLOCK_SCHEMA = ("block long, ids array<long>, held array<boolean>, ends array<long>, codes binary, opening binary, "
-                 "words array<string>, open_counts array<long>, inner_counts array<long>")
-
-
-@dataclass
-class Model:
-    """Customers per restaurant, distinct words, discount, and the tables
-    after each sweep so far. Seats are drawn from hashes of the words, so a
-    word's seats can be worked out anew wherever they are needed."""
-
-    customers: np.ndarray
-    words: int
-    discount: float
-    sweeps: list[np.ndarray]
-
-    def seat(self, counts: np.ndarray, key: np.ndarray, sweep: int, tables: np.ndarray) -> np.ndarray:
-        """New tables for words (rows) in both restaurants (columns), given
-        the tables before."""
-        before = self.sweeps[sweep]
-        for r in range(2):
-            base = self._parent(tables, before)
-            pull = (STRENGTH + self.discount * before[r]) * base
-            n, t = np.minimum(counts[:, r], 1).astype(float), np.minimum(counts[:, r], 1).astype(float)
-            step = 0
-            open_ = np.flatnonzero(n < counts[:, r])
-            while len(open_):
-                party = np.minimum(np.where(n[open_] < ONE_BY_ONE, 1, n[open_] // 8), counts[open_, r] - n[open_])
-                chance = pull[open_] / (n[open_] - self.discount * t[open_] + pull[open_])
-                draw = (mix(key[open_] + np.uint64((sweep * 2 + r) * 4096 + step)) >> np.uint64(11)) / float(1 << 53)
-                t[open_] += np.floor(party * chance + draw)
-                n[open_] += party
-                step += 1
-                open_ = open_[n[open_] < counts[open_, r]]
-            tables = tables.copy()
-            tables[:, r] = t
-        return tables
-
-    def _parent(self, tables: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Probability of each word in the parent; never seen ones together
-        have what is left."""
-        own = tables.sum(axis=1)
-        return np.where(own > 0, own - self.discount, STRENGTH + self.discount * self.words) / (STRENGTH + totals.sum())
-
-    def states(self, counts: np.ndarray, key: np.ndarray) -> Iterator[np.ndarray]:
-        """The tables of the words after each sweep."""
-        tables = np.minimum(counts, 1).astype(float)
-        yield tables
-        for sweep in range(len(self.sweeps) - 1):
-            tables = self.seat(counts, key, sweep, tables)
-            yield tables
-
-    def log10(self, counts: np.ndarray, key: np.ndarray) -> np.ndarray:
-        """Log-probability of words in both restaurants, averaged over the
-        samples after burn-in."""
-        total = np.zeros(counts.shape)
-        for i, tables in enumerate(self.states(counts, key)):
-            if i >= min(BURN_IN, len(self.sweeps) - 1):
-                parent = self._parent(tables, self.sweeps[i])[:, None]
-                total += (np.maximum(counts - self.discount * tables, 0)
-                          + (STRENGTH + self.discount * self.sweeps[i]) * parent) / (STRENGTH + self.customers)
-        return np.log10(total / max(len(self.sweeps) - min(BURN_IN, len(self.sweeps) - 1), 1))
-
-
-def _counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return (np.column_stack([batch["open_count"].to_numpy(), batch["inner_count"].to_numpy()]).astype(float),
-            batch["key"].to_numpy().view(np.uint64))
-
-
-def fit(vocabulary: DataFrame) -> Model:
-    """Samples the seating of (word, key, open_count, inner_count). Every
-    sweep is one pass that returns two sums."""
-    both = F.col("open_count") + F.col("inner_count")
-    known = vocabulary.filter(both > 0).select("key", "open_count", "inner_count")
-    t = known.agg(F.coalesce(F.sum("open_count"), F.lit(0)), F.coalesce(F.sum("inner_count"), F.lit(0)), F.count("*"),
-                  F.count_if(F.col("open_count") > 0), F.count_if(F.col("inner_count") > 0),
-                  F.count_if(both == 1), F.count_if(both == 2)).first()
-    discount = min(max(t[5] / max(t[5] + 2 * t[6], 1), 0.1), 0.9)
-    model = Model(np.array(t[:2], float), t[2], discount, [np.array(t[3:5], float)])
-    for _ in range(BURN_IN + SAMPLES - 1):
-        model.sweeps.append(model.sweeps[-1])
-
-        def tables(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *_, last = model.states(*_counts(batch))
-                yield pa.record_batch([[float(last[:, 0].sum())], [float(last[:, 1].sum())]], ["a", "b"])
-
-        sums = known.mapInArrow(tables, "a double, b double").agg(F.sum("a"), F.sum("b")).first()
-        model.sweeps[-1] = np.array([sums[0] or 0, sums[1] or 0], float)
-    return model
-
-
-def _score(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks joined with what their words got, as one row per document."""
-    n, v = model.customers.sum(), model.words
-    for batch in batches:
-        for row in range(batch.num_rows):
-            cell = {name: batch[name].slice(row, 1) for name in batch.schema.names}
-            answer = cell["answers"].flatten()
-            count = answer.field("count").to_numpy()
-            prob = np.column_stack([answer.field("open").to_numpy(), answer.field("inner").to_numpy()]).astype(float)
-            order = np.argsort(answer.field("at").to_numpy())
-            count, prob = count[order], prob[order]
-            code = np.frombuffer(cell["codes"][0].as_buffer(), "<i4")
-            inner = 1 - np.unpackbits(np.frombuffer(cell["opening"][0].as_buffer(), np.uint8), count=len(code))
-            ends = cell["ends"].flatten().to_numpy()
-
-            def sums(x: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(x, np.concatenate([[0], ends[:-1]]))
-
-            yield pa.record_batch([
-                cell["ids"].flatten(), cell["held"].flatten(), pa.array(np.diff(ends, prepend=0)),
-                pa.array(sums((count > 0)[code].astype(np.int64))), pa.array(np.full(len(ends), int(n))),
-                pa.array(sums(np.log10((count + 1) / (n + v + 1))[code])), pa.array(sums(prob[code, inner]))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+class _Block:
+    """A block's distinct words, its tokens as their numbers, and its distinct
+    pairs of neighbours, with how often training texts use each."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch, row: int = 0) -> None:
+        cell = {name: table[name][row] for name in ("block", "ids", "held", "lengths", "words", "codes")}
+        self.number = cell["block"].as_py()
+        self.ids, self.held = cell["ids"].values, cell["held"].values
+        self.lengths = cell["lengths"].values.to_numpy()
+        self.words = np.frombuffer(cell["words"].as_buffer(), np.int64)
+        self.codes = np.frombuffer(cell["codes"].as_buffer(), "<i4")
+        trained = np.repeat(~self.held.to_numpy(zero_copy_only=False), self.lengths)
+        before = np.concatenate([[0], self.codes[:-1]]).astype(np.int64)   # the end of a text has number 0
+        pairs, self.pair = np.unique(before * len(self.words) + self.codes, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(self.words))
+        self.pair_uses = np.bincount(self.pair[trained], minlength=len(pairs))
+        self.word_uses = np.bincount(self.codes[trained], minlength=len(self.words))
+
+
+def _rows(block: int, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    n = len(next(iter(columns.values())))
+    whole = pa.record_batch({"block": np.full(n, block), "at": np.arange(n, dtype=np.int32)} | columns)
+    for lo in range(0, n, _ROWS):
+        yield whole.slice(lo, _ROWS)
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in (_Block(batch, row) for batch in batches for row in range(batch.num_rows)):
+        used, n = b.pair_uses > 0, len(b.words)
+        yield from _rows(b.number, {"word": b.words, "uses": b.word_uses, "after": np.bincount(b.context[used], minlength=n),
+                                    "before": np.bincount(b.word[used], minlength=n)})
+
+
+def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in (_Block(batch, row) for batch in batches for row in range(batch.num_rows)):
+        yield from _rows(b.number, {"context": b.words[b.context], "word": b.words[b.word], "uses": b.pair_uses})
+
+
+# ---------------------------------------------------------------- sampling
+
+def _restaurants(words: DataFrame, pairs: DataFrame, known: int, discount: float, parent_tables: int, sweep: int) -> tuple[DataFrame, int]:
+    """`words` with the tables of their own restaurants as `pull`, the weight
+    of a new table there, and their probability in the parent as `chance`;
+    also the parent's number of tables."""
+    more = F.col("tables") - F.col("blocks")       # `after` and `before` count a pair once for each block
+    change = (pairs.select(F.explode(F.array(F.struct(F.col("context").alias("word"), more.alias("own"), F.lit(0).alias("sent")),
+                                             F.struct("word", F.lit(0).alias("own"), more.alias("sent")))).alias("c"))
+              .groupBy("c.word").agg(F.sum("c.own").alias("own"), F.sum("c.sent").alias("sent")))
+    base = lambda tables: F.lit((STRENGTH + discount * tables) / (known + 1))
+    seats = save(words.join(change, "word", "left")
+                 .withColumn("own", F.col("after") + F.coalesce("own", F.lit(0)))
+                 .withColumn("sent", F.col("before") + F.coalesce("sent", F.lit(0)))
+                 .withColumn("tables", _seated(discount)("sent", base(parent_tables), _draw(F.col("word"), F.lit(sweep)))), "seats")
+    sent, tables = seats.agg(F.coalesce(F.sum("sent"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+    return seats.select(*words.columns, (STRENGTH + discount * F.col("own")).alias("pull"),
+                        ((F.col("sent") - discount * F.col("tables") + base(tables)) / (STRENGTH + sent)).alias("chance")), tables
+
+
+def sample(words: DataFrame, pairs: DataFrame, known: int, discount: float) -> tuple[DataFrame, DataFrame]:
+    """Seats the customers of `pairs` (context, word, uses, blocks) sweep by
+    sweep. Returns `words` with `samples` of (pull, chance), and `pairs` with
+    `own`, what their customers weigh on average."""
+    words = words.withColumn("samples", F.array().cast("array<struct<pull:float,chance:float>>"))
+    pairs = pairs.withColumn("seated", F.lit(0).cast("long"))
+    seats, parent_tables = _restaurants(words, pairs.withColumn("tables", F.least("uses", F.lit(1))), known, discount, known, 0)
+    for sweep in range(1, BURN_IN + SAMPLES + 1):
+        pull = F.col("pull") * F.col("chance")
+        drawn = save(pairs.join(seats.select(F.col("word").alias("context"), "pull"), "context").join(seats.select("word", "chance"), "word")
+                     .select(*pairs.columns, _seated(discount)("uses", pull, _draw(F.col("context"), F.col("word"), F.lit(sweep))).alias("tables")),
+                     "drawn")
+        seats, parent_tables = _restaurants(seats.select(*words.columns), drawn, known, discount, parent_tables, sweep)
+        if sweep > BURN_IN:
+            drawn = drawn.withColumn("seated", F.col("seated") + F.col("tables"))
+            now = F.struct(F.col("pull").cast("float").alias("pull"), F.col("chance").cast("float").alias("chance"))
+            seats = seats.withColumn("samples", F.concat("samples", F.array(now)))
+        pairs = drawn.drop("tables")
+    return seats.drop("pull", "chance"), pairs.withColumn("own", F.col("uses") - discount / SAMPLES * F.col("seated"))
+
+
+# ----------------------------------------------------------------- scoring
+
+def _score(tokens: int, known: int, discount: float, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """One row for each document of a block, given what its words and its
+    pairs got."""
+    b = _Block(blocks)
+    of_word = answers.filter(pa.compute.is_valid(answers["samples"]))
+    of_pair = answers.filter(pa.compute.is_null(answers["samples"]))
+    order = np.argsort(of_word["at"].to_numpy())
+    uses = of_word["uses"].to_numpy()[order]
+    samples = of_word["samples"].combine_chunks().flatten()
+    pull, chance = (samples.field(name).to_numpy().astype(float).reshape(-1, SAMPLES)[order] for name in ("pull", "chance"))
+    own = b.pair_uses * (1 - discount)              # pairs that no other place holds
+    own[of_pair["at"].to_numpy()] = of_pair["own"].to_numpy()
+    shared = sum(pull[b.context, s] * chance[b.word, s] for s in range(SAMPLES)) / SAMPLES
+    score = np.log10((own + shared) / (STRENGTH + uses[b.context]))
+    first = np.cumsum(b.lengths) - b.lengths
+    sums = lambda values: np.add.reduceat(values, first)
+    return pa.table({"doc_id": b.ids, "held_out": b.held, "n_tokens": b.lengths, "n_known": sums((uses > 0)[b.codes].astype(np.int64)),
+                     "train_tokens": np.full(len(first), tokens), "base_score": sums(np.log10((uses + 1) / (tokens + known + 1))[b.codes]),
+                     "score": sums(score[b.pair])})
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -198,27 +233,28 @@ def score_documents(documents: DataFrame) -> DataFrame:
     in training, train_tokens, base_score (add-one unigrams) and score, both
     log10 of the text's probability. Perplexity is 10^(-score / n_tokens).
 
-    A-Z count as a-z; NULL counts as empty. Without training texts every
-    token is unknown. Other columns are ignored."""
+    A-Z count as a-z; NULL counts as empty. Repeated rows are texts of their
+    own. Without training texts every token is unknown; without rows there
+    are no results. Other columns are ignored."""
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
-    blocks = save(documents.select(F.col("doc_id").cast("long"), held.alias("held"), "text").mapInArrow(_blocks, _BLOCK_SCHEMA), "blocks")
-    used = blocks.select("block", F.posexplode(F.arrays_zip("words", "open_counts", "inner_counts")).alias("at", "w"))
-    used = used.select("block", "at", "w.*")
-    vocabulary = save(used.groupBy(F.col("words").alias("word"))
-                      .agg(F.sum("open_counts").alias("open_count"), F.sum("inner_counts").alias("inner_count"))
-                      .withColumn("key", F.xxhash64("word")), "vocabulary")
-    model = fit(vocabulary)
-
-    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, key = _counts(batch)
-            p = model.log10(counts, key).astype(np.float32)
-            yield pa.record_batch([batch["word"], pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(p[:, 0]), pa.array(p[:, 1])],
-                                  ["word", "count", "open", "inner"])
-
-    rated = save(vocabulary.mapInArrow(probabilities, "word string, count long, open float, inner float"), "rated")
-    answers = (used.select("block", "at", F.col("words").alias("word")).join(rated, "word")
-               .groupBy("block").agg(F.collect_list(F.struct("at", "count", "open", "inner")).alias("answers")))
-    return (blocks.select("block", "ids", "held", "ends", "codes", "opening").join(answers, "block")
-            .mapInArrow(lambda batches: _score(model, batches), "doc_id long, held_out boolean, n_tokens long, n_known long, "
-                        "train_tokens long, base_score double, score double"))
+    blocks = save(documents.select(F.col("doc_id").cast("long"), held.alias("held"), "text").mapInArrow(
+        _blocks, "block long, ids array<long>, held array<boolean>, lengths array<long>, words binary, codes binary"), "blocks")
+    word_rows = blocks.mapInArrow(_word_rows, "block long, at int, word long, uses long, after long, before long")
+    pair_rows = blocks.mapInArrow(_pair_rows, "block long, at int, context long, word long, uses long")
+    words = save(word_rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("uses", "after", "before")]), "words")
+    again = save(pair_rows.groupBy("context", "word")
+                 .agg(F.sum("uses").alias("uses"), F.count_if(F.col("uses") > 0).alias("blocks"), F.count("*").alias("places"))
+                 .filter("uses > 1 or uses = 1 and places > 1").drop("places"), "pairs")
+    tokens, known, distinct = words.agg(*[F.coalesce(x, F.lit(0)) for x in (F.sum("uses"), F.count_if(F.col("uses") > 0), F.sum("after"))]).first()
+    extra, once, twice = again.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.count_if(F.col("uses") == 1), F.count_if(F.col("uses") == 2)).first()
+    once += distinct - extra
+    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+    words, again = sample(words, again, known, discount)
+
+    answers = (word_rows.select("block", "at", "word").join(words.select("word", "uses", "samples"), "word")
+               .select("block", "at", "uses", "samples", F.lit(None).cast("double").alias("own"))
+               .unionByName(pair_rows.select("block", "at", "context", "word").join(again.select("context", "word", "own"), ["context", "word"])
+                            .select("block", "at", "own"), allowMissingColumns=True))
+    return (blocks.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(partial(_score, tokens, known, discount), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                          "train_tokens long, base_score double, score double"))

@@ -272,18 +272,59 @@ def test_scores_and_base(spark):
     assert out.score.sum() > out.base_score.sum()
 
 
-def test_probabilities_sum_to_one():
-    rng = np.random.default_rng(2)
-    counts = np.vstack([rng.integers(0, 60, (300, 2)), [[500, 3]], [[0, 0]]]).astype(float)
-    counts[:300][counts[:300].sum(axis=1) == 0] = 1
-    key = rng.integers(0, 1 << 63, len(counts), dtype=np.uint64)
-    model = language_model.Model(counts.sum(axis=0), len(counts) - 1, 0.6, [(counts > 0).sum(axis=0).astype(float)])
-    for _ in range(language_model.BURN_IN + language_model.SAMPLES - 1):
-        model.sweeps.append(model.sweeps[-1])
-        *_, last = model.states(counts, key)
-        model.sweeps[-1] = last.sum(axis=0)
-
-    assert (10 ** model.log10(counts, key)).sum(axis=0) == pytest.approx([1, 1])
+def _tables_one_by_one(customers, pull, discount, rng, sweeps):
+    """Mean number of tables when single customers leave and sit down again."""
+    tables, seen = [1] * customers, []
+    for _ in range(sweeps):
+        for _ in range(customers):
+            at = rng.choices(range(len(tables)), tables)[0]
+            tables[at] -= 1
+            tables = [t for t in tables if t]
+            at = rng.choices(range(len(tables) + 1), [t - discount for t in tables] + [pull])[0]
+            tables = tables + [1] if at == len(tables) else [t + (i == at) for i, t in enumerate(tables)]
+        seen.append(len(tables))
+    return np.mean(seen[sweeps // 10:])
+
+
+@pytest.mark.parametrize("customers, pull", [(2, 0.5), (6, 0.05), (9, 3.0), (40, 2.0), (150, 40.0)])
+def test_tables_match_a_plain_gibbs_sampler(customers, pull):
+    draws = (np.arange(2000) + 0.5) / 2000
+    got = language_model.seat(np.full(2000, customers), np.full(2000, pull), draws, 0.6).mean()
+    expected = _tables_one_by_one(customers, pull, 0.6, random.Random(4), 600_000 // customers)
+    assert got == pytest.approx(expected, rel=0.05)
+
+
+def test_word_pairs_share_all_probability(spark):
+    """After any word, known words and one unseen word add up to 1; the order of words matters."""
+    rng = random.Random(8)
+    train = [d for d in range(400) if zlib.crc32(str(d).encode()) % 7 != 2][:60]
+    asked = [d for d in range(400, 4000) if zlib.crc32(str(d).encode()) % 7 == 2]
+    texts = [" ".join(rng.choice(["red fox", "old fox", "the red", "a", "dog"]) for _ in range(rng.randrange(30))) for _ in train]
+    probes = ["red fox", "fox red"]
+    rows = list(zip(train, texts)) + list(zip(asked, probes))
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).toPandas().set_index("doc_id")
+    score = dict(zip(probes, got.score[asked[:len(probes)]]))
+    assert len(got) == len(rows) and score["red fox"] > score["fox red"] + 0.2
+
+    blocks = spark.createDataFrame([(1, 2, 5, 2), (1, 3, 1, 1), (2, 1, 3, 1), (3, 1, 1, 1), (0, 1, 2, 2), (2, 0, 2, 1)],
+                                   "context long, word long, uses long, blocks long")
+    counts = blocks.toPandas()
+    table = [(w, int(counts.uses[counts.word == w].sum()), int(counts.blocks[counts.context == w].sum()),
+              int(counts.blocks[counts.word == w].sum())) for w in (0, 1, 2, 3, 9)]
+    seats, pairs = language_model.sample(spark.createDataFrame(table, "word long, uses long, after long, before long"), blocks, 4, 0.5)
+    seats, pairs = {r.word: r for r in seats.collect()}, pairs.collect()
+    for context in (0, 1, 2, 3):
+        size = sum(p.uses for p in pairs if p.context == context)
+        shared = sum(s.pull * seats[w].samples[i].chance for w in seats for i, s in enumerate(seats[context].samples)) / language_model.SAMPLES
+        assert (sum(p.own for p in pairs if p.context == context) + shared) / (language_model.STRENGTH + size) == pytest.approx(1, abs=1e-5)
+
+
+def test_model_of_odd_tables(spark):
+    schema = "doc_id long, text string, word long, block string"
+    assert language_model.score_documents(spark.createDataFrame([], schema)).count() == 0
+    rows = [(None, None, 1, "x"), (3, "A a\tb", 2, None), (3, "A a\tb", 2, None), (4, "b " * 50_000, None, "y")]
+    got = language_model.score_documents(spark.createDataFrame(rows, schema)).toPandas()
+    assert sorted(got.n_tokens) == [1, 4, 4, 50_001] and got.score.notna().all()
 
 
 def test_tables_of_numbers_and_names_are_no_leaks(spark):
