@@ -72,19 +72,23 @@ def near_words(words: DataFrame) -> DataFrame:
     A pair of nodes is shared by at most one word per letter of the alphabet
     and one shorter word. Each two words meet once: a letter that repeats the
     one before it is left out only to be replaced. Equal numbers of different
-    nodes merely add candidates, which the last step drops."""
+    nodes merely add candidates, which the last step drops.
+
+    All joins are merge joins: the planner takes the pairs to be as few as the
+    words, and a vocabulary to be as small as its compressed files, and would
+    collect them on the driver to broadcast them."""
     pairs = words.select("id", "word").mapInArrow(_pairs, "id long, at int, before long, after long, kind byte")
     one, other = pairs.filter(F.col("kind") != CUT).alias("one"), pairs.alias("other")
     replaced = (F.col("other.kind") != CUT) & (F.col("one.id") < F.col("other.id"))
     inserted = (F.col("other.kind") == CUT) & (F.col("one.kind") == LETTER)
-    found = one.join(other, ["before", "after"]).filter(replaced | inserted).select(
+    found = one.join(other.hint("merge"), ["before", "after"]).filter(replaced | inserted).select(
         F.col("one.id").alias("id"), F.col("other.id").alias("near_id"), F.col("one.at").alias("at"))
 
     def without_letter(word: str) -> Column:
         return F.concat(F.substring(word, F.lit(1), F.col("at")), F.substring(word, F.col("at") + 2, F.char_length(word)))
 
-    both = (found.join(words, "id")
-            .join(words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n")), "near_id")
+    both = (found.join(words.hint("merge"), "id")
+            .join(words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near_id")
             .filter(without_letter("word").isin(F.col("near"), without_letter("near"))))
     sides = F.array(F.struct("word", "n", "near", "near_n"),
                     F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
@@ -99,7 +103,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = save(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = save(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        step = save(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                F.col("next").isNotNull().alias("moved")), "roots")
         if step.filter("moved").isEmpty():
             return roots
@@ -122,8 +126,8 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     frequent = -F.col("best.less") >= 2 * F.col("n")
-    known = save(words.drop("id").join(near, "word", "left").select(
+    known = save(words.drop("id").join(near.hint("merge"), "word", "left").select(
         "word", F.when(frequent, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(frequent, -F.col("best.less")).alias("form_n")), "forms")
-    return known.join(_roots(known.filter("form IS NOT NULL")), "word", "left").select(
+    return known.join(_roots(known.filter("form IS NOT NULL")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -68,3 +68,14 @@ def test_shared_nodes_have_one_number():
     left_out = {(b, a) for b, a, k in zip(*alone[2:]) if k == spelling.LETTER}
     assert len({(b, a) for w, b, a in cuts if w == 0} & left_out) == 1
     assert len(np.unique(before[word == 0])) == 7
+
+
+def test_no_vocabulary_is_broadcast(spark):
+    """A small vocabulary has many pairs of nodes, which the driver can't hold."""
+    words = spark.createDataFrame([(1, "planet", 5), (2, "planets", 3)], "id long, word string, n long")
+    near = spelling.near_words(words)
+    assert near.count() == 2
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    whole = spelling.spelling_variants(table(spark, ["planet"] * 7 + ["planets"] * 3))
+    assert whole.count() == 2
+    assert "Broadcast" not in whole._jdf.queryExecution().executedPlan().toString()
