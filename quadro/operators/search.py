@@ -7,8 +7,11 @@ listed under these are read and compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,15 +44,16 @@ def with_trigrams(df: DataFrame, text: str, name: str) -> DataFrame:
             .withColumn(name, F.when(n < 3, F.array().cast("array<string>")).otherwise(grams)).drop("_low"))
 
 
-PARTS = 16         # tasks over which one trigram's terms are spread
-FILTERED = 1000    # up to so many trigrams, files without them are skipped
+SEGMENT = 50_000   # terms indexed together, at least
+FILTERED = 1000    # up to so many trigrams, pages without them are skipped
 
 
 @dataclass
 class TrigramIndex:
-    """Search terms (`term`), their trigrams (`gram`, `id`, `size`: one row per
-    trigram of a term, with the number of its trigrams) and the number of terms
-    that hold each (`gram`, `terms`). A term's id is its hash."""
+    """Search terms (`term`), the terms listed under their trigrams (`gram`,
+    `ids`, `sizes`: one row per trigram of a segment, with the number of
+    trigrams of each term) and the number of terms that hold each (`gram`,
+    `terms`). A term's id is its hash."""
 
     terms: DataFrame
     postings: DataFrame
@@ -60,23 +64,62 @@ class TrigramIndex:
         return candidates.join(self.terms.select(F.xxhash64("term").alias("id"), "term"), "id")
 
 
+def _segment(ids: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
+    """The lists of some terms, by trigram in code-point order."""
+    length = np.array([len(t) for t in texts], np.int64)
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    used = np.flatnonzero(np.bincount(letters, minlength=1))
+    if len(used) ** 3 * len(texts) >= 1 << 63:     # a trigram and its term must fit in one number
+        half = len(texts) // 2
+        yield from _segment(ids[:half], texts[:half])
+        yield from _segment(ids[half:], texts[half:])
+        return
+    number = np.zeros(int(letters.max(initial=0)) + 1, np.int64)
+    number[used] = np.arange(len(used))
+    letter, term = number[letters], np.repeat(np.arange(len(texts)), length)
+    inside = term[2:] == term[:-2]
+    rows = np.sort((((letter[:-2] * len(used) + letter[1:-1]) * len(used) + letter[2:]) * len(texts) + term[2:])[inside])
+    rows = rows[np.diff(rows, prepend=-1) > 0]
+    gram, term = np.divmod(rows, len(texts))
+    first = np.flatnonzero(np.diff(gram, prepend=-1))
+    pair, last = np.divmod(gram[first], max(len(used), 1))
+    names = used[np.stack([*np.divmod(pair, max(len(used), 1)), last], 1)].astype("<u4").tobytes().decode("utf-32-le")
+    size = np.bincount(term, minlength=len(texts)).astype(np.int32)
+    offsets = pa.array(np.append(first, len(rows)), pa.int32())
+    yield pa.record_batch([pa.array([names[i:i + 3] for i in range(0, len(names), 3)], pa.string()),
+                           pa.ListArray.from_arrays(offsets, ids.take(pa.array(term))),
+                           pa.ListArray.from_arrays(offsets, pa.array(size[term]))], ["gram", "ids", "sizes"])
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, texts = [], []
+    for batch in batches:
+        ids.append(batch.column(0))
+        texts += batch.column(1).to_pylist()
+        if len(texts) >= SEGMENT:
+            yield from _segment(pa.concat_arrays(ids), texts)
+            ids, texts = [], []
+    if texts:
+        yield from _segment(pa.concat_arrays(ids), texts)
+
+
 def postings(terms: DataFrame) -> DataFrame:
-    """(gram, id, size) of all terms. Files are sorted by trigram, so that a
-    search skips most of them; a trigram that most terms have is split."""
-    grams = with_trigrams(spread(terms), "term", "grams").withColumn("id", F.xxhash64("term"))
-    return (grams.select(F.explode("grams").alias("gram"), "id", F.size("grams").alias("size"))
-            .repartition("gram", F.pmod("id", F.lit(PARTS))).sortWithinPartitions("gram"))
+    """(gram, ids, sizes) of all terms. Terms are indexed in segments where they
+    are read, so no list moves or grows with the table."""
+    return (spread(terms).filter("term IS NOT NULL").select(F.xxhash64("term").alias("id"), F.lower("term").alias("low"))
+            .mapInArrow(_segments, "gram string, ids array<long>, sizes array<int>"))
 
 
 def trigram_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("gram").agg(F.count(F.lit(1)).alias("terms"))
+    return rows.groupBy("gram").agg(F.sum(F.size("ids")).alias("terms"))
 
 
 def _listed(index: TrigramIndex, rare: DataFrame) -> DataFrame:
-    """`rare` with the terms listed under each `gram`."""
+    """`rare` with the terms (`id`, `size`) listed under each `gram`."""
     grams = [r["gram"] for r in rare.select("gram").distinct().limit(FILTERED + 1).collect()]
     listed = index.postings.filter(F.col("gram").isin(grams)) if len(grams) <= FILTERED else index.postings
-    return listed.join(rare, "gram")
+    return (listed.join(rare, "gram").select(*rare.columns, F.explode(F.arrays_zip("ids", "sizes")).alias("_t"))
+            .select(*rare.columns, F.col("_t.ids").alias("id"), F.col("_t.sizes").alias("size")))
 
 
 def _rarest(index: TrigramIndex, probes: DataFrame, needed: Column) -> DataFrame:
@@ -109,14 +152,19 @@ def search_trigram(index: TrigramIndex, probes: DataFrame, threshold: float = 0.
 
     Such a term shares at least that part of the probe's trigrams, so it holds
     one of the probe's rarest, and its own number of trigrams is near the
-    probe's. Only these terms are compared."""
+    probe's. Of these terms only those are compared that would be similar enough
+    if they held all the trigrams that were not looked up."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     probes = probes.select("probe").filter("probe IS NOT NULL").distinct()
     slack = 1e-9
     rare = _rarest(index, probes, F.ceil(F.size("grams") * threshold - slack))
-    near = F.col("size").between(F.size("grams") * threshold - slack, F.size("grams") / threshold + slack)
-    candidates = _listed(index, rare).filter(near).select("probe", "grams", "id").distinct()
+    asked = rare.groupBy("probe").agg(F.first("grams").alias("grams"), F.count("*").alias("_asked"))
+    near = F.col("size").between(F.col("_size") * threshold - slack, F.col("_size") / threshold + slack)
+    most = F.col("_held") + F.size("grams") - F.col("_asked")
+    candidates = (_listed(index, rare.select("probe", "gram", F.size("grams").alias("_size"))).filter(near)
+                  .groupBy("probe", "id").agg(F.count("*").alias("_held"), F.first("size").alias("size")).join(asked, "probe")
+                  .filter(most >= threshold * (F.size("grams") + F.col("size") - most) - slack).select("probe", "grams", "id"))
     scored = (with_trigrams(index.found(candidates), "term", "_own")
               .withColumn("_shared", F.size(F.array_intersect("grams", "_own")))
               .withColumn("similarity", F.col("_shared") / (F.size("grams") + F.size("_own") - F.col("_shared")))

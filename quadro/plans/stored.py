@@ -68,6 +68,6 @@ class Stored:
     @property
     def index(self) -> search.TrigramIndex:
         """Search terms with their trigrams and how many terms hold each."""
-        postings = self._table("id_search_trigramas", lambda: search.postings(self.terms))
-        counts = self._table("id_search_frequencias", lambda: search.trigram_counts(postings))
+        postings = self._table("id_search_listas", lambda: search.postings(self.terms))
+        counts = self._table("id_search_contagens", lambda: search.trigram_counts(postings))
         return search.TrigramIndex(self.terms, postings, counts)

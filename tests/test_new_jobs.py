@@ -153,6 +153,15 @@ def test_indexed_search_equals_a_full_comparison(spark):
         assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_terms_are_indexed_where_they_are_read(spark):
+    """Lists of trigrams outweigh the terms many times: they must not be shuffled."""
+    from quadro.operators import search
+    table = spark.range(0, 300, 1, 8).selectExpr("concat('Term ', id) AS term")
+    listed = search.postings(table)
+    assert "Exchange" not in listed._jdf.queryExecution().executedPlan().toString()
+    assert {r.gram: r.terms for r in search.trigram_counts(listed).collect()}["ter"] == 300
+
+
 def test_stored_tables_follow_their_folder(spark):
     from quadro.plans.stored import Stored
     folder = tempfile.mkdtemp(prefix="run-stored-", dir="/tmp")
