@@ -22,7 +22,7 @@ from quadro.sources.files import EXPECTED_ARCHIVES, FILE_PATTERNS, LAYOUTS
 from quadro.sources.scratch import save
 
 PUBLISHED_ENCODING = "ISO-8859-1"
-BLOCK_BYTES = 16 << 20   # a row must fit in it
+BLOCK_BYTES = 2 << 20    # up to 32 blocks are read ahead of the parser
 
 
 def table_columns(table: str) -> list[str]:
@@ -57,22 +57,40 @@ def archive_members(spark: SparkSession, folder: str, expected: int | None = EXP
     return save(archives.repartition(max(n, 1)).mapInArrow(_members, "path string, member string, tabela string"), "members")
 
 
+def _rows(path: str, member: str, columns: list[str], encoding: str) -> Iterator[pa.RecordBatch]:
+    """The rows of one member. A row must fit in a block: where one doesn't, the
+    rest is read in larger blocks."""
+    layout = pa.schema([(c, pa.string()) for c in columns])
+    done, block = 0, BLOCK_BYTES
+    while True:
+        with _open(path) as archive, archive.open(member) as text:
+            size = archive.getinfo(member).file_size
+            if not size:
+                return
+            try:
+                for rows in csv.open_csv(
+                        text, csv.ReadOptions(column_names=columns, encoding=encoding, block_size=block, skip_rows_after_names=done),
+                        csv.ParseOptions(delimiter=";", newlines_in_values=True),
+                        csv.ConvertOptions(column_types=layout, strings_can_be_null=False)):
+                    yield rows
+                    done += rows.num_rows
+                return
+            except pa.ArrowInvalid as error:
+                if "straddling" not in str(error) or block > size:
+                    raise
+        block *= 8
+
+
 def scan_members(members: DataFrame, table: str, encoding: str = PUBLISHED_ENCODING) -> DataFrame:
     """The rows of one table from all its `members`, every field as text and
     exactly as written; blanks are ''."""
     columns = table_columns(table)
     chosen = members.filter(F.col("tabela") == table).select("path", "member")
-    layout = pa.schema([(c, pa.string()) for c in columns])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, member in zip(*(c.to_pylist() for c in batch.columns)):
-                with _open(path) as archive, archive.open(member) as text:
-                    if archive.getinfo(member).file_size:
-                        yield from csv.open_csv(
-                            text, csv.ReadOptions(column_names=columns, encoding=encoding, block_size=BLOCK_BYTES),
-                            csv.ParseOptions(delimiter=";", newlines_in_values=True),
-                            csv.ConvertOptions(column_types=layout, strings_can_be_null=False))
+                yield from _rows(path, member, columns, encoding)
 
     # Dealt round-robin, so that each task gets one member.
     return chosen.repartition(max(chosen.count(), 1)).mapInArrow(read, ", ".join(f"{c} string" for c in columns))

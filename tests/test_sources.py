@@ -63,6 +63,16 @@ def test_members_are_dealt_to_tables_and_read_exactly(spark, scratch):
     assert archives.scan_members(members, "socios").count() == 0
 
 
+def test_a_row_larger_than_a_block_is_read(spark, scratch):
+    """Blocks are small, as many are read ahead; rows may be of any size."""
+    assert archives.BLOCK_BYTES * 32 <= 64 << 20
+    rows = [[str(i), "x" * (20_000_000 if i == 40_000 else 50)] for i in range(40_010)]
+    _land(scratch, [("K.PAISCSV", rows)])
+    members = archives.archive_members(spark, scratch, expected=None)
+    got = archives.scan_members(members, "pais").selectExpr("codigo", "length(descricao) AS n").collect()
+    assert [(r.codigo, r.n) for r in got] == [(c, len(d)) for c, d in rows]
+
+
 def test_import_takes_the_newest_snapshot_and_replaces_the_last(spark, scratch):
     site = ["00000001", "0001", "91", "1", "LOJA"] + [""] * 25
     partner = ["00000001", "2", "ANA", "***000001**", "49"] + [""] * 6
