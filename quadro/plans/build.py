@@ -103,7 +103,10 @@ def compare_snapshots(spark: SparkSession, old: DataFrame, new: DataFrame, out:
 
 def listing_profiles_build(spark: SparkSession, reg: Registry, out: str, page_size: int = 50) -> DataFrame:
     """Store all pages of every logged listing with the whole profile of each
-    listed site; returns the head of every stored profile."""
+    listed site; returns the head of the profile for every place in a listing.
+
+    A row of the stored table is a site: its profile, and as `listagens` its
+    places in all listings."""
     return _pages_with_profiles(spark, reg, out, "listing_profiles", listing.all_listings(reg), page_size)
 
 
@@ -116,11 +119,14 @@ def _pages_with_profiles(spark: SparkSession, reg: Registry, out: str, name: str
     keys = ["rota", *[c for c in listed.columns if c.endswith("probe")]]
     pages = (save(listing.with_position(listed, keys, "cnpj"), "pages")
              .withColumn("page", F.ceil(F.col("position") / page_size)))
-    sites = pages.select(F.col("cnpj").alias("seed")).distinct()
-    write_table(pages.join(profile.company_profile(reg, sites, repeats=False), "cnpj"), out, name)
-    return read_table(spark, out, name).select(
-        *keys, "position", "page", "cnpj", "empresa.razao_social", "empresa.situacao_cadastral",
+    # Sites stand in many listings, and a profile is far larger than a place in one.
+    places = save(pages.groupBy("cnpj").agg(F.collect_list(F.struct(*keys, "position", "page")).alias("listagens")), "places")
+    sites = places.select(F.col("cnpj").alias("seed"))
+    write_table(places.join(profile.company_profile(reg, sites, repeats=False), "cnpj"), out, name)
+    heads = read_table(spark, out, name).select(
+        F.explode("listagens").alias("_place"), "cnpj", "empresa.razao_social", "empresa.situacao_cadastral",
         "empresa.municipio", "empresa.cnae_fiscal", F.size("socios").cast("bigint").alias("socios"))
+    return heads.select("_place.*", *heads.columns[1:])
 
 
 def contact_links_build(spark: SparkSession, reg: Registry, out: str) -> DataFrame:

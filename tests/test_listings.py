@@ -10,7 +10,9 @@ from collections import defaultdict
 import pytest
 
 from quadro.operators import listing
-from quadro.plans import jobs
+from quadro.plans import build, jobs
+from quadro.sources import files
+from quadro.sources.tables import Registry
 
 
 def test_like_matches_equal_a_pattern_search(spark):
@@ -65,3 +67,23 @@ def test_listed_sites_come_with_their_profiles(spark, scale):
         assert expected and {k: sorted(v) for k, v in pages.items()} == {
             k: list(enumerate(sorted(sites), 1)) for k, sites in expected.items()}
     assert shown and all(len(v) == 1 and v <= profiles[k] for k, v in shown.items())
+
+
+def _registry(spark, sites):
+    """A registry of made-up sites (root, activity), each of its own company."""
+    def rows(name, values):
+        return spark.createDataFrame([[v.get(c, "") for c in files.LAYOUTS[name]] for v in values], files.layout_schema(name))
+    return Registry.from_frames(spark, {
+        "estabelecimentos": rows("estabelecimentos", [
+            {"cnpj_basico": root, "cnpj_ordem": "0001", "cnpj_dv": "91", "matriz_filial": "1", "cnae_fiscal": a} for root, a in sites]),
+        "empresas": rows("empresas", [{"cnpj_basico": root, "razao_social": "CASA " + root, "capital_social_str": "1,00"} for root, _ in sites]),
+        "socios": rows("socios", []), "simples": rows("simples", []),
+        "codigos": spark.createDataFrame([], "tabela string, codigo string, descricao string")})
+
+
+def test_a_site_in_many_listings_is_stored_once(spark, tmp_path):
+    reg = _registry(spark, [("00000001", "1"), ("00000002", "2")])
+    listed = spark.createDataFrame([("uf", p, "00000001000191") for p in ("A", "B", "C")], "rota string, probe string, cnpj string")
+    got = build._pages_with_profiles(spark, reg, str(tmp_path), "paginas", listed, 50)
+    assert sorted((r.probe, r.position, r.page, r.razao_social) for r in got.collect()) == [(p, 1, 1, "CASA 00000001") for p in "ABC"]
+    assert files.read_table(spark, str(tmp_path), "paginas").count() == 1
