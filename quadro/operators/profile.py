@@ -119,9 +119,11 @@ def company_profile(reg: Registry, seeds: DataFrame | None = None, repeats: bool
     for every site row, or for the sites whose id is in `seeds` (column
     `seed`). An unknown id gives no row. Without `repeats` only the smallest
     row of each site counts."""
-    sites = reg.sites() if repeats else one_per_root(reg.sites(), "cnpj")
+    sites = reg.sites()
     if seeds is not None:
         sites = sites.join(seeds.select(F.col("seed").alias("cnpj")).distinct(), "cnpj", "left_semi")
+    if not repeats:
+        sites = one_per_root(sites, "cnpj")
     companies = one_per_root(reg.empresas.select(
         "cnpj_basico", "razao_social", "natureza_juridica", "qualificacao_responsavel",
         T.parse_capital("capital_social_str").cast("double").alias("capital_social"),

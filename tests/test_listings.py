@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from quadro.operators import listing
+from quadro.operators import listing, profile
 from quadro.plans import build, jobs
 from quadro.sources import files
 from quadro.sources.tables import Registry
@@ -87,3 +87,13 @@ def test_a_site_in_many_listings_is_stored_once(spark, tmp_path):
     got = build._pages_with_profiles(spark, reg, str(tmp_path), "paginas", listed, 50)
     assert sorted((r.probe, r.position, r.page, r.razao_social) for r in got.collect()) == [(p, 1, 1, "CASA 00000001") for p in "ABC"]
     assert files.read_table(spark, str(tmp_path), "paginas").count() == 1
+
+
+def test_only_sites_asked_for_are_reduced_to_one_row(spark):
+    reg = _registry(spark, [("00000001", "2"), ("00000001", "1"), ("00000002", "2")])
+    asked = spark.createDataFrame([("00000001000191",)], "seed string")
+    found = profile.company_profile(reg, asked, repeats=False)
+    assert [r.empresa.cnae_fiscal for r in found.collect()] == ["1"]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    lines = plan[plan.index("min(struct(cnpj_basico"):].splitlines()
+    assert "LeftSemi" in lines[1] + lines[2]
