@@ -167,7 +167,7 @@ def test_stored_tables_follow_their_folder(spark):
     folder = tempfile.mkdtemp(prefix="run-stored-", dir="/tmp")
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for name in ("empresas", "estabelecimentos", "socios", "codigos"):
-        shutil.copy(f"{source}/{name}.parquet", folder)
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
     first = Stored(spark, folder)
     edges = first.edges.count()
     assert Stored(spark, folder).base == first.base and len(S.versions(spark, first.base, "ligacao")) == 1
