@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()   # tables that `save` wrote, and where
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for intermediate data, as a URI or path."""
@@ -33,4 +36,16 @@ def save(df: DataFrame, name: str) -> DataFrame:
     and the planner knows the size of what it reads."""
     path = fresh_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _saved[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Removes the files of a table that came from `save`, once nothing reads
+    it any more. Other tables are left alone."""
+    path = _saved.pop(table, None)
+    if path:
+        spark = table.sparkSession
+        files = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files.getFileSystem(spark._jsc.hadoopConfiguration()).delete(files, True)

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quadro.llm import decontamination, language_model, mixing, personal_data, quality, sharding, toxicity, url_filters
@@ -319,6 +320,17 @@ def test_word_pairs_share_all_probability(spark):
         assert (sum(p.own for p in pairs if p.context == context) + shared) / (language_model.STRENGTH + size) == pytest.approx(1, abs=1e-5)
 
 
+def test_pairs_travel_packed():
+    """Hashes of pairs reach their part unchanged, in less room than one number each."""
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 64, 200_000, dtype=np.uint64))
+    uses = np.arange(len(keys)) % 3
+    messages = pa.Table.from_batches([language_model._messages(7, 2, keys, uses=uses)])
+    assert messages["part"].to_pylist() == [0, 1, 2, 3] and sum(messages["size"].to_pylist()) == len(keys)
+    got = language_model._opened(messages, "keys", "uses")
+    assert (got[0] == keys).all() and (got[1] == uses).all()
+    assert messages.select(["keys", "uses"]).nbytes < 8 * len(keys)
+
+
 def test_model_of_odd_tables(spark):
     schema = "doc_id long, text string, word long, block string"
     assert language_model.score_documents(spark.createDataFrame([], schema)).count() == 0

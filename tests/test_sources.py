@@ -119,3 +119,14 @@ def test_code_table_and_latest_snapshot_scan(spark, scratch):
     assert [r.cnpj_basico for r in rows] == ["06000000"]
     codes = S.scan_code_table(spark, f"{scratch}/2024-06", "municipio").orderBy("codigo").collect()
     assert [tuple(r) for r in codes] == [("0001", "SÃO PAULO"), ("0002", "")]
+
+
+def test_only_saved_tables_are_discarded(spark, tmp_path):
+    from quadro.sources.scratch import discard, save
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    kept, saved = spark.read.parquet(f"{tmp_path}/own"), save(spark.range(5), "numbers")
+    folder = saved.inputFiles()[0].removeprefix("file:").replace("///", "/").rsplit("/", 1)[0]
+    assert saved.count() == 5 and os.path.isdir(folder)
+    discard(saved)
+    discard(kept)
+    assert not os.path.exists(folder) and kept.count() == 3
