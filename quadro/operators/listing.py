@@ -23,29 +23,43 @@ from quadro.sources.tables import Registry
 # act as wildcards and no input can make the pattern invalid.
 _NO_ESCAPE = "\u0001"
 _SPECIAL = "[,%_]"
+BROADCAST_ROWS = 200_000
+
 
 def _like(value: str, pattern: str) -> F.Column:
     return F.expr(f"{value} LIKE concat('%', {pattern}, '%') ESCAPE '{_NO_ESCAPE}'")
 
 
-def like_matches(texts: DataFrame, probes: DataFrame) -> DataFrame:
-    """(text, probe) for the distinct `texts` (text) that are LIKE '%probe%'.
+def _dictionary(df: DataFrame, name: str) -> DataFrame:
+    """`df` stored, and sent to every task unless it has too many rows for that.
+    What probes match in code tables is as bounded as these are."""
+    table = save(df, name)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def like_matches(rows: DataFrame, probes: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """`rows` with every distinct `probe` for which their `text` is LIKE '%probe%'.
+    `texts` is another table that holds all their texts, if one is cheaper to read.
 
     The longest run of a probe without ',', '%' or '_' must lie inside a comma
     piece of the text, which an equality join with the substrings of the
-    distinct pieces tells. Only probes that hold such characters are then
-    matched against the texts that are left."""
+    distinct pieces tells. A row meets a probe only at the first piece that holds
+    the run, so no pair comes twice. Only probes with such characters are then
+    matched against the whole text."""
     runs = F.transform(F.split("probe", _SPECIAL), lambda r: F.struct(F.length(r).alias("size"), r.alias("run")))
     wanted = probes.select("probe", F.array_max(runs)["run"].alias("run"))
-    pieces = texts.select("text", F.explode(F.array_distinct(F.split("text", ","))).alias("piece"))
     size = F.length("piece")
     parts = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(
         F.sequence(F.lit(1), size - i + 1), lambda n: F.substring(F.col("piece"), i, n))))
     none = F.array(F.lit(""))
     substrings = F.array_distinct(F.when(size > 0, F.concat(none, parts)).otherwise(none))
-    hits = pieces.select("piece").distinct().select("piece", F.explode(substrings).alias("run")).join(wanted, "run")
-    return (pieces.join(hits.select("piece", "probe"), "piece").select("text", "probe").distinct()
-            .filter(~F.col("probe").rlike(_SPECIAL) | _like("text", "probe")))
+    hits = ((texts or rows).select(F.explode(F.split("text", ",")).alias("piece")).distinct()
+            .select("piece", F.explode(substrings).alias("run")).join(wanted, "run"))
+    earlier = F.expr("substring_index(text, ',', _place)")
+    return (rows.select("*", F.posexplode(F.split("text", ",")).alias("_place", "piece"))
+            .join(_dictionary(hits, "piece_matches"), "piece")
+            .filter((F.col("_place") == 0) | ~F.contains(earlier, F.col("run")))
+            .filter(~F.col("probe").rlike(_SPECIAL) | _like("text", "probe")).select(*rows.columns, "probe"))
 
 
 def state_probes(reg: Registry) -> DataFrame:
@@ -130,14 +144,18 @@ def by_municipality_primary(reg: Registry) -> DataFrame:
 
 
 def by_municipality_secondary(reg: Registry) -> DataFrame:
-    codes = municipality_codes(reg, name_probes(reg)).withColumnRenamed("probe", "nome_probe")
-    rows = (_sites(reg, "municipio", F.col("cnae_fiscal_secundaria").alias("text"))
-            .join(codes.select("codigo").distinct(), F.col("municipio") == F.col("codigo"), "left_semi"))
-    # Many sites share the empty text. Stored matches let the planner see the
-    # sizes and broadcast them, or split that text's rows.
-    hits = save(like_matches(rows.select("text").distinct(), secondary_probes(reg)), "activity_matches")
-    return (rows.join(hits.withColumnRenamed("probe", "cnae_probe"), "text")
-            .join(codes, F.col("municipio") == F.col("codigo")).select("nome_probe", "cnae_probe", "cnpj").distinct())
+    codes = _dictionary(municipality_codes(reg, name_probes(reg)).withColumnRenamed("probe", "nome_probe"), "municipality_matches")
+    sites = _sites(reg, "municipio", F.col("cnae_fiscal_secundaria").alias("text")).join(
+        codes.select(F.col("codigo").alias("municipio")).distinct(), "municipio", "left_semi")
+    # A site has far more matches than rows, so its rows are compared before they
+    # are matched. Only matches of sites whose rows differ can then repeat.
+    rows = (sites.repartition("cnpj").distinct()
+            .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("cnpj"))))
+    found = (like_matches(rows, secondary_probes(reg), sites).withColumnRenamed("probe", "cnae_probe")
+             .join(codes, F.col("municipio") == F.col("codigo")))
+    listed = ["nome_probe", "cnae_probe", "cnpj"]
+    return (found.filter(F.col("_rows") == 1).select(listed)
+            .unionByName(found.filter(F.col("_rows") > 1).select(listed).distinct()))
 
 
 def all_listings(reg: Registry) -> DataFrame:

@@ -28,6 +28,26 @@ def test_like_matches_equal_a_pattern_search(spark):
     assert sorted(map(tuple, got.collect())) == sorted((t, p) for t in texts for p in probes if like(t, p))
 
 
+def test_activity_matches_move_no_texts_and_come_once(spark):
+    """Long lists match many codes. Only the sites are shuffled, not the matches."""
+    codes = [f"{i:07d}" for i in range(1, 60)]
+    lists = {"00000001": [",".join(codes)], "00000002": [codes[0] + "," + codes[0], codes[0], codes[0]], "00000003": [""]}
+    sites = [{"cnpj_basico": root, "cnpj_ordem": "0001", "cnpj_dv": "91", "municipio": "1", "cnae_fiscal_secundaria": t}
+             for root, texts in lists.items() for t in texts]
+    asked = [(listing.R.BY_SECONDARY, c) for c in codes] + [(listing.R.BY_MUNICIPALITY, n) for n in ("NOVA", "A")]
+    reg = Registry.from_frames(spark, {
+        "estabelecimentos": spark.createDataFrame([[s.get(c, "") for c in files.LAYOUTS["estabelecimentos"]] for s in sites],
+                                                  files.layout_schema("estabelecimentos")),
+        "codigos": spark.createDataFrame([("municipio", "1", "Nova")], "tabela string, codigo string, descricao string"),
+        "acessos": spark.createDataFrame(asked, "endpoint string, param string")})
+    found = listing.by_municipality_secondary(reg)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (n, c, root + "000191") for n in ("NOVA", "A") for root, held in (("00000001", codes), ("00000002", codes[:1])) for c in held)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    unique = [line for line in plan.splitlines() if "Aggregate [nome_probe" in line]
+    assert len(unique) == 1 and "_rows#" in plan   # only for sites whose rows differ
+
+
 def test_positions_are_gapless_in_a_key_that_spans_ranges(spark):
     rows = spark.range(5000).selectExpr("if(id % 50 = 0, 'b', 'a') AS key", "5000 - id AS value")
     by_key = defaultdict(list)
