@@ -21,6 +21,8 @@ account `FORGET_AFTER` the period's end, so state follows the active accounts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ DAILY_LIMIT = 50
 MONTHLY_LIMIT = 3000
 FREE_PLAN_ROUTE = "/api/cnpj/{cnpj}"
 LATENESS_US = 2 * 3600 * 1_000_000
+DAY_US = 24 * 3600 * 1_000_000
 FORGET_AFTER = "3 days"   # requests that arrive up to this long after others still find their account's usage
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -168,13 +171,16 @@ PENDING_STATE = "request_id bigint, ts_us bigint, cost bigint, endpoint string,
 
 def _metering(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_route: str = FREE_PLAN_ROUTE):
     """The per-account stream step, built as a closure (shipped by value)."""
+    epoch = dt.date(1970, 1, 1)
+
     def period(plan, ts_us: int) -> tuple[str | None, int]:
         """The quota period of a request, and its end in milliseconds."""
-        day = pd.Timestamp(ts_us, unit="us").normalize()
+        days = ts_us // DAY_US
+        day = epoch + dt.timedelta(days=days)
         if plan in (1, 2):
-            month = day.replace(day=1)
-            return month.strftime("%Y-%m"), (month + pd.DateOffset(months=1)).value // 10**6
-        return day.strftime("%Y-%m-%d") if plan == 0 else None, (day + pd.Timedelta(days=1)).value // 10**6
+            after = day.replace(year=day.year + day.month // 12, month=day.month % 12 + 1, day=1)
+            return day.isoformat()[:7], (after - epoch).days * DAY_US // 1000
+        return day.isoformat() if plan == 0 else None, (days + 1) * DAY_US // 1000
 
     def decide(email, requests, periodo, uso):
         """Decisions for requests in time order, and the usage they lead to."""
@@ -192,8 +198,14 @@ def _metering(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_rou
             accepted = (plan != 0 or endpoint == free_route) and uso + cost <= limit
             uso += cost if accepted else 0
             out.append((request, email, accepted, own, uso))
-        decisions = pd.DataFrame(out, columns=["request_id", "user_email", "accepted", "periodo", "uso"])
-        return decisions.astype({"request_id": "Int64", "uso": "Int64"}), periodo, uso
+        return out, periodo, uso
+
+    def frames(out):
+        """One frame of decisions, or none: most accounts send few requests at a time."""
+        if out:
+            request, email, accepted, own, uso = zip(*out)
+            yield pd.DataFrame({"request_id": request, "user_email": email, "accepted": accepted, "periodo": own,
+                                "uso": pd.array(uso, "Int64")})
 
     class Metering(StatefulProcessor):
         def init(self, handle):
@@ -202,11 +214,12 @@ def _metering(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_rou
             self.pending = handle.getListState("pending", PENDING_STATE)
 
         def handleInputRows(self, key, rows, timerValues):
-            newest, newest_us, periodo, uso, forget = self.account.get() if self.account.exists() else (-1, None, None, 0, None)
-            waiting = list(self.pending.get()) if self.pending.exists() else []
-            arrived = pd.concat(list(rows), ignore_index=True).sort_values("request_id")
-            columns = [arrived[c].tolist() for c in ("request_id", "ts_us", "cost", "endpoint", "plan")]
-            for request, ts_us, cost, endpoint, plan in zip(*columns):
+            known = self.account.get()
+            newest, newest_us, periodo, uso, forget = known or (-1, None, None, 0, None)
+            waiting = list(self.pending.get()) if known else []   # a known account has requests waiting
+            columns = ("request_id", "ts_us", "cost", "endpoint", "plan")
+            arrived = [r for part in rows for r in zip(*[part[c].tolist() for c in columns])]
+            for request, ts_us, cost, endpoint, plan in sorted(arrived, key=lambda r: r[0]):
                 if request <= newest:
                     continue
                 newest = request
@@ -222,13 +235,13 @@ def _metering(daily: int, monthly: int, lateness_us: int = LATENESS_US, free_rou
             if end != forget:
                 self.handle.registerTimer(end)
             self.account.update((newest, newest_us, periodo, uso, end))
-            yield decisions
+            yield from frames(decisions)
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
             """The period is over: decide what still waits and forget the account."""
-            _, _, periodo, uso, forget = self.account.get() if self.account.exists() else (None,) * 5
+            _, _, periodo, uso, forget = self.account.get() or (None,) * 5
             if forget == expiredTimerInfo.getExpiryTimeInMs():
-                yield decide(key[0], list(self.pending.get()), periodo, uso)[0]
+                yield from frames(decide(key[0], list(self.pending.get()), periodo, uso)[0])
                 self.pending.clear()
                 self.account.clear()
 

@@ -59,3 +59,53 @@ def test_stream_restarts_and_forgets_ended_periods(spark):
     state = spark.read.format("statestore").option("stateVarName", "account").load(f"{base}/state")
     remembered = {r.user_email for r in state.select("key.user_email").collect()}
     assert "gone@x" not in remembered and "paid@x" in remembered
+
+
+class CountedState:
+    """A state variable that notes each call, as every call is a round trip."""
+
+    def __init__(self, calls, empty):
+        self.calls, self.value, self.empty = calls, empty, empty
+
+    def exists(self):
+        self.calls.append("exists")
+        return bool(self.value)
+
+    def get(self):
+        self.calls.append("get")
+        return self.value
+
+    def put(self, value):
+        self.calls.append("put")
+        self.value = value
+
+    update = put
+
+
+class CountedHandle:
+    def __init__(self):
+        self.calls, self.timers = [], []
+
+    def getValueState(self, name, schema):
+        return CountedState(self.calls, None)
+
+    def getListState(self, name, schema):
+        return CountedState(self.calls, [])
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+
+def test_each_account_costs_few_state_calls():
+    """Requests are made up: a paid account in December."""
+    handle, step = CountedHandle(), usage._metering(50, 3000)
+    step.init(handle)
+    columns = ["request_id", "ts_us", "cost", "endpoint", "plan"]
+    at = int(dt.datetime(2023, 12, 31, 12, tzinfo=dt.timezone.utc).timestamp()) * 10**6
+    decided = []
+    for request in (1, 2):
+        rows = pd.DataFrame([(request, at + request * 3 * 3600 * 10**6, 5, "/api/x", 1)], columns=columns)
+        decided += [tuple(r) for part in step.handleInputRows(("paid@x",), iter([rows]), None) for r in part.itertuples(index=False)]
+    assert decided == [(1, "paid@x", True, "2023-12", 5)]
+    assert handle.timers == [int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1000]
+    assert handle.calls == ["get", "put", "put"] + ["get", "get", "put", "put"]
