@@ -99,6 +99,12 @@ def test_questions_read_stored_tables(spark, sf001, name):
     assert "SortMergeJoin" not in plan.split("== Initial Plan ==")[0]
 
 
+def test_street_texts_are_spaced_once(spark, sf001):
+    """Each step of the address rule reads the spaced text as a column."""
+    plan = jobs.normalize_addresses(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("([0-9]+)[.]([0-9]+)") == 1
+
+
 def test_activity_lists_are_labelled_without_a_shuffle(spark, sf001):
     plan = plan_of(jobs.label_code_list(spark, sf001))
     assert "Exchange" not in plan and "Join" not in plan
