@@ -9,7 +9,7 @@ trimmed holder lists are stored before they are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions import text as T
@@ -68,7 +68,7 @@ def email_keys(reg: Registry) -> DataFrame:
     return sites.select("cnpj", "situacao_cadastral", "email").filter(F.col("email") != "")
 
 
-def _entry(kind: str, key):
+def _entry(kind: str, key: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
 
 
@@ -77,20 +77,24 @@ def contact_keys(reg: Registry, kinds=("end", "tel", "email"), unknown_country:
     one scan of the sites: each row yields an array of (kind, key) entries
     that is exploded, so the kinds share the read. Blank keys are left
     out, and so are addresses in an unknown country, whose key is NULL, unless
-    `unknown_country` is set."""
+    `unknown_country` is set.
+
+    The entries are a fixed array, blank ones and all, as lambda functions over
+    arrays are not compiled and cost more than the keys themselves."""
     base = _located_sites(reg) if "end" in kinds else reg.sites(spread_out=True)
     entries = []
     if "end" in kinds:
-        kept = F.col("_norm") != "" if unknown_country else (F.col("_norm") != "") & _address_key().isNotNull()
-        entries.append(F.filter(F.array(_entry("end", _address_key())), lambda x: kept))
+        entries.append(_entry("end", F.when(F.col("_norm") != "", _address_key()).otherwise("")))
     if "tel" in kinds:
         base = T.with_phones(base, PHONE_PAIRS, PHONE_COLUMNS)
-        entries.append(F.transform(_phones(), lambda x: _entry("tel", x)))
+        for i, phone in enumerate(PHONE_COLUMNS):   # a repeated phone counts once
+            entries.append(_entry("tel", F.when(F.col(phone).isin([F.col(c) for c in PHONE_COLUMNS[:i]]), "").otherwise(F.col(phone))))
     if "email" in kinds:
         base = T.with_email(base, F.col("correio_eletronico"), "_mail")
-        entries.append(F.filter(F.array(_entry("email", F.col("_mail"))), lambda x: x["key"] != ""))
-    all_entries = F.concat(*entries) if len(entries) > 1 else entries[0]
-    return (base.select("cnpj", "situacao_cadastral", F.explode(all_entries).alias("e"))
+        entries.append(_entry("email", F.col("_mail")))
+    kept = F.col("e.key") != ""
+    return (base.select("cnpj", "situacao_cadastral", F.explode(F.array(*entries)).alias("e"))
+            .filter(kept | F.col("e.key").isNull() if unknown_country else kept)
             .select("cnpj", "situacao_cadastral", "e.kind", "e.key"))
 
 

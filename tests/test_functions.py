@@ -47,6 +47,13 @@ def test_addresses(spark):
     assert staged == [e for _, e in ADDRESSES]
 
 
+def test_folding_of_every_ascii_character(spark):
+    ascii_text = [f"a{chr(i)}é" for i in range(128)]
+    kept = {i: chr(i) if chr(i).isalnum() or chr(i) == "_" else " " for i in (*range(9, 14), *range(32, 127))}
+    assert values(spark, T.fold_ascii, ascii_text) == [f"a{kept.get(i, '')}e" for i in range(128)]
+    assert values(spark, T.fold_ascii, [t[:2] for t in ascii_text]) == [f"a{kept.get(i, '')}" for i in range(128)]
+
+
 def test_phones(spark):
     pairs = [("0011", "3333 4444", "11 33334444"), ("11", "3333-4444", "11 3333-4444"),
              ("", "933334444", "933334444"), ("11", "99999999", ""), ("0", "0", ""),

@@ -47,6 +47,13 @@ def test_network_adjacency_is_capped_per_node(spark, sf001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_contact_keys_are_listed_by_compiled_code(spark, sf001):
+    from quadro.operators import contacts
+    from quadro.sources.tables import Registry
+    listed = re.findall(r"Generate [^\n]*", plan_of(contacts.contact_keys(Registry(spark, sf001))))
+    assert listed and not any("lambda" in step for step in listed)
+
+
 @pytest.mark.parametrize("name", ["contact_peers", "held_companies", "paginate_listing",
                                   "direct_links", "search_entities_trigram"])
 def test_caps_are_partitioned_windows(spark, sf001, name):
